@@ -1,0 +1,9 @@
+"""Reference SQL (DuckDB dialect) for the non-spatial queries.
+
+Each statement restates what a query returns over the raw input tables,
+registered as views under their table names; tests compare the Spark result
+with it. Sums are cast to BIGINT, dates parsed from text with the same
+accepted forms as :mod:`transitreach.functions.timeparse`.
+"""
+
+REFERENCE_SQL: dict[str, str] = {}
