@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import periods as P
-from ..functions.timeparse import feed_time, us_date
+from ..functions.timeparse import us_date, with_feed_time
 
 DIGITS = r"^[0-9]+$"
 
@@ -66,10 +66,8 @@ def ferry_classified(boardings: DataFrame, bands=P.DEFAULT_BANDS) -> DataFrame:
 def feed_ingest(feed: DataFrame) -> DataFrame:
     """Typed feed rows with validity flags; nothing is dropped."""
     sid = F.col("station_complex_id")
-    return feed.select(
-        "transit_timestamp",
-        feed_time(F.col("transit_timestamp")).alias("transit_time"),
-        "transit_mode", "station_complex_id",
+    return with_feed_time(feed, "transit_timestamp", "transit_time").select(
+        "transit_timestamp", "transit_time", "transit_mode", "station_complex_id",
         F.when(sid.rlike(DIGITS), sid.try_cast("bigint")).alias("complex_num"),
         "station_complex", "payment_method", "fare_class_category",
         F.col("ridership").try_cast("bigint").alias("riders"),
@@ -85,10 +83,13 @@ def feed_quarantine(ingested: DataFrame) -> DataFrame:
     return ingested.filter(~F.col("time_ok") | F.col("riders").isNull())
 
 
-def year_window(ts_col: str, year: int):
-    start = F.make_timestamp_ntz(F.lit(year), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-    end = F.make_timestamp_ntz(F.lit(year + 1), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-    return (F.col(ts_col) >= start) & (F.col(ts_col) < end)
+def in_year(text_col: str, ts_col: str, year: int):
+    """Feed time within calendar ``year``.
+
+    A cheap substring test on the raw text runs first (every accepted form
+    spells the four-digit year), so rows of other years skip the parse.
+    """
+    return F.col(text_col).contains(str(year)) & (F.year(F.col(ts_col)) == year)
 
 
 def ridership_extract(feed: DataFrame, year: int = 2022, mode: str = "subway") -> DataFrame:
@@ -97,9 +98,8 @@ def ridership_extract(feed: DataFrame, year: int = 2022, mode: str = "subway") -
     The mode filter reaches the Parquet scan as a pushed filter; the time
     filter applies to the parsed time so every text form is honoured.
     """
-    rows = feed.filter(F.col("transit_mode") == mode).withColumn(
-        "transit_time", feed_time(F.col("transit_timestamp")))
-    return rows.filter(year_window("transit_time", year)).select(
+    rows = with_feed_time(feed.filter(F.col("transit_mode") == mode), "transit_timestamp", "transit_time")
+    return rows.filter(in_year("transit_timestamp", "transit_time", year)).select(
         F.col("transit_time").alias("transit_timestamp"), "station_complex_id",
         "station_complex", "borough", "ridership", "transfers", "latitude", "longitude",
         "georeference")
@@ -108,9 +108,9 @@ def ridership_extract(feed: DataFrame, year: int = 2022, mode: str = "subway") -
 def subway_classified(feed: DataFrame, year: int = 2022, bands=P.DEFAULT_BANDS) -> DataFrame:
     """Subway rows of one year, typed and classified like ferry rows."""
     sid = F.col("station_complex_id")
-    rows = (feed.filter((F.col("transit_mode") == "subway") & sid.rlike(DIGITS))
-            .withColumn("transit_time", feed_time(F.col("transit_timestamp")))
-            .filter(year_window("transit_time", year))
+    rows = (with_feed_time(feed.filter((F.col("transit_mode") == "subway") & sid.rlike(DIGITS)),
+                           "transit_timestamp", "transit_time")
+            .filter(in_year("transit_timestamp", "transit_time", year))
             .select(
                 "transit_time",
                 sid.try_cast("bigint").alias("complex_id"),

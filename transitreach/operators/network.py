@@ -4,14 +4,15 @@ The search is a frontier expansion written as DataFrame joins and
 aggregates: each round joins the nodes whose best time just improved to
 their incident edges, keeps the least time per (origin, node) within the
 budget, and continues with the rows that beat the best time known so far.
-The least-time state and the frontier are checkpointed to the shared
-checkpoint folder every round, so lineage stays short and a lost executor
-costs at most one round. The edge list is hash-partitioned by source node
-once and reused by every round.
+The edge list is hash-partitioned by source node once and reused by every
+round. Round results are persisted, and the least-time state is
+checkpointed to the shared checkpoint folder every few rounds, so lineage
+stays short and a lost executor costs at most a few rounds of recomputation.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,17 +35,20 @@ def reach(starts: DataFrame, edges: DataFrame, budget: float = 900.0, max_rounds
     """Least cost from each origin to every node reachable within ``budget``.
 
     ``starts``: (origin, node_id) rows; ``edges``: directed (src, dst, cost)
-    rows with non-negative costs. Returns (origin, node_id, seconds); every
-    start node has 0. Cycles and islands terminate naturally; exceeding
-    ``max_rounds`` raises instead of returning a partial answer.
+    rows with non-negative costs. Returns (origin, node_id, seconds), every
+    start node at 0, as a checkpointed DataFrame. Cycles and islands end the
+    search naturally; exceeding ``max_rounds`` raises instead of returning a
+    partial answer.
     """
     spark = starts.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    level = StorageLevel.MEMORY_AND_DISK
     adj = edges.filter(F.col("cost") <= budget).repartition(n, "src").checkpoint(eager=True)
     best = starts.select("origin", "node_id", F.lit(0.0).alias("seconds")).dropDuplicates(
         ["origin", "node_id"]).checkpoint(eager=True)
     frontier = best
+    held: list[DataFrame] = []
     for _ in range(max_rounds):
         step = (frontier.join(adj, frontier["node_id"] == adj["src"])
                 .select("origin", F.col("dst").alias("node_id"), (F.col("seconds") + F.col("cost")).alias("seconds"))
@@ -53,9 +57,13 @@ def reach(starts: DataFrame, edges: DataFrame, budget: float = 900.0, max_rounds
         known = best.select("origin", "node_id", F.col("seconds").alias("_known"))
         improved = (step.join(known, ["origin", "node_id"], "left")
                     .filter(F.col("_known").isNull() | (F.col("seconds") < F.col("_known")))
-                    .select("origin", "node_id", "seconds")).checkpoint(eager=True)
-        if improved.limit(1).count() == 0:
-            return best
+                    .select("origin", "node_id", "seconds")).persist(level)
+        held.append(improved)
+        if improved.count() == 0:
+            result = best.checkpoint(eager=True)
+            for df in held:
+                df.unpersist()
+            return result
         best = best.join(improved.select("origin", "node_id"), ["origin", "node_id"], "left_anti") \
             .unionByName(improved).checkpoint(eager=True)
         frontier = improved

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numeric import sum_or_zero
-from ..functions.timeparse import feed_time, us_date
+from ..functions.timeparse import us_date, with_feed_time
 
 
 def _distinct_with_copies(df: DataFrame) -> DataFrame:
@@ -21,8 +21,7 @@ def _distinct_with_copies(df: DataFrame) -> DataFrame:
 
 def feed_quality_report(feed: DataFrame) -> DataFrame:
     """Per feed month: rows, unparseable times, null ridership, exact repeats, conflicting keys."""
-    distinct = _distinct_with_copies(feed).withColumn(
-        "transit_time", feed_time(F.col("transit_timestamp"))).withColumn(
+    distinct = with_feed_time(_distinct_with_copies(feed), "transit_timestamp", "transit_time").withColumn(
         "month", F.trunc(F.to_date("transit_time"), "month"))
     distinct = distinct.withColumn("riders", F.col("ridership").try_cast("bigint"))
     counts = distinct.groupBy("month").agg(

@@ -56,32 +56,118 @@ def borough_edges(t: Tables) -> DataFrame:
     return SP.polygon_edges(t.boroughs, ["boro_code"], "geom_wkt", degrees=True)
 
 
+class Study:
+    """Shared intermediates of one run over one folder of tables.
+
+    The walking reach, the near-landing complex ids, the clipped tract spans
+    and the region spans feed many outputs; each is computed once per Study
+    and checkpointed to the shared checkpoint folder, so later steps start
+    from short lineage and a lost executor does not repeat the search.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, h: float = STEP_FT, budget: float = WALK_BUDGET_S):
+        self.spark, self.base_dir, self.h, self.budget = spark, base_dir, h, budget
+        self.t = Tables(spark, base_dir)
+        self._memo: dict[str, DataFrame] = {}
+
+    def _once(self, name: str, build) -> DataFrame:
+        if name not in self._memo:
+            self._memo[name] = build()
+        return self._memo[name]
+
+    def start_nodes(self) -> DataFrame:
+        return self._once("start_nodes", lambda: SP.nearest(
+            landing_points(self.t).select("landing_id", "x", "y"), "landing_id", node_points(self.t),
+            "node_id").checkpoint(eager=True))
+
+    def reach(self) -> DataFrame:
+        def build():
+            starts = self.start_nodes().select(F.col("landing_id").alias("origin"), "node_id")
+            best = N.reach(starts, N.walkable_edges(self.t.walk_edges), self.budget)
+            return best.select(F.col("origin").alias("landing_id"), "node_id", "seconds")
+        return self._once("reach", build)
+
+    def reached_points(self) -> DataFrame:
+        return self._once("reached_points", lambda: self.reach().join(node_points(self.t), "node_id")
+                          .checkpoint(eager=True))
+
+    def near_stations(self) -> DataFrame:
+        def build():
+            nodes = self.reached_points().select("node_id", "x", "y").dropDuplicates(["node_id"])
+            st = station_points(self.t)
+            near = SP.pairs_within(st.select("gtfs_stop_id", "x", "y"), nodes.select("x", "y"), WALK_DISC_FT)
+            return st.join(near.select("gtfs_stop_id").distinct(), "gtfs_stop_id", "left_semi").checkpoint(eager=True)
+        return self._once("near_stations", build)
+
+    def near_ids(self) -> DataFrame:
+        return self._once("near_ids", lambda: small_side(
+            self.near_stations().select("complex_id").distinct().checkpoint(eager=True)))
+
+    def near_subway_rows(self, year: int = 2022) -> DataFrame:
+        return C.subway_classified(self.t.subway_feed, year).join(self.near_ids(), "complex_id", "left_semi")
+
+    def ferry_rows(self) -> DataFrame:
+        return C.ferry_classified(self.t.ferry_boardings)
+
+    def city_tracts(self) -> DataFrame:
+        return K.tract_profile(self.t.od_blocks, self.t.acs_estimates, self.t.tract_shapes)
+
+    def borough_spans(self) -> DataFrame:
+        return self._once("borough_spans", lambda: SL.polygon_intervals(
+            borough_edges(self.t), ["boro_code"], self.h).checkpoint(eager=True))
+
+    def clipped_spans(self) -> DataFrame:
+        """(tract, boro_code, k, lo, hi): city tracts cut to the borough polygons."""
+        def build():
+            tracts = SL.polygon_intervals(tract_edges(self.city_tracts()), ["tract"], self.h)
+            return SL.intersect(tracts, self.borough_spans(), ["tract"], ["boro_code"]).checkpoint(eager=True)
+        return self._once("clipped_spans", build)
+
+    def walk_spans(self, keys: list[str]) -> DataFrame:
+        def build():
+            pts = self.reached_points()
+            if not keys:
+                pts = pts.dropDuplicates(["node_id"])
+            spans = SL.disc_intervals(pts, keys, WALK_DISC_FT, self.h)
+            return SL.merge_intervals(spans, keys).checkpoint(eager=True)
+        return self._once("walk_spans:" + ",".join(keys), build)
+
+    def station_spans(self, keys: list[str]) -> DataFrame:
+        def build():
+            spans = SL.disc_intervals(station_points(self.t), keys, SUBWAY_REACH_FT, self.h)
+            return SL.merge_intervals(spans, keys).checkpoint(eager=True)
+        return self._once("station_spans:" + ",".join(keys), build)
+
+    def regions(self) -> dict[str, DataFrame]:
+        """Dissolved spans of the study regions (the subway reach unclipped)."""
+        subway, ferry = self.station_spans([]), self.walk_spans([])
+        return {"subway": subway, "ferry": ferry,
+                "ferry_only": self._once("ferry_only", lambda: SL.subtract(ferry, subway, []).checkpoint(eager=True))}
+
+
 # ----------------------------------------------------------------------------- walking reach
+# Every function below takes (spark, base_dir) or an existing Study.
 
-def landing_start_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    return SP.nearest(landing_points(t).select("landing_id", "x", "y"), "landing_id", node_points(t), "node_id")
+def _study(spark_or_study, base_dir=None, h: float = STEP_FT) -> Study:
+    if isinstance(spark_or_study, Study):
+        return spark_or_study
+    return Study(spark_or_study, base_dir, h)
 
 
-def walk_reach(spark: SparkSession, base_dir: str, budget: float = WALK_BUDGET_S) -> DataFrame:
-    """(landing_id, node_id, seconds) for every node within the walking budget of a city landing."""
-    t = Tables(spark, base_dir)
-    starts = landing_start_nodes(spark, base_dir).select(F.col("landing_id").alias("origin"), "node_id")
-    best = N.reach(starts, N.walkable_edges(t.walk_edges), budget)
-    return best.select(F.col("origin").alias("landing_id"), "node_id", "seconds")
+def landing_start_nodes(spark, base_dir=None):
+    return _study(spark, base_dir).start_nodes()
 
 
-def reached_points(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Reached nodes with their position, one row per (landing, node)."""
-    t = Tables(spark, base_dir)
-    return walk_reach(spark, base_dir).join(node_points(t), "node_id")
+def walk_reach(spark, base_dir=None):
+    """(landing_id, node_id, seconds) for every node within the walking budget of a city landing."""
+    return _study(spark, base_dir).reach()
 
 
-def landing_walk_areas(spark, base_dir, h: float = STEP_FT):
-    pts = reached_points(spark, base_dir)
-    spans = SL.merge_intervals(SL.disc_intervals(pts, ["landing_id"], WALK_DISC_FT, h), ["landing_id"])
-    counts = pts.groupBy("landing_id").agg(F.count(F.lit(1)).alias("reached_nodes"))
-    return counts.join(SL.area_sq_mi(spans, ["landing_id"], h), "landing_id", "left").select(
+def landing_walk_areas(spark, base_dir=None, h: float = STEP_FT):
+    st = _study(spark, base_dir, h)
+    counts = st.reached_points().groupBy("landing_id").agg(F.count(F.lit(1)).alias("reached_nodes"))
+    areas = SL.area_sq_mi(st.walk_spans(["landing_id"]), ["landing_id"], st.h)
+    return counts.join(areas, "landing_id", "left").select(
         "landing_id", "reached_nodes", F.coalesce("sq_mi", F.lit(0.0)).alias("sq_mi"))
 
 
@@ -93,99 +179,80 @@ STATION_ATTRIBUTES = ["gtfs_stop_id", "station_id", "complex_id", "division", "l
                       "ada_southbound", "ada_notes"]
 
 
-def stations_near_landings_with_geometry(spark, base_dir) -> DataFrame:
-    t = Tables(spark, base_dir)
-    nodes = reached_points(spark, base_dir).select("node_id", "x", "y").dropDuplicates(["node_id"])
-    st = station_points(t)
-    near = SP.pairs_within(st.select("gtfs_stop_id", "x", "y"), nodes.select("x", "y"), WALK_DISC_FT)
-    keys = near.select("gtfs_stop_id").distinct()
-    return st.join(keys, "gtfs_stop_id", "left_semi")
-
-
-def stations_near_landings(spark, base_dir):
-    return stations_near_landings_with_geometry(spark, base_dir).select(*STATION_ATTRIBUTES)
+def stations_near_landings(spark, base_dir=None):
+    return _study(spark, base_dir).near_stations().select(*STATION_ATTRIBUTES)
 
 
-def near_complex_ids(spark, base_dir) -> DataFrame:
-    ids = stations_near_landings(spark, base_dir).select("complex_id").distinct()
-    return small_side(ids.checkpoint(eager=True))
-
-
-def ridership_near_landings(spark, base_dir, year: int = 2022):
-    t = Tables(spark, base_dir)
-    extract = C.ridership_extract(t.subway_feed, year, "subway")
-    ids = near_complex_ids(spark, base_dir)
+def ridership_near_landings(spark, base_dir=None, year: int = 2022):
+    st = _study(spark, base_dir)
+    extract = C.ridership_extract(st.t.subway_feed, year, "subway")
+    ids = st.near_ids()
     cond = extract["station_complex_id"].try_cast("double") == ids["complex_id"].cast("double")
     return extract.join(ids, cond, "left_semi")
 
 
-def near_subway_rows(spark, base_dir, year: int = 2022) -> DataFrame:
-    """Classified subway rows of complexes near a landing, each feed row once."""
-    t = Tables(spark, base_dir)
-    ids = near_complex_ids(spark, base_dir)
-    return C.subway_classified(t.subway_feed, year).join(ids, "complex_id", "left_semi")
-
-
-def ferry_rows(spark, base_dir) -> DataFrame:
-    return C.ferry_classified(Tables(spark, base_dir).ferry_boardings)
-
-
-def subway_ridership_job(spark, base_dir):
-    return R.five_way_totals(near_subway_rows(spark, base_dir), ["complex_id", "station_complex"], "riders",
-                             "ridership").withColumnRenamed("complex_id", "station_complex_id")
+def subway_ridership_job(spark, base_dir=None):
+    return R.five_way_totals(_study(spark, base_dir).near_subway_rows(), ["complex_id", "station_complex"],
+                             "riders", "ridership").withColumnRenamed("complex_id", "station_complex_id")
 
 
-def station_totals(spark, base_dir):
+def station_totals(spark, base_dir=None):
     return subway_ridership_job(spark, base_dir)
 
 
-def station_period_rates(spark, base_dir):
-    return R.period_rates(near_subway_rows(spark, base_dir), ["station_complex"], "riders", "ridership",
+def station_period_rates(spark, base_dir=None):
+    return R.period_rates(_study(spark, base_dir).near_subway_rows(), ["station_complex"], "riders", "ridership",
                           "avg_hourly_ridership")
 
 
-def station_id_period_rates(spark, base_dir):
-    return R.period_rates(near_subway_rows(spark, base_dir), ["complex_id"], "riders", "total",
+def station_id_period_rates(spark, base_dir=None):
+    return R.period_rates(_study(spark, base_dir).near_subway_rows(), ["complex_id"], "riders", "total",
                           "avg_hourly_ridership").withColumnRenamed("complex_id", "station_complex_id")
 
 
-def station_commute_totals(spark, base_dir):
-    rows = near_subway_rows(spark, base_dir)
+def station_commute_totals(spark, base_dir=None):
+    rows = _study(spark, base_dir).near_subway_rows()
     return rows.groupBy("complex_id", "commute_type").agg(sum_or_zero(F.col("riders")).alias("total")) \
         .withColumnRenamed("complex_id", "station_complex_id")
 
 
-def subway_near_ferry_total(spark, base_dir):
-    return R.grand_total(near_subway_rows(spark, base_dir), "riders", "Subway (near ferry)")
+def subway_near_ferry_total(spark, base_dir=None):
+    return R.grand_total(_study(spark, base_dir).near_subway_rows(), "riders", "Subway (near ferry)")
 
 
-def mode_period_summary(spark, base_dir):
-    return R.system_by_period(ferry_rows(spark, base_dir), "boardings", "Ferry").unionByName(
-        R.system_by_period(near_subway_rows(spark, base_dir), "riders", "Subway"))
+def mode_period_summary(spark, base_dir=None):
+    st = _study(spark, base_dir)
+    return R.system_by_period(st.ferry_rows(), "boardings", "Ferry").unionByName(
+        R.system_by_period(st.near_subway_rows(), "riders", "Subway"))
 
 
-def mode_weektype_summary(spark, base_dir):
-    return R.system_by_weektype(ferry_rows(spark, base_dir), "boardings", "Ferry").unionByName(
-        R.system_by_weektype(near_subway_rows(spark, base_dir), "riders", "Subway"))
+def mode_weektype_summary(spark, base_dir=None):
+    st = _study(spark, base_dir)
+    return R.system_by_weektype(st.ferry_rows(), "boardings", "Ferry").unionByName(
+        R.system_by_weektype(st.near_subway_rows(), "riders", "Subway"))
 
 
-def mean_stop_by_period(spark, base_dir):
-    return R.mode_means(ferry_rows(spark, base_dir), near_subway_rows(spark, base_dir), "time_period")
+def mean_stop_by_period(spark, base_dir=None):
+    st = _study(spark, base_dir)
+    return R.mode_means(st.ferry_rows(), st.near_subway_rows(), "time_period")
 
 
-def mean_stop_by_commute(spark, base_dir):
-    return R.mode_means(ferry_rows(spark, base_dir), near_subway_rows(spark, base_dir), "commute_type")
+def mean_stop_by_commute(spark, base_dir=None):
+    st = _study(spark, base_dir)
+    return R.mode_means(st.ferry_rows(), st.near_subway_rows(), "commute_type")
 
 
-def period_comparison(spark, base_dir):
-    return R.period_comparison(ferry_rows(spark, base_dir), near_subway_rows(spark, base_dir))
+def period_comparison(spark, base_dir=None):
+    st = _study(spark, base_dir)
+    return R.period_comparison(st.ferry_rows(), st.near_subway_rows())
 
 
-def commute_comparison(spark, base_dir):
-    return R.commute_comparison(ferry_rows(spark, base_dir), near_subway_rows(spark, base_dir))
+def commute_comparison(spark, base_dir=None):
+    st = _study(spark, base_dir)
+    return R.commute_comparison(st.ferry_rows(), st.near_subway_rows())
 
 
-def comparison_series(spark, base_dir):
+def comparison_series(spark, base_dir=None):
     return R.comparison_series(period_comparison(spark, base_dir))
 
 
@@ -216,82 +283,53 @@ def station_boroughs(spark, base_dir):
 
 # ----------------------------------------------------------------------------- tracts and regions
 
-def city_tracts(t: Tables) -> DataFrame:
-    return K.tract_profile(t.od_blocks, t.acs_estimates, t.tract_shapes)
-
-
-def clipped_tract_spans(t: Tables, h: float = STEP_FT) -> DataFrame:
-    """Per-scanline spans of every city tract cut to the borough polygons: (tract, boro_code, k, lo, hi)."""
-    tracts = SL.polygon_intervals(tract_edges(city_tracts(t)), ["tract"], h)
-    boros = SL.polygon_intervals(borough_edges(t), ["boro_code"], h)
-    return SL.intersect(tracts, boros, ["tract"], ["boro_code"])
-
-
-def clip_tracts_to_boroughs(spark, base_dir, h: float = STEP_FT):
-    t = Tables(spark, base_dir)
-    areas = SL.area_sq_mi(clipped_tract_spans(t, h), ["tract", "boro_code"], h).filter(F.col("sq_mi") > 0)
-    prof = city_tracts(t).select("tract", "residents", "workers", "population_e")
+def clip_tracts_to_boroughs(spark, base_dir=None, h: float = STEP_FT):
+    st = _study(spark, base_dir, h)
+    areas = SL.area_sq_mi(st.clipped_spans(), ["tract", "boro_code"], st.h).filter(F.col("sq_mi") > 0)
+    prof = st.city_tracts().select("tract", "residents", "workers", "population_e")
     return areas.join(prof, "tract").select("tract", "boro_code", "sq_mi", "residents", "workers", "population_e")
 
 
-def _station_reach_spans(t: Tables, keys: list[str], h: float) -> DataFrame:
-    return SL.merge_intervals(SL.disc_intervals(station_points(t), keys, SUBWAY_REACH_FT, h), keys)
-
-
-def _walk_spans(spark, base_dir, keys: list[str], h: float) -> DataFrame:
-    pts = reached_points(spark, base_dir)
-    if not keys:
-        pts = pts.dropDuplicates(["node_id"])
-    return SL.merge_intervals(SL.disc_intervals(pts, keys, WALK_DISC_FT, h), keys)
-
-
-def region_spans(spark, base_dir, h: float = STEP_FT) -> dict[str, DataFrame]:
-    """Dissolved spans of the three study regions (subway reach unclipped)."""
-    t = Tables(spark, base_dir)
-    subway = _station_reach_spans(t, [], h).checkpoint(eager=True)
-    ferry = _walk_spans(spark, base_dir, [], h).checkpoint(eager=True)
-    ferry_only = SL.subtract(ferry, subway, [])
-    return {"subway": subway, "ferry": ferry, "ferry_only": ferry_only}
-
-
-def coverage_areas(spark, base_dir, h: float = STEP_FT):
-    t = Tables(spark, base_dir)
-    regions = region_spans(spark, base_dir, h)
-    boros = SL.merge_intervals(SL.polygon_intervals(borough_edges(t), ["boro_code"], h).drop("boro_code"), [])
+def coverage_areas(spark, base_dir=None, h: float = STEP_FT):
+    st = _study(spark, base_dir, h)
+    regions = st.regions()
+    boros = SL.merge_intervals(st.borough_spans().drop("boro_code"), [])
     subway_clipped = SL.intersect(regions["subway"], boros, [], [])
-    parts = [SL.area_sq_mi(subway_clipped, [], h).select(F.lit("subway").alias("region"), "sq_mi"),
-             SL.area_sq_mi(regions["ferry"], [], h).select(F.lit("ferry").alias("region"), "sq_mi"),
-             SL.area_sq_mi(regions["ferry_only"], [], h).select(F.lit("ferry_only").alias("region"), "sq_mi")]
+    parts = [SL.area_sq_mi(subway_clipped, [], st.h).select(F.lit("subway").alias("region"), "sq_mi"),
+             SL.area_sq_mi(regions["ferry"], [], st.h).select(F.lit("ferry").alias("region"), "sq_mi"),
+             SL.area_sq_mi(regions["ferry_only"], [], st.h).select(F.lit("ferry_only").alias("region"), "sq_mi")]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def region_tracts(spark, base_dir, h: float = STEP_FT):
-    t = Tables(spark, base_dir)
-    pieces = clipped_tract_spans(t, h).drop("boro_code").checkpoint(eager=True)
-    prof = city_tracts(t).select("tract", "residents", "workers", "population_e")
+def region_tracts(spark, base_dir=None, h: float = STEP_FT):
+    st = _study(spark, base_dir, h)
+    pieces = st.clipped_spans().drop("boro_code")
+    prof = st.city_tracts().select("tract", "residents", "workers", "population_e")
     out = None
-    for name, spans in region_spans(spark, base_dir, h).items():
+    for name, spans in st.regions().items():
         hit = SL.touching(spans, [], pieces, ["tract"]).select(F.lit(name).alias("region"), "tract")
         out = hit if out is None else out.unionByName(hit)
     return out.join(prof, "tract").select("region", "tract", "residents", "workers", "population_e")
 
 
-def coverage_demographics(spark, base_dir, h: float = STEP_FT):
-    sel = region_tracts(spark, base_dir, h)
-    sums = sel.groupBy("region").agg(sum_or_zero(F.col("residents")).alias("residents"),
-                                     sum_or_zero(F.col("workers")).alias("workers"),
-                                     sum_or_zero(F.col("population_e")).alias("population"))
-    names = sel.sparkSession.createDataFrame([("subway",), ("ferry",), ("ferry_only",)], "region string")
+def region_totals(selection: DataFrame) -> DataFrame:
+    """Per region sums of a region-tract selection; every region present, 0 when it touches nothing."""
+    sums = selection.groupBy("region").agg(sum_or_zero(F.col("residents")).alias("residents"),
+                                           sum_or_zero(F.col("workers")).alias("workers"),
+                                           sum_or_zero(F.col("population_e")).alias("population"))
+    names = selection.sparkSession.createDataFrame([("subway",), ("ferry",), ("ferry_only",)], "region string")
     return names.join(sums, "region", "left").select(
         "region", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("residents", "workers", "population")])
 
 
-def tract_landing_pairs(spark, base_dir, h: float = STEP_FT):
-    t = Tables(spark, base_dir)
-    pieces = clipped_tract_spans(t, h).drop("boro_code")
-    walk = _walk_spans(spark, base_dir, ["landing_id"], h)
-    pairs = SL.touching(walk, ["landing_id"], pieces, ["tract"])
-    prof = city_tracts(t).select("tract", "residents", "workers", "population_e", "househ_income_e")
+def coverage_demographics(spark, base_dir=None, h: float = STEP_FT):
+    return region_totals(region_tracts(spark, base_dir, h))
+
+
+def tract_landing_pairs(spark, base_dir=None, h: float = STEP_FT):
+    st = _study(spark, base_dir, h)
+    pairs = SL.touching(st.walk_spans(["landing_id"]), ["landing_id"], st.clipped_spans().drop("boro_code"), ["tract"])
+    prof = st.city_tracts().select("tract", "residents", "workers", "population_e", "househ_income_e")
     return pairs.join(prof, "tract").select("tract", "landing_id", "residents", "workers", "population_e",
                                             "househ_income_e")
 
@@ -303,28 +341,27 @@ def _census_sums(df: DataFrame, key: str) -> DataFrame:
         sum_or_zero(F.col("househ_income_e")).alias("hh_income"))
 
 
-def landing_catchments(spark, base_dir, h: float = STEP_FT):
-    t = Tables(spark, base_dir)
-    sums = _census_sums(tract_landing_pairs(spark, base_dir, h), "landing_id")
-    names = landing_points(t).select("landing_id", "stop")
+def landing_catchments(spark, base_dir=None, h: float = STEP_FT):
+    st = _study(spark, base_dir, h)
+    sums = _census_sums(tract_landing_pairs(st), "landing_id")
+    names = landing_points(st.t).select("landing_id", "stop")
     return sums.join(names, "landing_id").select("landing_id", "stop", "residents", "workers", "population",
                                                  "hh_income")
 
 
-def station_catchments(spark, base_dir, h: float = STEP_FT):
-    t = Tables(spark, base_dir)
-    pieces = clipped_tract_spans(t, h).drop("boro_code")
-    reach = _station_reach_spans(t, ["complex_id"], h)
-    pairs = SL.touching(reach, ["complex_id"], pieces, ["tract"])
-    prof = city_tracts(t).select("tract", "residents", "workers", "population_e", "househ_income_e")
+def station_catchments(spark, base_dir=None, h: float = STEP_FT):
+    st = _study(spark, base_dir, h)
+    pairs = SL.touching(st.station_spans(["complex_id"]), ["complex_id"], st.clipped_spans().drop("boro_code"),
+                        ["tract"])
+    prof = st.city_tracts().select("tract", "residents", "workers", "population_e", "househ_income_e")
     return _census_sums(pairs.join(prof, "tract"), "complex_id")
 
 
-def ridership_catchment_join(spark, base_dir, h: float = STEP_FT):
-    from .ridership import station_totals_all
-    totals = station_totals_all(spark, base_dir)
-    catch = station_catchments(spark, base_dir, h).select(
-        F.col("complex_id").alias("station_complex_id"), "residents", "workers")
+def ridership_catchment_join(spark, base_dir=None, h: float = STEP_FT):
+    st = _study(spark, base_dir, h)
+    totals = R.five_way_totals(C.subway_classified(st.t.subway_feed), ["complex_id", "station_complex"], "riders",
+                               "ridership").withColumnRenamed("complex_id", "station_complex_id")
+    catch = station_catchments(st).select(F.col("complex_id").alias("station_complex_id"), "residents", "workers")
     j = totals.join(catch, "station_complex_id", "left")
     return j.select("station_complex_id", "station_complex", "total_ridership", "residents", "workers",
                     ratio(F.col("total_ridership"), F.col("residents")).alias("riders_per_resident"),
@@ -333,19 +370,23 @@ def ridership_catchment_join(spark, base_dir, h: float = STEP_FT):
 
 # ----------------------------------------------------------------------------- landing profile
 
-def ferry_ridership_job(spark, base_dir):
-    return R.five_way_totals(ferry_rows(spark, base_dir), ["stop"], "boardings", "boardings")
+def ferry_ridership_job(spark, base_dir=None):
+    return R.five_way_totals(_study(spark, base_dir).ferry_rows(), ["stop"], "boardings", "boardings")
 
 
-def landing_hourly_wide(spark, base_dir):
-    rates = R.period_rates(ferry_rows(spark, base_dir), ["stop"], "boardings", "boardings", "avg_hourly_boardings")
+def landing_hourly_wide(spark, base_dir=None):
+    rates = R.period_rates(_study(spark, base_dir).ferry_rows(), ["stop"], "boardings", "boardings",
+                           "avg_hourly_boardings")
     return R.hourly_wide(rates, "stop", "avg_hourly_boardings")
 
 
-def landing_summary(spark, base_dir, h: float = STEP_FT):
-    totals = ferry_ridership_job(spark, base_dir)
-    wide = landing_hourly_wide(spark, base_dir)
-    catch = landing_catchments(spark, base_dir, h).select(
+def landing_summary(spark, base_dir=None, h: float = STEP_FT):
+    st = _study(spark, base_dir, h)
+    cells = R.ridership_cells(st.ferry_rows(), ["stop"], "boardings")
+    totals = R.five_way_totals(cells, ["stop"], "boardings", "boardings")
+    wide = R.hourly_wide(R.period_rates(cells, ["stop"], "boardings", "boardings", "avg_hourly_boardings"),
+                         "stop", "avg_hourly_boardings")
+    catch = landing_catchments(st).select(
         "stop", F.col("residents").alias("residents_15m"), F.col("workers").alias("workers_15m"),
         F.col("population").alias("population_15m"), "hh_income")
     j = totals.join(wide, "stop", "left").join(catch, "stop", "left")
@@ -360,19 +401,23 @@ def landing_summary(spark, base_dir, h: float = STEP_FT):
         ratio(F.col("hourly_am_peak"), F.col("hourly_pm_peak")).alias("am_to_pm_ratio"))
 
 
-def landing_ranking(spark, base_dir, h: float = STEP_FT):
+def ranking_order() -> list:
+    """Busiest first, then stop text in byte order, then jobs with nulls last."""
+    return [F.desc("total_boardings"), F.asc("stop"), F.asc_nulls_last("workers_15m")]
+
+
+def landing_ranking(spark, base_dir=None, h: float = STEP_FT):
     s = landing_summary(spark, base_dir, h)
     return s.select("stop", "total_boardings", "hourly_am_peak", "hourly_pm_peak", "commute_share",
-                    "workers_15m").orderBy(F.desc("total_boardings"), F.asc("stop"),
-                                           F.asc_nulls_last("workers_15m"))
+                    "workers_15m").orderBy(*ranking_order())
 
 
-def landing_ratio_layer(spark, base_dir):
-    t = Tables(spark, base_dir)
-    pts = L.resolve_names(L.city_landings(t.ferry_landings), t.landing_aliases).select("landing_id", "stop",
-                                                                                         "geom_wkt")
-    j = pts.join(ferry_ridership_job(spark, base_dir), "stop", "left").join(
-        landing_hourly_wide(spark, base_dir).select("stop", "hourly_am_peak", "hourly_pm_peak"), "stop", "left")
+def landing_ratio_layer(spark, base_dir=None):
+    st = _study(spark, base_dir)
+    pts = L.resolve_names(L.city_landings(st.t.ferry_landings), st.t.landing_aliases).select(
+        "landing_id", "stop", "geom_wkt")
+    j = pts.join(ferry_ridership_job(st), "stop", "left").join(
+        landing_hourly_wide(st).select("stop", "hourly_am_peak", "hourly_pm_peak"), "stop", "left")
     return j.select("landing_id", "stop", "total_boardings", "commute_boardings", "noncommute_boardings",
                     "weekday_boardings", "weekend_boardings", "hourly_am_peak", "hourly_pm_peak",
                     ratio(F.col("hourly_am_peak"), F.col("hourly_pm_peak")).alias("am_to_pm_ratio"), "geom_wkt")

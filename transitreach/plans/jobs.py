@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.geometry import SRID_NAD83, SRID_STATE_PLANE_FT, SRID_WGS84
 from ..operators import classify as C
 from ..operators import ridership as R
-from ..operators import scanline as SL
+from ..operators.layers import spans_wkt
 from ..sources.sinks import write_csv, write_layer, write_table
 from ..sources.tables import Tables
 from . import access as A
@@ -67,8 +67,9 @@ def ferry_ridership_job(spark, base_dir, out: str) -> DataFrame:
 
 def subway_ridership_job(spark, base_dir, out: str, year: int = 2022) -> DataFrame:
     """Near-landing feed rows, per-complex totals and per-name band rates."""
-    write_table(A.ridership_near_landings(spark, base_dir, year), f"{out}/ridership_near_landings")
-    rows = A.near_subway_rows(spark, base_dir, year)
+    st = A.Study(spark, base_dir)
+    write_table(A.ridership_near_landings(st, year=year), f"{out}/ridership_near_landings")
+    rows = st.near_subway_rows(year)
     cells = R.ridership_cells(rows, ["complex_id", "station_complex"], "riders").persist()
     totals = R.five_way_totals(cells, ["complex_id", "station_complex"], "riders", "ridership") \
         .withColumnRenamed("complex_id", "station_complex_id")
@@ -92,7 +93,7 @@ def tract_profile_job(spark, base_dir, out: str) -> DataFrame:
 
 
 def stations_near_landings_job(spark, base_dir, out: str) -> DataFrame:
-    layer = A.stations_near_landings_with_geometry(spark, base_dir)
+    layer = A.Study(spark, base_dir).near_stations()
     write_layer(layer.select(*A.STATION_ATTRIBUTES, "geom_wkt"), f"{out}/stations_layer", SRID_STATE_PLANE_FT)
     attrs = _read(spark, f"{out}/stations_layer").select(*A.STATION_ATTRIBUTES)
     write_csv(attrs.orderBy("gtfs_stop_id"), f"{out}/stations_csv")
@@ -100,10 +101,11 @@ def stations_near_landings_job(spark, base_dir, out: str) -> DataFrame:
 
 
 def coverage_areas_job(spark, base_dir, out: str, h: float = A.STEP_FT) -> DataFrame:
-    write_table(M.subway_buffer_region(spark, base_dir, h), f"{out}/subway_buffer")
-    write_table(M.walk_region_polygons(spark, base_dir, h).filter(F.col("layer") == "union"), f"{out}/walk_region")
-    write_table(M.ferry_only_region(spark, base_dir, h), f"{out}/ferry_only")
-    write_table(A.coverage_areas(spark, base_dir, h), f"{out}/coverage_areas")
+    st = A.Study(spark, base_dir, h)
+    write_table(M.subway_buffer_region(st), f"{out}/subway_buffer")
+    write_table(M.walk_region_polygons(st).filter(F.col("layer") == "union"), f"{out}/walk_region")
+    write_table(M.ferry_only_region(st), f"{out}/ferry_only")
+    write_table(A.coverage_areas(st), f"{out}/coverage_areas")
     return _read(spark, f"{out}/coverage_areas")
 
 
@@ -116,12 +118,7 @@ def region_tracts_job(spark, base_dir, out: str, h: float = A.STEP_FT) -> DataFr
 
 def coverage_demographics_job(spark, base_dir, out: str, h: float = A.STEP_FT) -> DataFrame:
     sel = region_tracts_job(spark, base_dir, out, h)
-    sums = sel.groupBy("region").agg(*[F.sum(c).alias(a) for c, a in (
-        ("residents", "residents"), ("workers", "workers"), ("population_e", "population"))])
-    names = spark.createDataFrame([("subway",), ("ferry",), ("ferry_only",)], "region string")
-    out_df = names.join(sums, "region", "left").select(
-        "region", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("residents", "workers", "population")])
-    write_table(out_df, f"{out}/coverage_demographics")
+    write_table(A.region_totals(sel), f"{out}/coverage_demographics")
     return _read(spark, f"{out}/coverage_demographics")
 
 
@@ -148,10 +145,9 @@ def landing_ranking_job(spark, base_dir, out: str, h: float = A.STEP_FT) -> Data
     """The ranked table, written as CSV in rank order (a global sort writes ordered files)."""
     ranked = A.landing_ranking(spark, base_dir, h)
     write_table(ranked, f"{out}/landing_ranking")
-    res = _read(spark, f"{out}/landing_ranking")
-    order = [F.desc("total_boardings"), F.asc("stop"), F.asc_nulls_last("workers_15m")]
-    write_csv(res.orderBy(*order), f"{out}/landing_ranking_csv")
-    return res.orderBy(*order)
+    res = _read(spark, f"{out}/landing_ranking").orderBy(*A.ranking_order())
+    write_csv(res, f"{out}/landing_ranking_csv")
+    return res
 
 
 def landing_ratio_layer_job(spark, base_dir, out: str) -> DataFrame:
@@ -161,13 +157,8 @@ def landing_ratio_layer_job(spark, base_dir, out: str) -> DataFrame:
 
 def clip_tracts_job(spark, base_dir, out: str, h: float = A.STEP_FT) -> DataFrame:
     """Clipped tract pieces with their areas, and the clipped geometry as a layer."""
-    t = Tables(spark, base_dir)
-    spans = A.clipped_tract_spans(t, h).checkpoint(eager=True)
-    from ..operators.layers import spans_wkt
-    write_layer(spans_wkt(spans, ["tract", "boro_code"], h, strip=1 << 30).drop("strip"),
+    st = A.Study(spark, base_dir, h)
+    write_layer(spans_wkt(st.clipped_spans(), ["tract", "boro_code"], h, strip=1 << 30).drop("strip"),
                 f"{out}/clipped_tracts", SRID_STATE_PLANE_FT)
-    areas = SL.area_sq_mi(spans, ["tract", "boro_code"], h).filter(F.col("sq_mi") > 0)
-    prof = A.city_tracts(t).select("tract", "residents", "workers", "population_e")
-    res = areas.join(prof, "tract").select("tract", "boro_code", "sq_mi", "residents", "workers", "population_e")
-    write_table(res, f"{out}/clipped_tract_areas")
+    write_table(A.clip_tracts_to_boroughs(st), f"{out}/clipped_tract_areas")
     return _read(spark, f"{out}/clipped_tract_areas")

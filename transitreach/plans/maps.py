@@ -20,13 +20,12 @@ def station_buffers(spark, base_dir, radius: float = A.SUBWAY_REACH_FT, sides: i
                      F.lit(SRID_STATE_PLANE_FT).alias("srid"), LY.disc_wkt("x", "y", radius, sides).alias("geom_wkt"))
 
 
-def subway_buffer_region(spark, base_dir, h: float = A.STEP_FT):
+def subway_buffer_region(spark, base_dir=None, h: float = A.STEP_FT):
     """All station half-mile discs dissolved and clipped to the boroughs, as strip pieces."""
-    t = Tables(spark, base_dir)
-    reach = SL.merge_intervals(SL.disc_intervals(A.station_points(t), [], A.SUBWAY_REACH_FT, h), [])
-    boros = SL.merge_intervals(SL.polygon_intervals(A.borough_edges(t), ["boro_code"], h).drop("boro_code"), [])
-    clipped = SL.intersect(reach, boros, [], [])
-    return _pieces(clipped, [], h)
+    st = A._study(spark, base_dir, h)
+    boros = SL.merge_intervals(st.borough_spans().drop("boro_code"), [])
+    clipped = SL.intersect(st.station_spans([]), boros, [], [])
+    return _pieces(clipped, [], st.h)
 
 
 def _pieces(spans: DataFrame, keys: list[str], h: float) -> DataFrame:
@@ -36,19 +35,19 @@ def _pieces(spans: DataFrame, keys: list[str], h: float) -> DataFrame:
         *keys, "strip", "sq_mi", F.lit(SRID_STATE_PLANE_FT).alias("srid"), "geom_wkt")
 
 
-def walk_region_polygons(spark, base_dir, h: float = A.STEP_FT):
+def walk_region_polygons(spark, base_dir=None, h: float = A.STEP_FT):
     """Walk region per city landing and the dissolved union of all of them, as strip pieces."""
-    per = A._walk_spans(spark, base_dir, ["landing_id"], h)
-    union = A._walk_spans(spark, base_dir, [], h)
-    a = _pieces(per, ["landing_id"], h).withColumn("layer", F.lit("landing"))
-    b = _pieces(union, [], h).withColumn("landing_id", F.lit(None).cast("long")).withColumn("layer", F.lit("union"))
+    st = A._study(spark, base_dir, h)
+    h = st.h
+    a = _pieces(st.walk_spans(["landing_id"]), ["landing_id"], h).withColumn("layer", F.lit("landing"))
+    b = _pieces(st.walk_spans([]), [], h).withColumn("landing_id", F.lit(None).cast("long")).withColumn("layer", F.lit("union"))
     return a.unionByName(b).select("layer", "landing_id", "strip", "sq_mi", "srid", "geom_wkt")
 
 
-def ferry_only_region(spark, base_dir, h: float = A.STEP_FT):
+def ferry_only_region(spark, base_dir=None, h: float = A.STEP_FT):
     """The ferry walk region minus the unclipped subway half-mile reach, as strip pieces."""
-    regions = A.region_spans(spark, base_dir, h)
-    return _pieces(regions["ferry_only"], [], h)
+    st = A._study(spark, base_dir, h)
+    return _pieces(st.regions()["ferry_only"], [], st.h)
 
 
 def layer_ingest(spark, base_dir):
