@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.geometry import parts_edges, point_xy, project_lonlat, wkt_parts_sql, project_parts
+from ..session import checkpoint_root
 
 # ----------------------------------------------------------------------------- layers
 
@@ -83,12 +84,16 @@ def nearest(points: DataFrame, key: str, candidates: DataFrame, cand_key: str,
     Round i searches the 3 x 3 cell block at cell size ``start_cell * growth**i``.
     A point whose best distance is within the cell size is settled (any closer
     candidate would lie in that block); the rest retry with larger cells. Each
-    round costs one count of unsettled points. Points with no candidates at
-    all are left out.
+    round checkpoints the settled and unsettled points, so a retry starts
+    from short lineage. Points with no candidates at all are left out.
     """
-    cand = candidates.select(F.col(cand_key).alias("_ck"), F.col("x").alias("_cxp"), F.col("y").alias("_cyp"))
-    pending = points.select(F.col(key).alias("_pk"), F.col("x").alias("_px"), F.col("y").alias("_py"))
-    if cand.limit(1).count() == 0:
+    checkpoint_root(points.sparkSession)
+    # Materialise the projected inputs once: every round probes them again.
+    cand = candidates.select(F.col(cand_key).alias("_ck"), F.col("x").alias("_cxp"),
+                             F.col("y").alias("_cyp")).checkpoint(eager=True)
+    pending = points.select(F.col(key).alias("_pk"), F.col("x").alias("_px"),
+                            F.col("y").alias("_py")).checkpoint(eager=True)
+    if cand.isEmpty():
         return points.sparkSession.createDataFrame([], f"{key} long, {cand_key} long, distance_ft double")
     settled = None
     size = float(start_cell)
@@ -96,10 +101,10 @@ def nearest(points: DataFrame, key: str, candidates: DataFrame, cand_key: str,
         pairs = pairs_within(pending, cand, size * 1.5, ("_px", "_py"), ("_cxp", "_cyp"))
         best = pairs.groupBy("_pk").agg(F.min(F.struct("distance", "_ck")).alias("b")).select(
             "_pk", F.col("b._ck").alias("_ck"), F.col("b.distance").alias("distance_ft"))
-        done = best.filter(F.col("distance_ft") <= F.lit(size * 1.5))
+        done = best.filter(F.col("distance_ft") <= F.lit(size * 1.5)).checkpoint(eager=True)
         settled = done if settled is None else settled.unionByName(done)
-        pending = pending.join(done.select("_pk"), "_pk", "left_anti")
-        if pending.limit(1).count() == 0:
+        pending = pending.join(done.select("_pk"), "_pk", "left_anti").checkpoint(eager=True)
+        if pending.isEmpty():
             break
         size *= growth
     else:
