@@ -108,3 +108,118 @@ def ferry_quality_report(spark, base_dir):
 def unmatched_feed_complexes(spark, base_dir):
     t = Tables(spark, base_dir)
     return Q.unmatched_feed_complexes(t.subway_feed, t.stations)
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables (registered as views under their
+# names) that restate what the queries above return; tests compare them.
+
+_BAND = """CASE WHEN hour >= 6 AND hour < 10 THEN 'AM peak' WHEN hour >= 10 AND hour < 16 THEN 'Midday'
+            WHEN hour >= 16 AND hour < 19 THEN 'PM peak' WHEN hour >= 19 AND hour < 23 THEN 'Evening'
+            ELSE 'Overnight' END"""
+_BAND_HOURS = """CASE time_period WHEN 'AM peak' THEN 4 WHEN 'Midday' THEN 6 WHEN 'PM peak' THEN 3
+            WHEN 'Evening' THEN 4 WHEN 'Overnight' THEN 7 END"""
+_CALENDAR = f"""
+  date_trunc('month', {{d}})::DATE AS month,
+  strftime({{d}}, '%a') AS weekday,
+  coalesce(dayofweek({{d}}) IN (0, 6), false) AS is_weekend,
+  {_BAND} AS time_period,
+  {_BAND_HOURS.replace('time_period', '(' + _BAND + ')')}::INT AS period_hrs,
+  CASE WHEN NOT coalesce(dayofweek({{d}}) IN (0, 6), false) AND ({_BAND}) IN ('AM peak', 'PM peak')
+       THEN 'Commute' ELSE 'Non-commute' END AS commute_type"""
+
+FERRY_CLASSIFIED_SQL = f"""
+SELECT parsed_date, hour, route, direction, stop, boardings, {_CALENDAR.format(d='parsed_date')}
+FROM (
+  SELECT CASE WHEN regexp_matches(date, '^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}$')
+              THEN TRY_CAST(split_part(date, '/', 3) || '-' || lpad(split_part(date, '/', 1), 2, '0')
+                            || '-' || lpad(split_part(date, '/', 2), 2, '0') AS DATE) END AS parsed_date,
+         hour, route, direction, stop, boardings
+  FROM ferry_boardings)
+"""
+
+STOP_TOTALS_SQL = f"""
+SELECT stop,
+       CAST(coalesce(sum(boardings), 0) AS BIGINT) AS total_boardings,
+       CAST(coalesce(sum(boardings) FILTER (WHERE commute_type = 'Commute'), 0) AS BIGINT) AS commute_boardings,
+       CAST(coalesce(sum(boardings) FILTER (WHERE commute_type = 'Non-commute'), 0) AS BIGINT)
+         AS noncommute_boardings,
+       CAST(coalesce(sum(boardings) FILTER (WHERE NOT is_weekend), 0) AS BIGINT) AS weekday_boardings,
+       CAST(coalesce(sum(boardings) FILTER (WHERE is_weekend), 0) AS BIGINT) AS weekend_boardings
+FROM ({FERRY_CLASSIFIED_SQL}) GROUP BY stop
+"""
+
+LANDING_COMMUTE_SPLIT_SQL = f"""
+SELECT stop, total_boardings AS ferry_total, commute_boardings AS ferry_commute,
+       noncommute_boardings AS ferry_noncommute
+FROM ({STOP_TOTALS_SQL})
+"""
+
+STOP_PERIOD_RATES_SQL = f"""
+SELECT stop, time_period, period_hrs, boardings, boardings / period_hrs AS avg_hourly_boardings
+FROM (SELECT stop, time_period, period_hrs, CAST(coalesce(sum(boardings), 0) AS BIGINT) AS boardings
+      FROM ({FERRY_CLASSIFIED_SQL}) GROUP BY stop, time_period, period_hrs)
+"""
+
+AM_PEAK_SLICE_SQL = f"SELECT * FROM ({STOP_PERIOD_RATES_SQL}) WHERE time_period = 'AM peak'"
+
+LANDING_HOURLY_WIDE_SQL = f"""
+SELECT stop,
+       max(avg_hourly_boardings) FILTER (WHERE time_period = 'AM peak') AS hourly_am_peak,
+       max(avg_hourly_boardings) FILTER (WHERE time_period = 'Evening') AS hourly_evening,
+       max(avg_hourly_boardings) FILTER (WHERE time_period = 'Midday') AS hourly_midday,
+       max(avg_hourly_boardings) FILTER (WHERE time_period = 'Overnight') AS hourly_overnight,
+       max(avg_hourly_boardings) FILTER (WHERE time_period = 'PM peak') AS hourly_pm_peak
+FROM ({STOP_PERIOD_RATES_SQL}) GROUP BY stop
+"""
+
+# Feed time: 12-hour, 24-hour or ISO text, anything else (or an impossible
+# date or hour) null; the regular expressions make each form match whole.
+_FEED_TIME = """CASE
+  WHEN regexp_matches(transit_timestamp, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}:[0-9]{2} ?[AaPp][Mm]$')
+    THEN try_strptime(upper(regexp_replace(transit_timestamp, ' ?([AaPp][Mm])$', ' \\1')), '%m/%d/%Y %I:%M:%S %p')
+  WHEN regexp_matches(transit_timestamp, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}:[0-9]{2}$')
+    THEN try_strptime(transit_timestamp, '%m/%d/%Y %H:%M:%S')
+  WHEN regexp_matches(transit_timestamp, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$')
+    THEN try_strptime(transit_timestamp, '%Y-%m-%dT%H:%M:%S')
+  WHEN regexp_matches(transit_timestamp, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]+$')
+    THEN try_strptime(transit_timestamp, '%Y-%m-%dT%H:%M:%S.%f') END"""
+
+RIDERSHIP_EXTRACT_SQL = f"""
+SELECT transit_time AS transit_timestamp, station_complex_id, station_complex, borough, ridership,
+       transfers, latitude, longitude, georeference
+FROM (SELECT *, {_FEED_TIME} AS transit_time FROM subway_feed WHERE transit_mode = 'subway')
+WHERE year(transit_time) = 2022
+"""
+
+SUBWAY_CLASSIFIED_SQL = f"""
+SELECT transit_time, complex_id, station_complex, payment_method, fare_class_category, riders,
+       date, hour, {_CALENDAR.format(d='date')}
+FROM (
+  SELECT transit_time, CAST(station_complex_id AS BIGINT) AS complex_id, station_complex, payment_method,
+         fare_class_category, CAST(ridership AS BIGINT) AS riders, CAST(transit_time AS DATE) AS date,
+         CAST(hour(transit_time) AS INT) AS hour
+  FROM (SELECT *, {_FEED_TIME} AS transit_time FROM subway_feed
+        WHERE transit_mode = 'subway' AND regexp_matches(station_complex_id, '^[0-9]+$'))
+  WHERE year(transit_time) = 2022)
+"""
+
+MONTHLY_RIDERSHIP_SQL = f"""
+SELECT 'Ferry' AS mode, stop, month, CAST(coalesce(sum(boardings), 0) AS BIGINT) AS riders,
+       count(*) AS rows
+FROM ({FERRY_CLASSIFIED_SQL}) WHERE month IS NOT NULL GROUP BY stop, month
+UNION ALL
+SELECT 'Subway' AS mode, CAST(complex_id AS VARCHAR) AS stop, month,
+       CAST(coalesce(sum(riders), 0) AS BIGINT) AS riders, count(*) AS rows
+FROM ({SUBWAY_CLASSIFIED_SQL}) WHERE month IS NOT NULL GROUP BY complex_id, month
+"""
+
+WEEKDAY_RIDERSHIP_SQL = f"""
+SELECT 'Ferry' AS mode, weekday, CAST(coalesce(sum(boardings), 0) AS BIGINT) AS riders,
+       count(DISTINCT parsed_date) AS days
+FROM ({FERRY_CLASSIFIED_SQL}) GROUP BY weekday
+UNION ALL
+SELECT 'Subway' AS mode, weekday, CAST(coalesce(sum(riders), 0) AS BIGINT) AS riders,
+       count(DISTINCT date) AS days
+FROM ({SUBWAY_CLASSIFIED_SQL}) GROUP BY weekday
+"""
