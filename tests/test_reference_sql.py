@@ -32,7 +32,20 @@ CASES = {
     "ridership_extract": (ridership.ridership_extract, ridership.RIDERSHIP_EXTRACT_SQL),
     "monthly_ridership": (ridership.monthly_ridership, ridership.MONTHLY_RIDERSHIP_SQL),
     "weekday_ridership": (ridership.weekday_ridership, ridership.WEEKDAY_RIDERSHIP_SQL),
+    "landing_names_resolved": (census.landing_names_resolved, census.LANDING_NAMES_RESOLVED_SQL),
+    "unmatched_stop_names": (census.unmatched_stop_names, census.UNMATCHED_STOP_NAMES_SQL),
+    "ferry_quality_report": (ridership.ferry_quality_report, ridership.FERRY_QUALITY_REPORT_SQL),
+    "feed_quality_report": (ridership.feed_quality_report, ridership.FEED_QUALITY_REPORT_SQL),
+    "unmatched_feed_complexes": (ridership.unmatched_feed_complexes, ridership.UNMATCHED_FEED_COMPLEXES_SQL),
+    "systemwide_period_comparison": (ridership.systemwide_period_comparison,
+                                     ridership.SYSTEMWIDE_PERIOD_COMPARISON_SQL),
+    "ferry_ingest": (ridership.ferry_ingest, ridership.FERRY_INGEST_SQL),
+    "feed_ingest": (ridership.feed_ingest, ridership.FEED_INGEST_SQL),
     # the publishing jobs return the table they wrote, read back
+    "ferry_ingest_written": (published.ferry_ingest, ridership.FERRY_INGEST_SQL),
+    "feed_ingest_written": (published.feed_ingest, ridership.FEED_INGEST_SQL),
+    "station_totals_stream": (published.station_totals_stream, ridership.ALL_COMPLEX_TOTALS_SQL),
+    "feed_incremental_load": (published.feed_incremental_load, ridership.DISTINCT_TYPED_FEED_SQL),
     "tract_profile_written": (published.tract_profile, census.TRACT_PROFILE_SQL),
     "ridership_extract_written": (published.ridership_extract, ridership.RIDERSHIP_EXTRACT_SQL),
 }

@@ -120,3 +120,19 @@ WHERE county IS NOT NULL
 CITY_LANDINGS_SQL = """
 SELECT landing_id, name, operator, borough, geom_wkt FROM ferry_landings WHERE operator = 'City Ferry'
 """
+
+LANDING_NAMES_RESOLVED_SQL = """
+SELECT l.landing_id, l.name, coalesce(a.canonical, l.name) AS stop,
+       coalesce(a.canonical, l.name) IN (SELECT stop FROM ferry_boardings) AS matched
+FROM ferry_landings l LEFT JOIN landing_aliases a ON l.name = a.alias
+"""
+
+UNMATCHED_STOP_NAMES_SQL = """
+WITH r AS (SELECT DISTINCT coalesce(a.canonical, l.name) AS stop
+           FROM ferry_landings l LEFT JOIN landing_aliases a ON l.name = a.alias
+           WHERE l.operator = 'City Ferry'),
+s AS (SELECT DISTINCT stop FROM ferry_boardings)
+SELECT 'ridership' AS side, stop AS name FROM s WHERE stop NOT IN (SELECT stop FROM r)
+UNION ALL
+SELECT 'landing' AS side, stop AS name FROM r WHERE stop NOT IN (SELECT stop FROM s)
+"""

@@ -223,3 +223,102 @@ SELECT 'Subway' AS mode, weekday, CAST(coalesce(sum(riders), 0) AS BIGINT) AS ri
        count(DISTINCT date) AS days
 FROM ({SUBWAY_CLASSIFIED_SQL}) GROUP BY weekday
 """
+
+_US_DATE = """CASE WHEN regexp_matches(date, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$')
+              THEN TRY_CAST(split_part(date, '/', 3) || '-' || lpad(split_part(date, '/', 1), 2, '0')
+                            || '-' || lpad(split_part(date, '/', 2), 2, '0') AS DATE) END"""
+
+FERRY_INGEST_SQL = f"""
+SELECT date, parsed_date, hour, route, direction, stop, boardings, type_day,
+       parsed_date IS NOT NULL AS date_ok, coalesce(hour BETWEEN 0 AND 23, false) AS hour_ok,
+       coalesce(boardings >= 0, false) AS boardings_ok
+FROM (SELECT *, {_US_DATE} AS parsed_date FROM ferry_boardings)
+"""
+
+FEED_INGEST_SQL = f"""
+SELECT transit_timestamp, transit_time, transit_mode, station_complex_id,
+       CASE WHEN regexp_matches(station_complex_id, '^[0-9]+$') THEN TRY_CAST(station_complex_id AS BIGINT) END
+         AS complex_num,
+       station_complex, payment_method, fare_class_category, CAST(ridership AS BIGINT) AS riders, transfers,
+       transit_time IS NOT NULL AS time_ok, coalesce(ridership >= 0, false) AS riders_ok
+FROM (SELECT *, {_FEED_TIME} AS transit_time FROM subway_feed)
+"""
+
+FEED_QUALITY_REPORT_SQL = f"""
+WITH m AS (SELECT *, date_trunc('month', transit_time)::DATE AS month, CAST(ridership AS BIGINT) AS riders
+           FROM (SELECT *, {_FEED_TIME} AS transit_time FROM subway_feed)),
+counts AS (SELECT month, count(*) AS rows, count(*) FILTER (WHERE transit_time IS NULL) AS bad_time,
+                  count(*) FILTER (WHERE ridership IS NULL) AS null_riders
+           FROM m GROUP BY month),
+uniq AS (SELECT month, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM m) GROUP BY month),
+keyed AS (SELECT month, count(*) AS conflicting_keys FROM (
+            SELECT month, transit_time, station_complex_id, fare_class_category
+            FROM m GROUP BY ALL
+            HAVING count(DISTINCT riders) + max(CASE WHEN riders IS NULL THEN 1 ELSE 0 END) > 1)
+          GROUP BY month)
+SELECT c.month, c.rows, c.bad_time, c.null_riders, c.rows - u.distinct_rows AS repeats,
+       coalesce(k.conflicting_keys, 0) AS conflicting_keys
+FROM counts c JOIN uniq u ON c.month IS NOT DISTINCT FROM u.month
+LEFT JOIN keyed k ON c.month IS NOT DISTINCT FROM k.month
+"""
+
+FERRY_QUALITY_REPORT_SQL = f"""
+WITH p AS (SELECT *, {_US_DATE} AS parsed_date FROM ferry_boardings),
+uniq AS (SELECT stop, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM ferry_boardings) GROUP BY stop)
+SELECT p.stop, count(*) AS rows,
+       count(*) FILTER (WHERE parsed_date IS NULL) AS bad_date,
+       count(*) FILTER (WHERE NOT coalesce(hour BETWEEN 0 AND 23, false)) AS bad_hour,
+       count(*) FILTER (WHERE boardings IS NULL) AS null_boardings,
+       count(*) - any_value(u.distinct_rows) AS repeats,
+       count(*) FILTER (WHERE parsed_date IS NOT NULL AND NOT coalesce(
+           type_day = CASE WHEN dayofweek(parsed_date) IN (0, 6) THEN 'Weekend' ELSE 'Weekday' END, false))
+         AS day_type_mismatch
+FROM p JOIN uniq u ON p.stop = u.stop GROUP BY p.stop
+"""
+
+UNMATCHED_FEED_COMPLEXES_SQL = """
+SELECT station_complex_id, rows, riders FROM (
+  SELECT station_complex_id, count(*) AS rows,
+         CAST(coalesce(sum(CAST(ridership AS BIGINT)), 0) AS BIGINT) AS riders,
+         CASE WHEN TRY_CAST(station_complex_id AS DOUBLE) = floor(TRY_CAST(station_complex_id AS DOUBLE))
+              THEN CAST(TRY_CAST(station_complex_id AS DOUBLE) AS BIGINT) END AS id_num
+  FROM subway_feed GROUP BY station_complex_id) f
+WHERE id_num IS NULL OR id_num NOT IN (SELECT CAST(round(complex_id) AS BIGINT) FROM stations)
+"""
+
+# Mean per-stop sum in each band, ferry stops beside subway complexes, unpivoted.
+_PERIOD_MEANS = """
+WITH f AS (SELECT time_period, avg(s) AS avg_ferry FROM (
+             SELECT stop, time_period, coalesce(sum(boardings), 0) AS s FROM ({ferry}) GROUP BY ALL)
+           GROUP BY time_period),
+s AS (SELECT time_period, avg(s) AS avg_subway FROM (
+        SELECT complex_id, time_period, coalesce(sum(riders), 0) AS s FROM ({subway}) GROUP BY ALL)
+      GROUP BY time_period),
+w AS (SELECT f.time_period, f.avg_ferry, s.avg_subway FROM f LEFT JOIN s ON f.time_period = s.time_period),
+l AS (SELECT time_period, 'avg_ferry' AS mode, CAST(avg_ferry AS DOUBLE) AS avg_ridership FROM w
+      UNION ALL
+      SELECT time_period, 'avg_subway' AS mode, CAST(avg_subway AS DOUBLE) AS avg_ridership FROM w)
+SELECT time_period, mode, avg_ridership, {hours}::INT AS hrs, avg_ridership / ({hours}) AS avg_hourly_ridership
+FROM l
+"""
+
+SYSTEMWIDE_PERIOD_COMPARISON_SQL = _PERIOD_MEANS.format(
+    ferry=FERRY_CLASSIFIED_SQL, subway=SUBWAY_CLASSIFIED_SQL, hours=_BAND_HOURS)
+
+# Five-way ridership sums per complex id and name over every 2022 subway row.
+ALL_COMPLEX_TOTALS_SQL = f"""
+SELECT complex_id AS station_complex_id, station_complex,
+       CAST(coalesce(sum(riders), 0) AS BIGINT) AS total_ridership,
+       CAST(coalesce(sum(riders) FILTER (WHERE commute_type = 'Commute'), 0) AS BIGINT) AS commute_ridership,
+       CAST(coalesce(sum(riders) FILTER (WHERE commute_type = 'Non-commute'), 0) AS BIGINT) AS noncommute_ridership,
+       CAST(coalesce(sum(riders) FILTER (WHERE NOT is_weekend), 0) AS BIGINT) AS weekday_ridership,
+       CAST(coalesce(sum(riders) FILTER (WHERE is_weekend), 0) AS BIGINT) AS weekend_ridership
+FROM ({SUBWAY_CLASSIFIED_SQL}) GROUP BY complex_id, station_complex
+"""
+
+# The distinct typed feed rows with a usable time, as the incremental load keeps them.
+DISTINCT_TYPED_FEED_SQL = f"""
+SELECT DISTINCT transit_time, transit_mode, station_complex_id, station_complex, payment_method,
+       fare_class_category, riders, transfers
+FROM ({FEED_INGEST_SQL}) WHERE time_ok
+"""
