@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from transitreach.plans import census, published, ridership
+from transitreach.plans import access, census, published, ridership
 from transitreach.sources.tables import SCHEMAS
 
 from .compare import assert_same_rows
@@ -41,7 +41,11 @@ CASES = {
                                      ridership.SYSTEMWIDE_PERIOD_COMPARISON_SQL),
     "ferry_ingest": (ridership.ferry_ingest, ridership.FERRY_INGEST_SQL),
     "feed_ingest": (ridership.feed_ingest, ridership.FEED_INGEST_SQL),
+    "reproject_stations": (access.reproject_stations, access.REPROJECT_STATIONS_SQL),
+    "landing_ratio_layer": (access.landing_ratio_layer, access.LANDING_RATIO_LAYER_SQL),
     # the publishing jobs return the table they wrote, read back
+    "landing_ratio_layer_written": (published.landing_ratio_layer, access.LANDING_RATIO_LAYER_SQL),
+    "ferry_ridership_job": (published.ferry_ridership_job, ridership.STOP_TOTALS_SQL),
     "ferry_ingest_written": (published.ferry_ingest, ridership.FERRY_INGEST_SQL),
     "feed_ingest_written": (published.feed_ingest, ridership.FEED_INGEST_SQL),
     "station_totals_stream": (published.station_totals_stream, ridership.ALL_COMPLEX_TOTALS_SQL),

@@ -69,14 +69,20 @@ class LambertConic:
                 self.false_n + (self.rho0 - rho * math.cos(theta)) / self.unit)
 
     def sql_xy(self, lon: str, lat: str) -> tuple[str, str]:
-        """SQL text of the projected x and y (feet) for SQL expressions ``lon`` and ``lat``."""
-        e = repr(self.e)
+        """SQL text of the projected x and y (feet) for SQL expressions ``lon`` and ``lat``.
+
+        Constants are written as doubles so engines that read a decimal point
+        as a fixed-point literal still compute in floating point.
+        """
+        def num(v: float) -> str:
+            return f"CAST({v!r} AS DOUBLE)"
+        e = num(self.e)
         es = f"({e} * sin(radians({lat})))"
         t = f"(tan(pi() / 4 - radians({lat}) / 2) / power((1 - {es}) / (1 + {es}), {e} / 2))"
-        rho = f"({self.a!r} * {self.F!r} * power({t}, {self.n!r}))"
-        theta = f"({self.n!r} * radians({lon} - ({self.lon0!r})))"
-        x = f"({self.false_e!r} + {rho} * sin({theta}) / {self.unit!r})"
-        y = f"({self.false_n!r} + ({self.rho0!r} - {rho} * cos({theta})) / {self.unit!r})"
+        rho = f"({num(self.a)} * {num(self.F)} * power({t}, {num(self.n)}))"
+        theta = f"({num(self.n)} * radians({lon} - ({num(self.lon0)})))"
+        x = f"({num(self.false_e)} + {rho} * sin({theta}) / {num(self.unit)})"
+        y = f"({num(self.false_n)} + ({num(self.rho0)} - {rho} * cos({theta})) / {num(self.unit)})"
         return x, y
 
 

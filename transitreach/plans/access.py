@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.geometry import parts_area, SQ_FT_PER_SQ_MI
+from ..functions.geometry import STATE_PLANE, parts_area, SQ_FT_PER_SQ_MI
 from ..functions.numeric import ratio, sum_or_zero
 from ..operators import census as K
 from ..operators import classify as C
@@ -23,6 +23,7 @@ from ..operators import scanline as SL
 from ..operators import spatial as SP
 from ..operators.joins import small_side
 from ..sources.tables import Tables
+from .ridership import LANDING_HOURLY_WIDE_SQL, STOP_TOTALS_SQL
 
 WALK_BUDGET_S = 900.0
 WALK_DISC_FT = 500.0
@@ -421,3 +422,30 @@ def landing_ratio_layer(spark, base_dir=None):
     return j.select("landing_id", "stop", "total_boardings", "commute_boardings", "noncommute_boardings",
                     "weekday_boardings", "weekend_boardings", "hourly_am_peak", "hourly_pm_peak",
                     ratio(F.col("hourly_am_peak"), F.col("hourly_pm_peak")).alias("am_to_pm_ratio"), "geom_wkt")
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables (registered as views under their
+# names) that restate what the queries above return; tests compare them.
+
+_STATION_X, _STATION_Y = STATE_PLANE.sql_xy("gtfs_longitude", "gtfs_latitude")
+_WKT_COORD = "CAST(regexp_extract(geom_wkt, '^POINT *[(] *([^ ]+) +([^ )]+) *[)]$', {i}) AS DOUBLE)"
+
+REPROJECT_STATIONS_SQL = f"""
+SELECT gtfs_stop_id, x_ft, y_ft, sqrt(power(x_ft - px, 2) + power(y_ft - py, 2)) AS offset_ft
+FROM (SELECT gtfs_stop_id, {_STATION_X} AS x_ft, {_STATION_Y} AS y_ft,
+             {_WKT_COORD.format(i=1)} AS px, {_WKT_COORD.format(i=2)} AS py
+      FROM stations)
+"""
+
+LANDING_RATIO_LAYER_SQL = f"""
+WITH l AS (SELECT l.landing_id, coalesce(a.canonical, l.name) AS stop, l.geom_wkt
+           FROM ferry_landings l LEFT JOIN landing_aliases a ON l.name = a.alias
+           WHERE l.operator = 'City Ferry'),
+t AS ({STOP_TOTALS_SQL}),
+w AS ({LANDING_HOURLY_WIDE_SQL})
+SELECT l.landing_id, l.stop, t.total_boardings, t.commute_boardings, t.noncommute_boardings,
+       t.weekday_boardings, t.weekend_boardings, w.hourly_am_peak, w.hourly_pm_peak,
+       CASE WHEN w.hourly_pm_peak <> 0 THEN w.hourly_am_peak / w.hourly_pm_peak END AS am_to_pm_ratio, l.geom_wkt
+FROM l LEFT JOIN t ON l.stop = t.stop LEFT JOIN w ON l.stop = w.stop
+"""
