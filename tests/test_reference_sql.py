@@ -43,6 +43,8 @@ CASES = {
     "feed_ingest": (ridership.feed_ingest, ridership.FEED_INGEST_SQL),
     "reproject_stations": (access.reproject_stations, access.REPROJECT_STATIONS_SQL),
     "landing_ratio_layer": (access.landing_ratio_layer, access.LANDING_RATIO_LAYER_SQL),
+    "hourly_profile": (ridership.hourly_profile, ridership.HOURLY_PROFILE_SQL),
+    "fare_mix": (ridership.fare_mix, ridership.FARE_MIX_SQL),
     # the publishing jobs return the table they wrote, read back
     "landing_ratio_layer_written": (published.landing_ratio_layer, access.LANDING_RATIO_LAYER_SQL),
     "ferry_ridership_job": (published.ferry_ridership_job, ridership.STOP_TOTALS_SQL),

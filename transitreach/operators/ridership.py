@@ -10,7 +10,7 @@ that publishes many aggregates can scan and shuffle the fact table once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import periods as P
@@ -154,3 +154,31 @@ def by_weekday(df: DataFrame, date_col: str, value: str, mode: str) -> DataFrame
         sum_or_zero(F.col(value)).alias("riders"),
         F.count_distinct(F.col(date_col)).alias("days"))
     return agg.select(F.lit(mode).alias("mode"), "weekday", "riders", "days")
+
+
+def hourly_profile(df: DataFrame, stop_col, date_col: str, value: str, mode: str) -> DataFrame:
+    """Riders per stop and hour of day, the days with rows, and the mean per such day.
+
+    Rows without a date or with an hour outside 0-23 are left out. The
+    distinct-day count is pre-aggregated per (stop, hour, date) in each task,
+    so a hot stop reaches the shuffle as one row per task and day.
+    """
+    rows = df.filter(F.col(date_col).isNotNull() & F.col("hour").between(0, 23)).select(
+        stop_col.alias("stop"), "hour", F.col(date_col).alias("d"), F.col(value).alias("v"))
+    per_day = rows.groupBy("stop", "hour", "d").agg(F.sum("v").alias("v"))
+    agg = per_day.groupBy("stop", "hour").agg(
+        sum_or_zero(F.col("v")).alias("riders"), F.count(F.lit(1)).alias("days"))
+    return agg.select(F.lit(mode).alias("mode"), "stop", F.col("hour").cast("int").alias("hour"), "riders", "days",
+                      ratio(F.col("riders"), F.col("days")).alias("mean_per_day"))
+
+
+def fare_mix(subway: DataFrame) -> DataFrame:
+    """Ridership per complex, fare class and payment method, with its share of the complex total.
+
+    The share is a window over the already aggregated table (a handful of
+    rows per complex), so the fact table is shuffled once, pre-summed.
+    """
+    agg = subway.groupBy("complex_id", "fare_class_category", "payment_method").agg(
+        sum_or_zero(F.col("riders")).alias("riders"), F.count(F.lit(1)).alias("rows"))
+    total = F.sum("riders").over(Window.partitionBy("complex_id"))
+    return agg.withColumn("share", ratio(F.col("riders"), total))

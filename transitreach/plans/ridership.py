@@ -95,6 +95,19 @@ def systemwide_period_comparison(spark, base_dir):
     return R.period_comparison(ferry_rows(spark, base_dir), subway_rows(spark, base_dir))
 
 
+def hourly_profile(spark, base_dir):
+    """Mean riders per hour of day for every ferry stop and 2022 subway complex."""
+    f = R.hourly_profile(ferry_rows(spark, base_dir), F.col("stop"), "parsed_date", "boardings", "Ferry")
+    s = R.hourly_profile(subway_rows(spark, base_dir), F.col("complex_id").cast("string"), "date", "riders",
+                         "Subway")
+    return f.unionByName(s)
+
+
+def fare_mix(spark, base_dir):
+    """2022 subway ridership per complex by fare class and payment method, with shares."""
+    return R.fare_mix(subway_rows(spark, base_dir))
+
+
 # ----------------------------------------------------------------------------- quality
 
 def feed_quality_report(spark, base_dir):
@@ -322,3 +335,24 @@ SELECT DISTINCT transit_time, transit_mode, station_complex_id, station_complex,
        fare_class_category, riders, transfers
 FROM ({FEED_INGEST_SQL}) WHERE time_ok
 """
+
+HOURLY_PROFILE_SQL = f"""
+SELECT mode, stop, hour, CAST(coalesce(sum(v), 0) AS BIGINT) AS riders, count(*) AS days,
+       coalesce(sum(v), 0) / count(*) AS mean_per_day
+FROM (
+  SELECT 'Ferry' AS mode, stop, hour, parsed_date AS d, sum(boardings) AS v
+  FROM ({FERRY_CLASSIFIED_SQL}) WHERE parsed_date IS NOT NULL AND hour BETWEEN 0 AND 23 GROUP BY ALL
+  UNION ALL
+  SELECT 'Subway' AS mode, CAST(complex_id AS VARCHAR) AS stop, hour, date AS d, sum(riders) AS v
+  FROM ({SUBWAY_CLASSIFIED_SQL}) WHERE date IS NOT NULL AND hour BETWEEN 0 AND 23 GROUP BY ALL)
+GROUP BY mode, stop, hour
+"""
+
+FARE_MIX_SQL = f"""
+SELECT complex_id, fare_class_category, payment_method, riders, rows,
+       CASE WHEN sum(riders) OVER (PARTITION BY complex_id) <> 0
+            THEN riders / sum(riders) OVER (PARTITION BY complex_id) END AS share
+FROM (SELECT complex_id, fare_class_category, payment_method, CAST(coalesce(sum(riders), 0) AS BIGINT) AS riders,
+             count(*) AS rows
+      FROM ({SUBWAY_CLASSIFIED_SQL}) GROUP BY ALL)
+"""
