@@ -45,6 +45,8 @@ CASES = {
     "landing_ratio_layer": (access.landing_ratio_layer, access.LANDING_RATIO_LAYER_SQL),
     "hourly_profile": (ridership.hourly_profile, ridership.HOURLY_PROFILE_SQL),
     "fare_mix": (ridership.fare_mix, ridership.FARE_MIX_SQL),
+    "landing_start_nodes": (access.landing_start_nodes, access.LANDING_START_NODES_SQL),
+    "walk_reach": (access.walk_reach, access.WALK_REACH_SQL),
     # the publishing jobs return the table they wrote, read back
     "landing_ratio_layer_written": (published.landing_ratio_layer, access.LANDING_RATIO_LAYER_SQL),
     "ferry_ridership_job": (published.ferry_ridership_job, ridership.STOP_TOTALS_SQL),

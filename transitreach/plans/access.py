@@ -449,3 +449,40 @@ SELECT l.landing_id, l.stop, t.total_boardings, t.commute_boardings, t.noncommut
        CASE WHEN w.hourly_pm_peak <> 0 THEN w.hourly_am_peak / w.hourly_pm_peak END AS am_to_pm_ratio, l.geom_wkt
 FROM l LEFT JOIN t ON l.stop = t.stop LEFT JOIN w ON l.stop = w.stop
 """
+
+_LANDING_X, _LANDING_Y = STATE_PLANE.sql_xy(_WKT_COORD.format(i=1), _WKT_COORD.format(i=2))
+_NODE_X, _NODE_Y = STATE_PLANE.sql_xy("lon", "lat")
+
+# Nearest node to every city landing by planar distance, ties to the smaller node id.
+LANDING_START_NODES_SQL = f"""
+SELECT landing_id, node_id, distance_ft FROM (
+  SELECT l.landing_id, n.node_id, sqrt(power(l.x - n.x, 2) + power(l.y - n.y, 2)) AS distance_ft,
+         row_number() OVER (PARTITION BY l.landing_id
+                            ORDER BY power(l.x - n.x, 2) + power(l.y - n.y, 2), n.node_id) AS r
+  FROM (SELECT landing_id, {_LANDING_X} AS x, {_LANDING_Y} AS y FROM ferry_landings
+        WHERE operator = 'City Ferry') l
+  CROSS JOIN (SELECT node_id, {_NODE_X} AS x, {_NODE_Y} AS y FROM walk_nodes) n)
+WHERE r = 1
+"""
+
+# Least walking time from each landing's start node, as a keyed recursion that
+# keeps only improvements (the SQL form of the frontier search).
+WALK_REACH_SQL = f"""
+WITH RECURSIVE
+e AS (SELECT src, dst, min(cost) AS cost FROM (
+        SELECT src, dst, walk_seconds AS cost FROM walk_edges WHERE walk_seconds IS NOT NULL AND src <> dst
+        UNION ALL
+        SELECT dst, src, walk_seconds FROM walk_edges WHERE walk_seconds IS NOT NULL AND src <> dst)
+      GROUP BY src, dst),
+r(landing_id, node_id, seconds) USING KEY (landing_id, node_id) AS (
+  SELECT landing_id, node_id, 0.0::DOUBLE FROM ({LANDING_START_NODES_SQL})
+  UNION
+  SELECT c.landing_id, c.node_id, c.seconds FROM (
+    SELECT r.landing_id, e.dst AS node_id, min(r.seconds + e.cost) AS seconds
+    FROM r JOIN e ON r.node_id = e.src
+    WHERE r.seconds + e.cost <= {WALK_BUDGET_S!r}
+    GROUP BY r.landing_id, e.dst) c
+  LEFT JOIN recurring.r b ON b.landing_id = c.landing_id AND b.node_id = c.node_id
+  WHERE b.seconds IS NULL OR c.seconds < b.seconds)
+SELECT landing_id, node_id, seconds FROM r
+"""
