@@ -47,7 +47,21 @@ CASES = {
     "fare_mix": (ridership.fare_mix, ridership.FARE_MIX_SQL),
     "landing_start_nodes": (access.landing_start_nodes, access.LANDING_START_NODES_SQL),
     "walk_reach": (access.walk_reach, access.WALK_REACH_SQL),
+    "station_totals": (access.station_totals, access.STATION_TOTALS_SQL),
+    "station_period_rates": (access.station_period_rates, access.STATION_PERIOD_RATES_SQL),
+    "station_id_period_rates": (access.station_id_period_rates, access.STATION_ID_PERIOD_RATES_SQL),
+    "station_commute_totals": (access.station_commute_totals, access.STATION_COMMUTE_TOTALS_SQL),
+    "subway_near_ferry_total": (access.subway_near_ferry_total, access.SUBWAY_NEAR_FERRY_TOTAL_SQL),
+    "mode_period_summary": (access.mode_period_summary, access.MODE_PERIOD_SUMMARY_SQL),
+    "mode_weektype_summary": (access.mode_weektype_summary, access.MODE_WEEKTYPE_SUMMARY_SQL),
+    "mean_stop_by_period": (access.mean_stop_by_period, access.MEAN_STOP_BY_PERIOD_SQL),
+    "mean_stop_by_commute": (access.mean_stop_by_commute, access.MEAN_STOP_BY_COMMUTE_SQL),
+    "commute_comparison": (access.commute_comparison, access.COMMUTE_COMPARISON_SQL),
     # the publishing jobs return the table they wrote, read back
+    "stations_near_landings": (published.stations_near_landings, access.STATIONS_NEAR_LANDINGS_SQL),
+    "ridership_near_landings": (published.ridership_near_landings, access.RIDERSHIP_NEAR_LANDINGS_SQL),
+    "subway_ridership_job": (published.subway_ridership_job, access.STATION_TOTALS_SQL),
+    "period_comparison": (published.period_comparison, access.PERIOD_COMPARISON_SQL),
     "landing_ratio_layer_written": (published.landing_ratio_layer, access.LANDING_RATIO_LAYER_SQL),
     "ferry_ridership_job": (published.ferry_ridership_job, ridership.STOP_TOTALS_SQL),
     "ferry_ingest_written": (published.ferry_ingest, ridership.FERRY_INGEST_SQL),

@@ -23,7 +23,8 @@ from ..operators import scanline as SL
 from ..operators import spatial as SP
 from ..operators.joins import small_side
 from ..sources.tables import Tables
-from .ridership import LANDING_HOURLY_WIDE_SQL, STOP_TOTALS_SQL
+from .ridership import (FERRY_CLASSIFIED_SQL, LANDING_HOURLY_WIDE_SQL, RIDERSHIP_EXTRACT_SQL, STOP_TOTALS_SQL,
+                        SUBWAY_CLASSIFIED_SQL)
 
 WALK_BUDGET_S = 900.0
 WALK_DISC_FT = 500.0
@@ -486,3 +487,111 @@ r(landing_id, node_id, seconds) USING KEY (landing_id, node_id) AS (
   WHERE b.seconds IS NULL OR c.seconds < b.seconds)
 SELECT landing_id, node_id, seconds FROM r
 """
+
+_STATION_COLUMNS = ("gtfs_stop_id, station_id, CAST(round(complex_id) AS BIGINT) AS complex_id, division, line, "
+                    "stop_name, borough, cbd, daytime_routes, structure, gtfs_latitude, gtfs_longitude, "
+                    "north_direction_label, south_direction_label, ada, ada_northbound, ada_southbound, ada_notes")
+
+# Stations within 500 ft of a node some city landing reaches on foot.
+STATIONS_NEAR_LANDINGS_SQL = f"""
+WITH reached AS (SELECT DISTINCT n.node_id, {_NODE_X} AS x, {_NODE_Y} AS y
+                 FROM ({WALK_REACH_SQL}) w JOIN walk_nodes n ON w.node_id = n.node_id)
+SELECT {_STATION_COLUMNS} FROM stations s
+WHERE EXISTS (SELECT 1 FROM reached r
+              WHERE power({_WKT_COORD.format(i=1)} - r.x, 2) + power({_WKT_COORD.format(i=2)} - r.y, 2)
+                    <= {WALK_DISC_FT * WALK_DISC_FT!r})
+"""
+
+# Subway rows of 2022 at complexes with a station near a landing, each row once.
+NEAR_SUBWAY_ROWS_SQL = f"""
+SELECT * FROM ({SUBWAY_CLASSIFIED_SQL})
+WHERE complex_id IN (SELECT complex_id FROM ({STATIONS_NEAR_LANDINGS_SQL}))
+"""
+
+RIDERSHIP_NEAR_LANDINGS_SQL = f"""
+SELECT * FROM ({RIDERSHIP_EXTRACT_SQL})
+WHERE TRY_CAST(station_complex_id AS DOUBLE) IN (SELECT complex_id FROM ({STATIONS_NEAR_LANDINGS_SQL}))
+"""
+
+STATION_TOTALS_SQL = f"""
+SELECT complex_id AS station_complex_id, station_complex,
+       CAST(coalesce(sum(riders), 0) AS BIGINT) AS total_ridership,
+       CAST(coalesce(sum(riders) FILTER (WHERE commute_type = 'Commute'), 0) AS BIGINT) AS commute_ridership,
+       CAST(coalesce(sum(riders) FILTER (WHERE commute_type = 'Non-commute'), 0) AS BIGINT) AS noncommute_ridership,
+       CAST(coalesce(sum(riders) FILTER (WHERE NOT is_weekend), 0) AS BIGINT) AS weekday_ridership,
+       CAST(coalesce(sum(riders) FILTER (WHERE is_weekend), 0) AS BIGINT) AS weekend_ridership
+FROM ({NEAR_SUBWAY_ROWS_SQL}) GROUP BY complex_id, station_complex
+"""
+
+STATION_PERIOD_RATES_SQL = f"""
+SELECT station_complex, time_period, period_hrs, ridership, ridership / period_hrs AS avg_hourly_ridership
+FROM (SELECT station_complex, time_period, period_hrs, CAST(coalesce(sum(riders), 0) AS BIGINT) AS ridership
+      FROM ({NEAR_SUBWAY_ROWS_SQL}) GROUP BY ALL)
+"""
+
+STATION_ID_PERIOD_RATES_SQL = f"""
+SELECT complex_id AS station_complex_id, time_period, period_hrs, total, total / period_hrs AS avg_hourly_ridership
+FROM (SELECT complex_id, time_period, period_hrs, CAST(coalesce(sum(riders), 0) AS BIGINT) AS total
+      FROM ({NEAR_SUBWAY_ROWS_SQL}) GROUP BY ALL)
+"""
+
+STATION_COMMUTE_TOTALS_SQL = f"""
+SELECT complex_id AS station_complex_id, commute_type, CAST(coalesce(sum(riders), 0) AS BIGINT) AS total
+FROM ({NEAR_SUBWAY_ROWS_SQL}) GROUP BY ALL
+"""
+
+SUBWAY_NEAR_FERRY_TOTAL_SQL = f"""
+SELECT 'Subway (near ferry)' AS mode, CAST(coalesce(sum(riders), 0) AS BIGINT) AS total
+FROM ({NEAR_SUBWAY_ROWS_SQL})
+"""
+
+MODE_PERIOD_SUMMARY_SQL = f"""
+SELECT mode, time_period, period_hrs, total, total / period_hrs AS avg_hourly_ridership FROM (
+  SELECT 'Ferry' AS mode, time_period, period_hrs, CAST(coalesce(sum(boardings), 0) AS BIGINT) AS total
+  FROM ({FERRY_CLASSIFIED_SQL}) GROUP BY ALL
+  UNION ALL
+  SELECT 'Subway' AS mode, time_period, period_hrs, CAST(coalesce(sum(riders), 0) AS BIGINT) AS total
+  FROM ({NEAR_SUBWAY_ROWS_SQL}) GROUP BY ALL)
+"""
+
+MODE_WEEKTYPE_SUMMARY_SQL = f"""
+SELECT 'Ferry' AS mode, is_weekend, CAST(coalesce(sum(boardings), 0) AS BIGINT) AS total
+FROM ({FERRY_CLASSIFIED_SQL}) GROUP BY ALL
+UNION ALL
+SELECT 'Subway' AS mode, is_weekend, CAST(coalesce(sum(riders), 0) AS BIGINT) AS total
+FROM ({NEAR_SUBWAY_ROWS_SQL}) GROUP BY ALL
+"""
+
+# Mean of per-stop sums in each class: ferry stops, near-landing subway complexes.
+_STOP_MEANS = """
+SELECT 'Ferry' AS mode, {cls}, count(*) AS stops, avg(s) AS avg_ridership FROM (
+  SELECT stop, {cls}, coalesce(sum(boardings), 0) AS s FROM ({ferry}) GROUP BY ALL) GROUP BY {cls}
+UNION ALL
+SELECT 'Subway' AS mode, {cls}, count(*) AS stops, avg(s) AS avg_ridership FROM (
+  SELECT complex_id, {cls}, coalesce(sum(riders), 0) AS s FROM ({subway}) GROUP BY ALL) GROUP BY {cls}
+"""
+
+MEAN_STOP_BY_PERIOD_SQL = _STOP_MEANS.format(cls="time_period", ferry=FERRY_CLASSIFIED_SQL,
+                                             subway=NEAR_SUBWAY_ROWS_SQL)
+MEAN_STOP_BY_COMMUTE_SQL = _STOP_MEANS.format(cls="commute_type", ferry=FERRY_CLASSIFIED_SQL,
+                                              subway=NEAR_SUBWAY_ROWS_SQL)
+
+# Ferry and subway means side by side for every class the ferry data has, unpivoted.
+_SIDE_BY_SIDE = """
+WITH m AS ({means}),
+w AS (SELECT f.{cls}, f.avg_ridership AS avg_ferry, s.avg_ridership AS avg_subway
+      FROM (SELECT * FROM m WHERE mode = 'Ferry') f
+      LEFT JOIN (SELECT * FROM m WHERE mode = 'Subway') s ON f.{cls} = s.{cls}),
+l AS (SELECT {cls}, 'avg_ferry' AS mode, CAST(avg_ferry AS DOUBLE) AS avg_ridership FROM w
+      UNION ALL
+      SELECT {cls}, 'avg_subway' AS mode, CAST(avg_subway AS DOUBLE) AS avg_ridership FROM w)
+SELECT {cls}, mode, avg_ridership, ({hours})::INT AS hrs, avg_ridership / ({hours}) AS avg_hourly_ridership FROM l
+"""
+
+PERIOD_COMPARISON_SQL = _SIDE_BY_SIDE.format(
+    means=MEAN_STOP_BY_PERIOD_SQL, cls="time_period",
+    hours="CASE time_period WHEN 'AM peak' THEN 4 WHEN 'Midday' THEN 6 WHEN 'PM peak' THEN 3 "
+          "WHEN 'Evening' THEN 4 WHEN 'Overnight' THEN 7 END")
+COMMUTE_COMPARISON_SQL = _SIDE_BY_SIDE.format(
+    means=MEAN_STOP_BY_COMMUTE_SQL, cls="commute_type",
+    hours="CASE commute_type WHEN 'Commute' THEN 7 WHEN 'Non-commute' THEN 17 END")
