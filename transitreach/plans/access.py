@@ -595,3 +595,31 @@ PERIOD_COMPARISON_SQL = _SIDE_BY_SIDE.format(
 COMMUTE_COMPARISON_SQL = _SIDE_BY_SIDE.format(
     means=MEAN_STOP_BY_COMMUTE_SQL, cls="commute_type",
     hours="CASE commute_type WHEN 'Commute' THEN 7 WHEN 'Non-commute' THEN 17 END")
+
+_VERTEX_X, _VERTEX_Y = STATE_PLANE.sql_xy("lon", "lat")
+
+# Shoelace area of every projected ring (first ring of a polygon outer, the
+# rest holes), one row per vertex so the closing edge is a window wrap-around.
+TRACT_AREAS_SQL = r"""
+WITH b AS (
+  SELECT geoid, regexp_replace(regexp_replace(trim(geom_wkt), '^(MULTIPOLYGON|POLYGON)\s*\(+', ''),
+                               '\)+\s*$', '') AS body
+  FROM tract_shapes WHERE upper(geom_wkt) NOT LIKE '%EMPTY%'),
+p AS (SELECT geoid, unnest(l) AS poly, generate_subscripts(l, 1) AS pi
+      FROM (SELECT geoid, string_split_regex(body, '\)\s*\)\s*,\s*\(\s*\(') AS l FROM b)),
+r AS (SELECT geoid, pi, unnest(l) AS ring, generate_subscripts(l, 1) AS ri
+      FROM (SELECT geoid, pi, string_split_regex(poly, '\)\s*,\s*\(') AS l FROM p)),
+t AS (SELECT geoid, pi, ri, unnest(l) AS vt, generate_subscripts(l, 1) AS vi
+      FROM (SELECT geoid, pi, ri, string_split_regex(trim(ring), '\s*,\s*') AS l FROM r)),
+v AS (SELECT geoid, pi, ri, vi, VERTEX_X AS x, VERTEX_Y AS y
+      FROM (SELECT geoid, pi, ri, vi, CAST(string_split_regex(trim(vt), '\s+')[1] AS DOUBLE) AS lon,
+                   CAST(string_split_regex(trim(vt), '\s+')[2] AS DOUBLE) AS lat FROM t)),
+e AS (SELECT geoid, pi, ri,
+             x * coalesce(lead(y) OVER w, first_value(y) OVER w) - coalesce(lead(x) OVER w, first_value(x) OVER w) * y
+               AS c
+      FROM v WINDOW w AS (PARTITION BY geoid, pi, ri ORDER BY vi
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)),
+ra AS (SELECT geoid, pi, ri, abs(sum(c)) / 2 AS a FROM e GROUP BY ALL)
+SELECT s.geoid, coalesce(sum(CASE WHEN ra.ri = 1 THEN ra.a ELSE -ra.a END), 0) / 27878400.0 AS sq_mi
+FROM tract_shapes s LEFT JOIN ra ON s.geoid = ra.geoid GROUP BY s.geoid
+""".replace("VERTEX_X", _VERTEX_X).replace("VERTEX_Y", _VERTEX_Y)
