@@ -60,3 +60,22 @@ def test_ferry_quality_report(spark):
     b = report["Pier B"]
     assert (b.rows, b.bad_date, b.bad_hour, b.null_boardings, b.repeats) == (3, 2, 1, 1, 0)
     assert report["Pier A "].bad_hour == 1
+
+
+def test_hourly_profile_drops_unusable_hours_and_dates(spark):
+    rows = C.ferry_classified(spark.createDataFrame(BOARDINGS, SCHEMA))
+    got = {(r.stop, r.hour): (r.riders, r.days, r.mean_per_day)
+           for r in R.hourly_profile(rows, rows["stop"], "parsed_date", "boardings", "Ferry").collect()}
+    # hour 24, the ISO and impossible dates, and the null hour leave no row
+    assert set(got) == {("Pier A", 7), ("Pier A", 12), ("Pier A", 17)}
+    assert got[("Pier A", 7)] == (20, 1, 20.0)
+    assert got[("Pier A", 12)] == (0, 1, 0.0)
+
+
+def test_fare_mix_shares_sum_to_one(spark):
+    subway = spark.createDataFrame(
+        [(1, "Full", "card", 6), (1, "Full", "card", None), (1, "Student", "tap", 2), (2, "Full", "tap", 0)],
+        "complex_id long, fare_class_category string, payment_method string, riders long")
+    got = {(r.complex_id, r.fare_class_category): (r.riders, r.rows, r.share) for r in R.fare_mix(subway).collect()}
+    assert got[(1, "Full")] == (6, 2, 0.75) and got[(1, "Student")] == (2, 1, 0.25)
+    assert got[(2, "Full")] == (0, 1, None)
