@@ -20,13 +20,15 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from transitreach.llm.grouping import limit_batches
+
 #: Control characters at which str.split() cuts too, though they are not white space in Unicode.
 _CONTROLS = "".join(map(chr, range(28, 32)))
 #: Unicode's white space characters.
 _SPACES = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _SPACE = regex.compile("[" + "".join(map(chr, _SPACES)) + "]+")
 #: Encoded pieces that each Python worker remembers, and characters of text that it encodes together.
-REMEMBERED, TOGETHER = 400_000, 8_000_000
+REMEMBERED, TOGETHER = 250_000, 8_000_000
 
 
 def byte_letters() -> list[str]:
@@ -162,6 +164,7 @@ def word_bpe(spark: SparkSession, path: str | None = None):
     strings of special tokens in a text become those tokens, and none are added. decode turns such
     ids into text. Null and empty texts have no ids, and no ids decode to an empty text.
     """
+    limit_batches(spark)
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         shared = spark.sparkContext.broadcast(WordBpe(file.read()))
 

@@ -6,12 +6,17 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitreach.session import new_work_dir
 
 
+def limit_batches(spark: SparkSession, size: str = "8m") -> None:
+    """Have the session hand text to Python in small Arrow batches, which bounds what a worker holds at once."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
+
+
 def written(df: DataFrame, label: str) -> DataFrame:
     """Write a table to the shared folder and read it back, which cuts its lineage."""
     path = new_work_dir(df.sparkSession, label)

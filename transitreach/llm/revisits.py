@@ -32,7 +32,7 @@ def canonical_url(url: Column) -> Column:
 
 def _header(headers: Column, name: str) -> Column:
     """A header's value whatever the case of its name."""
-    return F.filter(F.map_entries(headers), lambda e: F.lower(e["key"]) == name)[0]["value"]
+    return F.get(F.filter(F.map_entries(headers), lambda e: F.lower(e["key"]) == name), F.lit(0))["value"]
 
 
 def merged_headers(stored: Column, fresh: Column) -> Column:

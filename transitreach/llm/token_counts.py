@@ -18,6 +18,8 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from transitreach.llm.grouping import limit_batches
+
 #: Counted pieces of text that each Python worker remembers, and the longest such piece.
 REMEMBERED, LONGEST = 300_000, 64
 #: A run of letters, marks, digits and underscores, or any other single character.
@@ -105,6 +107,7 @@ def pieces_of_model(path: str | None = None) -> list[str]:
 
 def token_lengths(spark: SparkSession, vocabulary: list[str]):
     """A column function that gives the number of word pieces in a text; null and empty texts have 0."""
+    limit_batches(spark)
     shared = spark.sparkContext.broadcast(PieceCounter(vocabulary))
 
     def count(texts: pa.Array) -> pa.Array:
