@@ -16,14 +16,17 @@ def snake_name(name: str) -> str:
 
 def clean_names(df: DataFrame) -> DataFrame:
     """Rename every column to unique snake_case."""
-    seen: dict[str, int] = {}
-    out = []
-    for c in df.columns:
-        n = snake_name(c)
-        if n in seen:
-            seen[n] += 1
-            n = f"{n}_{seen[n]}"
-        else:
-            seen[n] = 1
-        out.append(n)
-    return df.toDF(*out)
+    return df.toDF(*unique_names(df.columns))
+
+
+def unique_names(names: list[str]) -> list[str]:
+    """Snake-case names; one that is taken gets the first free number, and no number takes a name that is spelt so."""
+    plain = [snake_name(n) for n in names]
+    out: list[str] = []
+    for name in plain:
+        number = 2
+        new = name
+        while new in out or (new != name and new in plain):
+            new, number = f"{name}_{number}", number + 1
+        out.append(new)
+    return out

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 # Month/day/four-digit-year, leading zeros optional.
 US_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
 # The same date followed by a 12-hour clock time and AM or PM.
-US_TIME_12H = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2}) ?([AaPp][Mm])$"
+US_TIME_12H = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2}) ([AaPp][Mm])$"
 # The same date followed by a 24-hour clock time.
 US_TIME_24H = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2})$"
 # ISO date and time with a T separator and an optional fraction of a second.

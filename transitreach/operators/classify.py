@@ -72,10 +72,9 @@ def feed_ingest(feed: DataFrame) -> DataFrame:
         "station_complex", "payment_method", "fare_class_category",
         F.col("ridership").try_cast("bigint").alias("riders"),
         "transfers",
-    ).withColumns({
-        "time_ok": F.col("transit_time").isNotNull(),
-        "riders_ok": F.coalesce(F.col("riders") >= 0, F.lit(False)),
-    })
+        F.col("transit_time").isNotNull().alias("time_ok"),
+        F.coalesce(F.col("ridership") >= 0, F.lit(False)).alias("riders_ok"),
+    )
 
 
 def feed_quarantine(ingested: DataFrame) -> DataFrame:

@@ -1,9 +1,8 @@
 """Data-quality reports over the raw ridership tables.
 
 Exact-repeat counts need a distinct over all columns, which is one shuffle of
-the table; everything else is computed from that distinct set (weighted by
-its copy count), so the raw rows are shuffled once and parsed once per
-distinct row rather than once per copy.
+the table; everything else is computed from that distinct set, weighted by
+its copy count.
 """
 
 from __future__ import annotations
@@ -12,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numeric import sum_or_zero
-from ..functions.timeparse import us_date, with_feed_time
+from ..functions.timeparse import us_date
+from .classify import feed_ingest
 
 
 def _distinct_with_copies(df: DataFrame) -> DataFrame:
@@ -20,25 +20,23 @@ def _distinct_with_copies(df: DataFrame) -> DataFrame:
 
 
 def feed_quality_report(feed: DataFrame) -> DataFrame:
-    """Per feed month: rows, unparseable times, null ridership, exact repeats, conflicting keys."""
-    distinct = with_feed_time(_distinct_with_copies(feed), "transit_timestamp", "transit_time").withColumn(
-        "month", F.trunc(F.to_date("transit_time"), "month"))
-    distinct = distinct.withColumn("riders", F.col("ridership").try_cast("bigint"))
-    counts = distinct.groupBy("month").agg(
-        F.sum("copies").alias("rows"),
-        sum_or_zero(F.when(F.col("transit_time").isNull(), F.col("copies"))).alias("bad_time"),
-        sum_or_zero(F.when(F.col("ridership").isNull(), F.col("copies"))).alias("null_riders"),
-        (F.sum("copies") - F.count(F.lit(1))).alias("repeats"),
-    )
-    keyed = distinct.groupBy("month", "transit_time", "station_complex_id", "fare_class_category").agg(
-        (F.count_distinct("riders") + F.max(F.col("riders").isNull().cast("int"))).alias("values"))
-    conflicts = keyed.groupBy("month").agg(
-        F.count(F.when(F.col("values") > 1, F.lit(1))).alias("conflicting_keys"))
-    out = counts.join(conflicts, counts["month"].eqNullSafe(conflicts["month"]), "left").select(
-        counts["month"], "rows", "bad_time", "null_riders", "repeats",
-        F.coalesce("conflicting_keys", F.lit(0)).cast("long").alias("conflicting_keys"))
-    return out.select("month", F.col("rows").cast("long"), "bad_time", "null_riders",
-                      F.col("repeats").cast("long"), "conflicting_keys")
+    """Per feed month: rows, unparseable times, null ridership, exact repeats, conflicting keys.
+
+    Repeats are rows of the typed feed that equal another one in every column. The typed rows are
+    dealt out once by the key (time, complex, fare class); both the repeats and the conflicts within
+    a key are found there, and only sums per month move again.
+    """
+    key = ["transit_time", "station_complex_id", "fare_class_category"]
+    typed = feed_ingest(feed)
+    distinct = _distinct_with_copies(typed.repartition(*key))
+    null = F.col("riders").isNull()
+    keyed = distinct.groupBy(*key).agg(
+        F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("kinds"), F.sum(F.when(null, F.col("copies"))).alias("null_riders"),
+        ((F.min("riders") != F.max("riders")) | (F.bool_or(null) & F.bool_or(~null))).alias("conflict"))
+    return keyed.groupBy(F.trunc(F.to_date("transit_time"), "month").alias("month")).agg(
+        F.sum("rows").alias("rows"), sum_or_zero(F.when(F.col("transit_time").isNull(), F.col("rows"))).alias("bad_time"),
+        sum_or_zero(F.col("null_riders")).alias("null_riders"), F.sum(F.col("rows") - F.col("kinds")).alias("repeats"),
+        F.count_if("conflict").alias("conflicting_keys"))
 
 
 def ferry_quality_report(boardings: DataFrame) -> DataFrame:

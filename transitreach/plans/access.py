@@ -18,6 +18,7 @@ from ..operators import census as K
 from ..operators import classify as C
 from ..operators import landings as L
 from ..operators import network as N
+from ..operators import overlay as O
 from ..operators import ridership as R
 from ..operators import scanline as SL
 from ..operators import spatial as SP
@@ -106,13 +107,23 @@ class Study:
             self.near_stations().select("complex_id").distinct().checkpoint(eager=True)))
 
     def near_subway_rows(self, year: int = 2022) -> DataFrame:
-        return C.subway_classified(self.t.subway_feed, year).join(self.near_ids(), "complex_id", "left_semi")
+        ids = self.near_ids()
+        # Other complexes leave before the costly parse of the time; ids are compared exactly after it.
+        feed = self.t.subway_feed
+        near = feed.join(ids, feed["station_complex_id"].try_cast("double") == ids["complex_id"].cast("double"), "left_semi")
+        return C.subway_classified(near, year).join(ids, "complex_id", "left_semi")
 
     def ferry_rows(self) -> DataFrame:
         return C.ferry_classified(self.t.ferry_boardings)
 
     def city_tracts(self) -> DataFrame:
-        return K.tract_profile(self.t.od_blocks, self.t.acs_estimates, self.t.tract_shapes)
+        return self._once("city_tracts", lambda: K.tract_profile(
+            self.t.od_blocks, self.t.acs_estimates, self.t.tract_shapes).checkpoint(eager=True))
+
+    def clipped_pieces(self) -> DataFrame:
+        """City tracts cut to the borough polygons, exactly: trapezoids of (tract, boro_code)."""
+        return self._once("clipped_pieces", lambda: O.shared_pieces(
+            tract_edges(self.city_tracts()), "tract", borough_edges(self.t), "boro_code").checkpoint(eager=True))
 
     def borough_spans(self) -> DataFrame:
         return self._once("borough_spans", lambda: SL.polygon_intervals(
@@ -287,7 +298,9 @@ def station_boroughs(spark, base_dir):
 
 def clip_tracts_to_boroughs(spark, base_dir=None, h: float = STEP_FT):
     st = _study(spark, base_dir, h)
-    areas = SL.area_sq_mi(st.clipped_spans(), ["tract", "boro_code"], st.h).filter(F.col("sq_mi") > 0)
+    areas = (st.clipped_pieces().groupBy("tract", "boro_code").agg(F.sum(O.piece_area()).alias("sq_ft"))
+             .filter(F.col("sq_ft") > O.ROUNDING_SQ_FT)
+             .select("tract", "boro_code", (F.col("sq_ft") / SQ_FT_PER_SQ_MI).alias("sq_mi")))
     prof = st.city_tracts().select("tract", "residents", "workers", "population_e")
     return areas.join(prof, "tract").select("tract", "boro_code", "sq_mi", "residents", "workers", "population_e")
 
@@ -305,12 +318,14 @@ def coverage_areas(spark, base_dir=None, h: float = STEP_FT):
 
 def region_tracts(spark, base_dir=None, h: float = STEP_FT):
     st = _study(spark, base_dir, h)
-    pieces = st.clipped_spans().drop("boro_code")
     prof = st.city_tracts().select("tract", "residents", "workers", "population_e")
-    out = None
-    for name, spans in st.regions().items():
-        hit = SL.touching(spans, [], pieces, ["tract"]).select(F.lit(name).alias("region"), "tract")
-        out = hit if out is None else out.unionByName(hit)
+    nodes = st.reached_points().dropDuplicates(["node_id"])
+    subway = O.touching_discs(st.clipped_pieces(), ["tract"], station_points(st.t), [], SUBWAY_REACH_FT)
+    ferry = O.touching_discs(st.clipped_pieces(), ["tract"], nodes, [], WALK_DISC_FT)
+    ferry_only = SL.touching(st.regions()["ferry_only"], [], st.clipped_spans().drop("boro_code"), ["tract"])
+    out = subway.select(F.lit("subway").alias("region"), "tract").unionByName(
+        ferry.select(F.lit("ferry").alias("region"), "tract")).unionByName(
+        ferry_only.select(F.lit("ferry_only").alias("region"), "tract"))
     return out.join(prof, "tract").select("region", "tract", "residents", "workers", "population_e")
 
 
@@ -330,7 +345,7 @@ def coverage_demographics(spark, base_dir=None, h: float = STEP_FT):
 
 def tract_landing_pairs(spark, base_dir=None, h: float = STEP_FT):
     st = _study(spark, base_dir, h)
-    pairs = SL.touching(st.walk_spans(["landing_id"]), ["landing_id"], st.clipped_spans().drop("boro_code"), ["tract"])
+    pairs = O.touching_discs(st.clipped_pieces(), ["tract"], st.reached_points(), ["landing_id"], WALK_DISC_FT)
     prof = st.city_tracts().select("tract", "residents", "workers", "population_e", "househ_income_e")
     return pairs.join(prof, "tract").select("tract", "landing_id", "residents", "workers", "population_e",
                                             "househ_income_e")
@@ -353,8 +368,7 @@ def landing_catchments(spark, base_dir=None, h: float = STEP_FT):
 
 def station_catchments(spark, base_dir=None, h: float = STEP_FT):
     st = _study(spark, base_dir, h)
-    pairs = SL.touching(st.station_spans(["complex_id"]), ["complex_id"], st.clipped_spans().drop("boro_code"),
-                        ["tract"])
+    pairs = O.touching_discs(st.clipped_pieces(), ["tract"], station_points(st.t), ["complex_id"], SUBWAY_REACH_FT)
     prof = st.city_tracts().select("tract", "residents", "workers", "population_e", "househ_income_e")
     return _census_sums(pairs.join(prof, "tract"), "complex_id")
 

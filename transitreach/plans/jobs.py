@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.geometry import SRID_NAD83, SRID_STATE_PLANE_FT, SRID_WGS84
 from ..operators import classify as C
 from ..operators import ridership as R
-from ..operators.layers import spans_wkt
+from ..operators.overlay import ROUNDING_SQ_FT, piece_area, piece_outline
 from ..sources.sinks import write_csv, write_layer, write_table
 from ..sources.tables import Tables
 from . import access as A
@@ -110,10 +110,14 @@ def coverage_areas_job(spark, base_dir, out: str, h: float = A.STEP_FT) -> DataF
 
 
 def region_tracts_job(spark, base_dir, out: str, h: float = A.STEP_FT) -> DataFrame:
-    sel = A.region_tracts(spark, base_dir, h)
+    """The selection of every region as one table, and one map layer for each region."""
+    write_table(A.region_tracts(spark, base_dir, h), f"{out}/region_tracts")
+    selection = _read(spark, f"{out}/region_tracts")
     shapes = Tables(spark, base_dir).tract_shapes.select(F.col("geoid").alias("tract"), "geom_wkt")
-    write_layer(sel.join(shapes, "tract", "left"), f"{out}/region_tracts", SRID_NAD83)
-    return _read(spark, f"{out}/region_tracts").select("region", "tract", "residents", "workers", "population_e")
+    for region in ("subway", "ferry", "ferry_only"):
+        write_layer(selection.filter(F.col("region") == region).join(shapes, "tract", "left"),
+                    f"{out}/{region}_tracts", SRID_NAD83)
+    return selection
 
 
 def coverage_demographics_job(spark, base_dir, out: str, h: float = A.STEP_FT) -> DataFrame:
@@ -158,7 +162,10 @@ def landing_ratio_layer_job(spark, base_dir, out: str) -> DataFrame:
 def clip_tracts_job(spark, base_dir, out: str, h: float = A.STEP_FT) -> DataFrame:
     """Clipped tract pieces with their areas, and the clipped geometry as a layer."""
     st = A.Study(spark, base_dir, h)
-    write_layer(spans_wkt(st.clipped_spans(), ["tract", "boro_code"], h, strip=1 << 30).drop("strip"),
-                f"{out}/clipped_tracts", SRID_STATE_PLANE_FT)
+    outlines = st.clipped_pieces().groupBy("tract", "boro_code").agg(
+        F.sum(piece_area()).alias("sq_ft"), F.collect_list(piece_outline()).alias("pieces"))
+    layer = outlines.filter(F.col("sq_ft") > ROUNDING_SQ_FT).select(
+        "tract", "boro_code", F.concat(F.lit("MULTIPOLYGON ("), F.array_join("pieces", ", "), F.lit(")")).alias("geom_wkt"))
+    write_layer(layer, f"{out}/clipped_tracts", SRID_STATE_PLANE_FT)
     write_table(A.clip_tracts_to_boroughs(st), f"{out}/clipped_tract_areas")
     return _read(spark, f"{out}/clipped_tract_areas")

@@ -263,7 +263,8 @@ WITH m AS (SELECT *, date_trunc('month', transit_time)::DATE AS month, CAST(ride
 counts AS (SELECT month, count(*) AS rows, count(*) FILTER (WHERE transit_time IS NULL) AS bad_time,
                   count(*) FILTER (WHERE ridership IS NULL) AS null_riders
            FROM m GROUP BY month),
-uniq AS (SELECT month, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM m) GROUP BY month),
+uniq AS (SELECT date_trunc('month', transit_time)::DATE AS month, count(*) AS distinct_rows
+         FROM (SELECT DISTINCT * FROM ({FEED_INGEST_SQL})) GROUP BY ALL),
 keyed AS (SELECT month, count(*) AS conflicting_keys FROM (
             SELECT month, transit_time, station_complex_id, fare_class_category
             FROM m GROUP BY ALL

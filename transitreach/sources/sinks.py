@@ -23,6 +23,9 @@ CSV_OPTIONS = {
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> str:
+    """Write Parquet. Rows of one partition folder are brought together first, so it holds few files."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)

@@ -41,10 +41,10 @@ def _null_safe_match(a: DataFrame, b: DataFrame, cols: list[str]):
     return reduce(lambda x, y: x & y, [a[c].eqNullSafe(b[c]) for c in cols])
 
 
-def typed_distinct_rows(feed: DataFrame) -> DataFrame:
-    """Typed feed rows with a usable time, one per distinct combination of the loaded columns."""
+def typed_rows(feed: DataFrame) -> DataFrame:
+    """Typed feed rows with a usable time. Repeats go batch by batch, so the stream keeps no state."""
     typed = feed_ingest(feed).filter(F.col("time_ok")).select(*LOADED_COLUMNS)
-    return typed.dropDuplicates().withColumn("month", F.trunc(F.to_date("transit_time"), "month"))
+    return typed.withColumn("month", F.trunc(F.to_date("transit_time"), "month"))
 
 
 def append_new_rows(batch: DataFrame, target: str) -> None:
@@ -66,7 +66,7 @@ def append_new_rows(batch: DataFrame, target: str) -> None:
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
             raise
-    fresh.select(*LOADED_COLUMNS, "month").write.mode("append").partitionBy("month").parquet(target)
+    fresh.select(*LOADED_COLUMNS, "month").hint("rebalance", "month").write.mode("append").partitionBy("month").parquet(target)
     batch.unpersist()
 
 
@@ -77,7 +77,7 @@ def incremental_load(spark: SparkSession, source: str, target: str, checkpoint:
     Runs until the files present at start are consumed (``availableNow``);
     calling it again later picks up only new files.
     """
-    rows = typed_distinct_rows(feed_stream(spark, source, max_files_per_trigger))
+    rows = typed_rows(feed_stream(spark, source, max_files_per_trigger))
     q = (rows.writeStream.foreachBatch(lambda df, _id: append_new_rows(df, target))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
