@@ -79,3 +79,11 @@ def test_fare_mix_shares_sum_to_one(spark):
     got = {(r.complex_id, r.fare_class_category): (r.riders, r.rows, r.share) for r in R.fare_mix(subway).collect()}
     assert got[(1, "Full")] == (6, 2, 0.75) and got[(1, "Student")] == (2, 1, 0.25)
     assert got[(2, "Full")] == (0, 1, None)
+
+
+def test_transfer_share_is_a_ratio_of_sums_over_complete_rows(spark):
+    subway = spark.createDataFrame(
+        [(1, "Midday", 6, 1.0), (1, "Midday", 2, 3.0), (1, "Midday", None, 9.0), (1, "Midday", 5, None), (2, "Midday", 0, 1.0),
+         (3, "Midday", None, 1.0)], "complex_id long, time_period string, riders long, transfers double")
+    got = {r.complex_id: (r.riders, r.transfers, r.transfer_share) for r in R.transfer_share(subway).collect()}
+    assert got == {1: (8, 4, 0.5), 2: (0, 1, None)}

@@ -104,8 +104,8 @@ def ridership_extract(feed: DataFrame, year: int = 2022, mode: str = "subway") -
         "georeference")
 
 
-def subway_classified(feed: DataFrame, year: int = 2022, bands=P.DEFAULT_BANDS) -> DataFrame:
-    """Subway rows of one year, typed and classified like ferry rows."""
+def subway_classified(feed: DataFrame, year: int = 2022, bands=P.DEFAULT_BANDS, more: tuple[str, ...] = ()) -> DataFrame:
+    """Subway rows of one year, typed and classified like ferry rows; ``more`` feed columns are passed on."""
     sid = F.col("station_complex_id")
     rows = (with_feed_time(feed.filter((F.col("transit_mode") == "subway") & sid.rlike(DIGITS)),
                            "transit_timestamp", "transit_time")
@@ -116,8 +116,8 @@ def subway_classified(feed: DataFrame, year: int = 2022, bands=P.DEFAULT_BANDS)
                 "station_complex", "payment_method", "fare_class_category",
                 F.col("ridership").try_cast("bigint").alias("riders"),
                 F.to_date("transit_time").alias("date"),
-                F.hour("transit_time").alias("hour")))
+                F.hour("transit_time").alias("hour"), *more))
     return with_calendar(rows, "date", "hour", bands).select(
         "transit_time", "complex_id", "station_complex", "payment_method",
         "fare_class_category", "riders", "date", "hour", "month", "weekday", "is_weekend",
-        "time_period", "period_hrs", "commute_type")
+        "time_period", "period_hrs", "commute_type", *more)

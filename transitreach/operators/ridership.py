@@ -172,6 +172,13 @@ def hourly_profile(df: DataFrame, stop_col, date_col: str, value: str, mode: str
                       ratio(F.col("riders"), F.col("days")).alias("mean_per_day"))
 
 
+def transfer_share(subway: DataFrame) -> DataFrame:
+    """Transfers per rider of each complex and band of the day; rows that lack either count are left out."""
+    counted = subway.withColumn("transfers", F.col("transfers").try_cast("bigint")).dropna(subset=["riders", "transfers"])
+    sums = counted.groupBy("complex_id", "time_period").agg(F.sum("riders").alias("riders"), F.sum("transfers").alias("transfers"))
+    return sums.withColumn("transfer_share", ratio(F.col("transfers"), F.col("riders")))
+
+
 def fare_mix(subway: DataFrame) -> DataFrame:
     """Ridership per complex, fare class and payment method, with its share of the complex total.
 

@@ -373,6 +373,17 @@ def station_catchments(spark, base_dir=None, h: float = STEP_FT):
     return _census_sums(pairs.join(prof, "tract"), "complex_id")
 
 
+def catchment_overlap(spark, base_dir=None):
+    """City tracts within reach of both a landing's walk region and a subway station, with what serves them."""
+    st = _study(spark, base_dir)
+    landings = O.touching_discs(st.clipped_pieces(), ["tract"], st.reached_points(), ["landing_id"], WALK_DISC_FT)
+    stations = O.touching_discs(st.clipped_pieces(), ["tract"], station_points(st.t), ["gtfs_stop_id"], SUBWAY_REACH_FT)
+    served = landings.groupBy("tract").agg(F.count("*").alias("landings")).join(
+        stations.groupBy("tract").agg(F.count("*").alias("stations")), "tract")
+    return served.join(st.city_tracts(), "tract").select(
+        "tract", "landings", "stations", "residents", "workers", "population_e", "househ_income_e")
+
+
 def ridership_catchment_join(spark, base_dir=None, h: float = STEP_FT):
     st = _study(spark, base_dir, h)
     totals = R.five_way_totals(C.subway_classified(st.t.subway_feed), ["complex_id", "station_complex"], "riders",

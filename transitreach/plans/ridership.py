@@ -108,6 +108,11 @@ def fare_mix(spark, base_dir):
     return R.fare_mix(subway_rows(spark, base_dir))
 
 
+def transfer_share(spark, base_dir):
+    """2022 subway transfers as a share of ridership per complex and band, to tell hubs from origin stations."""
+    return R.transfer_share(C.subway_classified(Tables(spark, base_dir).subway_feed, more=("transfers",)))
+
+
 # ----------------------------------------------------------------------------- quality
 
 def feed_quality_report(spark, base_dir):
