@@ -4,10 +4,9 @@ The search is a frontier expansion written as DataFrame joins and
 aggregates: each round joins the nodes whose best time just improved to
 their incident edges, keeps the least time per (origin, node) within the
 budget, and continues with the rows that beat the best time known so far.
-The edge list is hash-partitioned by source node once and reused by every
-round. Round results are persisted, and the least-time state is
-checkpointed to the shared checkpoint folder every few rounds, so lineage
-stays short and a lost executor costs at most a few rounds of recomputation.
+Round results are persisted, and the least-time state is checkpointed to
+the shared checkpoint folder in every round, so lineage stays short and a
+lost executor costs at most one round of recomputation.
 """
 
 from __future__ import annotations
