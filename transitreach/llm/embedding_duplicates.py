@@ -53,7 +53,7 @@ class Quantiser:
 
     def encode(self, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Codeword of each subspace, and the length of what the codewords miss."""
-        parts, width, _ = self.words.shape[0], self.words.shape[2], None
+        parts, _, width = self.words.shape
         codes, missed = np.empty((len(rest), parts), np.uint8), np.zeros(len(rest))
         for m in range(parts):
             part = rest[:, m * width: (m + 1) * width]

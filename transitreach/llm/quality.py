@@ -43,7 +43,7 @@ def _statistics(texts: pa.Array) -> pa.Array:
         codes, count = words.codes(), np.diff(words.bounds)
         length = words.ends - words.starts
         lengths = np.append(0, np.cumsum(length))
-        alone = np.append(0, np.cumsum((length == 1) & member_of_marks()[words.data[words.starts]]))
+        alone = np.append(0, np.cumsum((length == 1) & _marks()[words.data[words.starts]]))
         out["n_words"] = count.astype(float)
         out["word_bytes"] = (lengths[words.bounds[1:]] - lengths[words.bounds[:-1]]) / np.maximum(1, count)
         out["single_marks"] = (alone[words.bounds[1:]] - alone[words.bounds[:-1]]) / np.maximum(1, count)
@@ -60,7 +60,7 @@ def _statistics(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(c) for c in table.T], list(STATISTICS))
 
 
-def member_of_marks() -> np.ndarray:
+def _marks() -> np.ndarray:
     """Which bytes are ASCII punctuation or symbols."""
     member = np.zeros(256, bool)
     member[_KINDS["marks"]] = True
@@ -89,7 +89,7 @@ def tree_rules(description: str) -> list[Rule]:
     """Every path, inner ones included, of the trees in a forest's debug string, without repeats."""
     rules, path = {}, []
     for line in description.splitlines():
-        depth = (len(line) - len(line.lstrip()) - 4) // 1
+        depth = len(line) - len(line.lstrip())
         if found := re.match(r"\s*(?:If|Else) \(feature (\d+) (<=|>) ([-\d.eE]+)\)", line):
             path = [p for p in path if p[0] < depth]
             path.append((depth, (STATISTICS[int(found[1])], found[2], float(found[3]))))
