@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitreach.llm import bpe, decontamination, near_duplicates, surrogates, toxicity
-from transitreach.llm.corpus import PREDICTED_FROM, table
+from transitreach.llm.corpus import PREDICTED_FROM, labelled_texts, table
 from transitreach.llm.grouping import written
 
 #: Session setting with the secret that decides surrogates; set your own before publishing a corpus.
@@ -20,7 +20,7 @@ SURROGATE_KEY = "spark.transitreach.surrogateKey"
 
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that the toxicity tagger scores as toxic."""
-    labelled = docs.select("doc_id", "text").join(table(spark, folder, "labels"), "doc_id")
+    labelled = labelled_texts(docs, table(spark, folder, "labels"), "toxic", toxicity.MOST_TEXTS, each=True)
     tagged = toxicity.with_toxicity(docs, toxicity.learn_toxicity(labelled), result_column="_toxicity")
     return tagged.filter(F.col("_toxicity.score") < PREDICTED_FROM).select(*docs.columns)
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from transitreach.llm import (bpe, decontamination, embedding_duplicates, near_duplicates, quality, surrogates, token_counts,
                              toxicity)
+from transitreach.llm.grouping import written
+from transitreach.operators.joins import small_side
 
 #: Lowest score at which a document is predicted to carry label 1.
 PREDICTED_FROM = 0.3
@@ -21,10 +23,17 @@ def fold(parts: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
 
 
-def labelled_outside(spark: SparkSession, folder: str, parts: int, held_out: int) -> DataFrame:
-    """Labelled documents whose share is not the one held out for measuring."""
-    labels = table(spark, folder, "labels").filter(fold(parts) != held_out)
-    return table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id")
+def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, most: int, each: bool = False) -> DataFrame:
+    """About ``most`` documents that are labelled 0 or 1, or as many of ``each`` label: doc_id, text and the label.
+
+    Ids are chosen by a hash before any text is read. They are few, so no text is shuffled to find its
+    label. An id with both labels counts as 1.
+    """
+    known = labels.filter(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias(label))
+    counts = {row[label]: row["count"] for row in known.groupBy(label).count().collect()}
+    share = [most / max(1, counts.get(value, 0) if each else sum(counts.values())) for value in (0, 1)]
+    chosen = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < 1_000_003 * F.when(F.col(label) == 1, share[1]).otherwise(share[0]))
+    return written(documents.select("doc_id", "text").join(small_side(chosen), "doc_id"), "labelled-texts")
 
 
 def _scored(documents: DataFrame, score: Column, held_out: Column, *more: Column) -> DataFrame:
@@ -34,15 +43,19 @@ def _scored(documents: DataFrame, score: Column, held_out: Column, *more: Column
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score, prediction and offending character spans of every document."""
-    tagger = toxicity.learn_toxicity(labelled_outside(spark, folder, 4, 2))
-    tagged = toxicity.with_toxicity(table(spark, folder, "documents").select("doc_id", "text"), tagger)
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    labels = table(spark, folder, "labels").filter(fold(4) != 2)
+    tagger = toxicity.learn_toxicity(labelled_texts(documents, labels, "toxic", toxicity.MOST_TEXTS, each=True))
+    tagged = toxicity.with_toxicity(documents, tagger)
     return _scored(tagged, F.col("toxicity.score"), fold(4) == 2, F.col("toxicity.spans").alias("spans"))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score and prediction of every document."""
-    model = quality.learn_quality(labelled_outside(spark, folder, 5, 0))
-    scored = quality.with_quality(table(spark, folder, "documents").select("doc_id", "text"), model)
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    labels = table(spark, folder, "labels").filter(fold(5) != 0)
+    model = quality.learn_quality(labelled_texts(documents, labels, "quality", quality.MOST_TEXTS))
+    scored = quality.with_quality(documents, model)
     return _scored(scored, F.col("quality_score"), fold(5) == 0)
 
 

@@ -23,6 +23,9 @@ from transitreach.llm.word_codes import SPACED, word_slices
 STATISTICS = ("n_words", "word_bytes", "upper", "digits", "marks", "wide", "lines", "distinct_words", "most_frequent",
               "repeated_neighbours", "distinct_pairs", "single_marks")
 
+#: Labelled texts that training uses.
+MOST_TEXTS = 20_000
+
 _KINDS = {"upper": range(65, 91), "digits": range(48, 58), "wide": range(128, 256), "lines": [10],
           "marks": [b for b in range(33, 127) if not chr(b).isalnum()]}
 
@@ -115,7 +118,7 @@ class RuleEnsemble:
 
 
 def learn_quality(labelled: DataFrame, text_column: str = "text", label_column: str = "quality", trees: int = 20,
-                  depth: int = 3, lasso: float = 0.001, most_texts: int = 20_000) -> RuleEnsemble:
+                  depth: int = 3, lasso: float = 0.001, most_texts: int = MOST_TEXTS) -> RuleEnsemble:
     """Fit rules on texts labelled 1 (good) or 0 (poor).
 
     About ``most_texts`` texts are used, chosen by a hash of the text. Rows without a label or a

@@ -25,6 +25,8 @@ _SLOT_BITS = 20
 UNKNOWN = -6.0
 #: Marginals below the floor add nothing to a score, so long clean texts don't drift up.
 FLOOR, SPAN = 0.05, 0.5
+#: Labelled texts of each kind that training uses.
+MOST_TEXTS = 4_000
 #: Words that one chain step handles for many stretches of text together.
 _STRETCH = 64
 
@@ -199,7 +201,7 @@ def _explaining(pairs: np.ndarray, least: int) -> list[int]:
 
 
 def learn_toxicity(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic",
-                   most_texts: int = 4_000, least_texts: int = 3, around: int = 8) -> Tagger:
+                   most_texts: int = MOST_TEXTS, least_texts: int = 3, around: int = 8) -> Tagger:
     """Fit a tagger on texts that carry one label each (1: holds something toxic, 0: does not).
 
     Words get their labels first: a feature is a cue if it is at least 50 times as frequent among
