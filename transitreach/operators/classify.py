@@ -104,12 +104,16 @@ def ridership_extract(feed: DataFrame, year: int = 2022, mode: str = "subway") -
         "georeference")
 
 
-def subway_classified(feed: DataFrame, year: int = 2022, bands=P.DEFAULT_BANDS, more: tuple[str, ...] = ()) -> DataFrame:
-    """Subway rows of one year, typed and classified like ferry rows; ``more`` feed columns are passed on."""
+def subway_classified(feed: DataFrame, year: int | None = 2022, bands=P.DEFAULT_BANDS, more: tuple[str, ...] = ()) -> DataFrame:
+    """Subway rows of one year, typed and classified like ferry rows; ``more`` feed columns are passed on.
+
+    Without a year, the rows of every year whose time can be read.
+    """
     sid = F.col("station_complex_id")
+    wanted = F.col("transit_time").isNotNull() if year is None else in_year("transit_timestamp", "transit_time", year)
     rows = (with_feed_time(feed.filter((F.col("transit_mode") == "subway") & sid.rlike(DIGITS)),
                            "transit_timestamp", "transit_time")
-            .filter(in_year("transit_timestamp", "transit_time", year))
+            .filter(wanted)
             .select(
                 "transit_time",
                 sid.try_cast("bigint").alias("complex_id"),

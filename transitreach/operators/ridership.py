@@ -10,6 +10,7 @@ that publishes many aggregates can scan and shuffle the fact table once.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -172,6 +173,39 @@ def hourly_profile(df: DataFrame, stop_col, date_col: str, value: str, mode: str
                       ratio(F.col("riders"), F.col("days")).alias("mean_per_day"))
 
 
+def by_year(subway: DataFrame) -> DataFrame:
+    """Riders and commuters per complex and calendar year, with the change from the year before.
+
+    A year that follows a gap, or a year without riders, has no change.
+    """
+    v = F.col("riders")
+    years = subway.groupBy("complex_id", F.year("date").alias("year")).agg(
+        sum_or_zero(v).alias("riders"), sum_when(F.col("commute_type") == P.COMMUTE, v).alias("commute_riders"))
+    before = Window.partitionBy("complex_id").orderBy("year").rangeBetween(-1, -1)
+    for name, change in (("riders", "change"), ("commute_riders", "commute_change")):
+        years = years.withColumn(change, ratio(F.col(name) - F.max(name).over(before), F.max(name).over(before)))
+    return years
+
+
+def with_expected(df: DataFrame, value: str, causes: list[str]) -> DataFrame:
+    """Add ``expected``, the least-squares fit of ``value`` on ``causes`` with an intercept, and ``excess`` over it.
+
+    Rows must hold no nulls in these columns. One aggregate gathers means and covariances, whose
+    number depends on the causes alone; causes that depend on each other still give the one fit.
+    """
+    names = [*causes, value]
+    stats = df.agg(*[F.avg(n).alias(f"mean_{n}") for n in names],
+                   *[F.covar_pop(a, b).alias(f"{a}:{b}") for a in causes for b in names]).first()
+    spread = np.array([[stats[f"{a}:{b}"] or 0.0 for b in names] for a in causes])
+    scale = np.sqrt(np.diag(spread))
+    scale[scale == 0] = 1.0
+    weights = np.linalg.pinv(spread[:, :-1] / np.outer(scale, scale), rcond=1e-10) @ (spread[:, -1] / scale) / scale
+    expected = F.lit(stats[f"mean_{value}"])
+    for name, weight in zip(causes, weights.tolist()):
+        expected = expected + F.lit(weight) * (F.col(name) - F.lit(stats[f"mean_{name}"]))
+    return df.withColumn("expected", expected.cast("double")).withColumn("excess", F.col(value) - F.col("expected"))
+
+
 def transfer_share(subway: DataFrame) -> DataFrame:
     """Transfers per rider of each complex and band of the day; rows that lack either count are left out."""
     counted = subway.withColumn("transfers", F.col("transfers").try_cast("bigint")).dropna(subset=["riders", "transfers"])

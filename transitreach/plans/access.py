@@ -395,6 +395,52 @@ def ridership_catchment_join(spark, base_dir=None, h: float = STEP_FT):
                     ratio(F.col("total_ridership"), F.col("workers")).alias("riders_per_job"))
 
 
+def expected_ridership(spark, base_dir=None):
+    """Ridership that the census totals around a complex lead one to expect, to find busier and quieter ones."""
+    st = _study(spark, base_dir)
+    totals = C.subway_classified(st.t.subway_feed).groupBy(F.col("complex_id").alias("station_complex_id"), "station_complex") \
+        .agg(sum_or_zero(F.col("riders")).alias("total_ridership"))
+    around = station_catchments(st).withColumnRenamed("complex_id", "station_complex_id")
+    causes = ["residents", "workers", "population"]
+    rows = totals.join(around, "station_complex_id").dropna(subset=["total_ridership", *causes]).checkpoint()
+    return R.with_expected(rows, "total_ridership", causes).select(
+        "station_complex_id", "station_complex", "total_ridership", "expected", "excess")
+
+
+def landing_commute_flows(spark, base_dir=None):
+    """Jobs held by people who live within a walk of one landing and work within a walk of another.
+
+    Flows are summed by tract first, so the shares of busy tracts are small before landings are joined.
+    """
+    st = _study(spark, base_dir)
+    near = small_side(O.touching_discs(st.clipped_pieces(), ["tract"], st.reached_points(), ["landing_id"], WALK_DISC_FT).checkpoint())
+    flows = st.t.od_blocks.groupBy(K.tract_of("h_geocode").alias("h_tract"), K.tract_of("w_geocode").alias("w_tract")).agg(
+        sum_or_zero(F.col("s000")).alias("jobs"))
+    homes, works = (near.select(F.col("tract").alias(f"{end}_tract"), F.col("landing_id").alias(name))
+                    for end, name in (("h", "home_landing_id"), ("w", "work_landing_id")))
+    return flows.join(homes, "h_tract").groupBy("home_landing_id", "w_tract").agg(F.sum("jobs").alias("jobs")) \
+        .join(works, "w_tract").groupBy("home_landing_id", "work_landing_id").agg(F.sum("jobs").alias("jobs"))
+
+
+def landing_subway_comparison(spark, base_dir=None):
+    """Ferry boardings of each city landing beside the ridership of the subway complexes in its own walk region."""
+    st = _study(spark, base_dir)
+    stations = station_points(st.t).filter("complex_id is not null").select("complex_id", "x", "y")
+    near = SP.pairs_within(stations, st.reached_points().select("landing_id", "x", "y"), WALK_DISC_FT) \
+        .select("landing_id", "complex_id").distinct()
+    subway = R.five_way_totals(st.near_subway_rows(), ["complex_id"], "riders", "ridership")
+    sums = near.join(subway, "complex_id", "left").groupBy("landing_id").agg(
+        F.count("*").alias("complexes"), sum_or_zero(F.col("total_ridership")).alias("subway_total"),
+        sum_or_zero(F.col("commute_ridership")).alias("subway_commute"))
+    ferry = R.five_way_totals(st.ferry_rows(), ["stop"], "boardings", "boardings").select(
+        "stop", F.col("total_boardings").alias("ferry_total"), F.col("commute_boardings").alias("ferry_commute"))
+    landings = landing_points(st.t).select("landing_id", "stop").join(st.reach().select("landing_id").distinct(), "landing_id")
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("complexes", "subway_total", "subway_commute")]
+    return landings.join(sums, "landing_id", "left").join(ferry, "stop", "left").select(
+        "landing_id", "stop", counts[0], "ferry_total", "ferry_commute", *counts[1:],
+        ratio(F.col("ferry_total"), F.col("ferry_total") + F.coalesce("subway_total", F.lit(0))).alias("ferry_share"))
+
+
 # ----------------------------------------------------------------------------- landing profile
 
 def ferry_ridership_job(spark, base_dir=None):
@@ -533,6 +579,25 @@ SELECT * FROM ({SUBWAY_CLASSIFIED_SQL})
 WHERE complex_id IN (SELECT complex_id FROM ({STATIONS_NEAR_LANDINGS_SQL}))
 """
 
+# Ferry totals of each landing beside those of the complexes within its own walk region.
+LANDING_SUBWAY_COMPARISON_SQL = f"""
+WITH w AS (SELECT r.landing_id, {_NODE_X} AS x, {_NODE_Y} AS y FROM ({WALK_REACH_SQL}) r JOIN walk_nodes n ON r.node_id = n.node_id),
+near AS (SELECT DISTINCT w.landing_id, CAST(round(s.complex_id) AS BIGINT) AS complex_id FROM stations s, w
+         WHERE s.complex_id IS NOT NULL AND power({_WKT_COORD.format(i=1)} - w.x, 2) + power({_WKT_COORD.format(i=2)} - w.y, 2)
+               <= {WALK_DISC_FT * WALK_DISC_FT!r}),
+c AS (SELECT complex_id, sum(riders) AS total, sum(riders) FILTER (WHERE commute_type = 'Commute') AS commute
+      FROM ({SUBWAY_CLASSIFIED_SQL}) GROUP BY ALL),
+s AS (SELECT landing_id, count(*) AS complexes, sum(total) AS total, sum(commute) AS commute
+      FROM near LEFT JOIN c ON near.complex_id = c.complex_id GROUP BY ALL)
+SELECT l.landing_id, coalesce(a.canonical, l.name) AS stop, coalesce(s.complexes, 0) AS complexes,
+       t.total_boardings AS ferry_total, t.commute_boardings AS ferry_commute,
+       CAST(coalesce(s.total, 0) AS BIGINT) AS subway_total, CAST(coalesce(s.commute, 0) AS BIGINT) AS subway_commute,
+       t.total_boardings / nullif(t.total_boardings + coalesce(s.total, 0), 0) AS ferry_share
+FROM ferry_landings l LEFT JOIN landing_aliases a ON l.name = a.alias LEFT JOIN s ON l.landing_id = s.landing_id
+LEFT JOIN ({STOP_TOTALS_SQL}) t ON t.stop = coalesce(a.canonical, l.name)
+WHERE l.landing_id IN (SELECT landing_id FROM w)
+"""
+
 RIDERSHIP_NEAR_LANDINGS_SQL = f"""
 SELECT * FROM ({RIDERSHIP_EXTRACT_SQL})
 WHERE TRY_CAST(station_complex_id AS DOUBLE) IN (SELECT complex_id FROM ({STATIONS_NEAR_LANDINGS_SQL}))

@@ -8,6 +8,8 @@ Output folders should live under the cluster's shared checkpoint folder
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from ..sources.tables import Tables
 from . import access as A
 from . import census as PC
 from . import maps as M
+from . import ridership as PR
 
 
 def _read(spark, path: str) -> DataFrame:
@@ -159,6 +162,36 @@ def landing_ratio_layer_job(spark, base_dir, out: str) -> DataFrame:
     return _read(spark, f"{out}/landing_ratio_layer").drop("srid")
 
 
+def study_refresh_job(spark, base_dir, out: str) -> DataFrame:
+    """Publish every result that the study saves; return rows and a control total of each, as written.
+
+    All results share one Study, so the walk search and the clipped tracts are computed once. Running
+    it again on the same folder replaces the results.
+    """
+    st = A.Study(spark, base_dir)
+    results = {
+        "stop_totals": (PR.stop_totals(spark, base_dir), "total_boardings"),
+        "stop_period_rates": (PR.stop_period_rates(spark, base_dir), "boardings"),
+        "am_peak_slice": (PR.am_peak_slice(spark, base_dir), "boardings"),
+        "station_totals": (A.station_totals(st), "total_ridership"),
+        "station_period_rates": (A.station_period_rates(st), "ridership"),
+        "period_comparison": (A.period_comparison(st), "avg_ridership"),
+        "ridership_near_landings": (A.ridership_near_landings(st), "ridership"),
+        "stations_near_landings": (A.stations_near_landings(st), "complex_id"),
+        "tract_profile": (st.city_tracts(), "population_e"),
+        "landing_catchments": (A.landing_catchments(st), "population"),
+        "landing_summary": (A.landing_summary(st), "total_boardings"),
+        "landing_ranking": (A.landing_ranking(st), "workers_15m"),
+    }
+    reports = []
+    for name, (result, column) in results.items():
+        write_table(result, f"{out}/{name}")
+        total = F.coalesce(F.sum(F.col(column).cast("double")), F.lit(0.0))
+        reports.append(_read(spark, f"{out}/{name}").agg(F.count("*").alias("rows"), total.alias("control_total"))
+                       .select(F.lit(name).alias("result"), "rows", "control_total"))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def clip_tracts_job(spark, base_dir, out: str, h: float = A.STEP_FT) -> DataFrame:
     """Clipped tract pieces with their areas, and the clipped geometry as a layer."""
     st = A.Study(spark, base_dir, h)

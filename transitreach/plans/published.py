@@ -86,6 +86,10 @@ def clip_tracts_to_boroughs(spark, base_dir):
     return J.clip_tracts_job(spark, base_dir, new_work_dir(spark, "clip_tracts_to_boroughs"))
 
 
+def study_refresh(spark, base_dir):
+    return J.study_refresh_job(spark, base_dir, new_work_dir(spark, "study_refresh"))
+
+
 def layer_export(spark, base_dir):
     paths = M.layer_export(spark, base_dir, new_work_dir(spark, "layer_export"))
     return spark.read.parquet(paths["stations"])

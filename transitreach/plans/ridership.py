@@ -19,7 +19,7 @@ def ferry_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.ferry_classified(Tables(spark, base_dir).ferry_boardings)
 
 
-def subway_rows(spark: SparkSession, base_dir: str, year: int = 2022) -> DataFrame:
+def subway_rows(spark: SparkSession, base_dir: str, year: int | None = 2022) -> DataFrame:
     return C.subway_classified(Tables(spark, base_dir).subway_feed, year)
 
 
@@ -108,6 +108,11 @@ def fare_mix(spark, base_dir):
     return R.fare_mix(subway_rows(spark, base_dir))
 
 
+def ridership_by_year(spark, base_dir):
+    """Subway ridership per complex and year of the whole feed, to see whether riders and commuters came back."""
+    return R.by_year(subway_rows(spark, base_dir, None))
+
+
 def transfer_share(spark, base_dir):
     """2022 subway transfers as a share of ridership per complex and band, to tell hubs from origin stations."""
     return R.transfer_share(C.subway_classified(Tables(spark, base_dir).subway_feed, more=("transfers",)))
@@ -222,6 +227,15 @@ FROM (
   WHERE year(transit_time) = 2022)
 """
 
+RIDERSHIP_BY_YEAR_SQL = f"""
+WITH y AS (SELECT complex_id, year(date)::INT AS year, CAST(coalesce(sum(riders), 0) AS BIGINT) AS riders,
+                  CAST(coalesce(sum(riders) FILTER (WHERE commute_type = 'Commute'), 0) AS BIGINT) AS commute_riders
+           FROM ({SUBWAY_CLASSIFIED_SQL.replace("year(transit_time) = 2022", "transit_time IS NOT NULL")}) GROUP BY ALL)
+SELECT y.*, (y.riders - p.riders) / nullif(p.riders, 0) AS change,
+       (y.commute_riders - p.commute_riders) / nullif(p.commute_riders, 0) AS commute_change
+FROM y LEFT JOIN y p ON p.complex_id = y.complex_id AND p.year = y.year - 1
+"""
+
 MONTHLY_RIDERSHIP_SQL = f"""
 SELECT 'Ferry' AS mode, stop, month, CAST(coalesce(sum(boardings), 0) AS BIGINT) AS riders,
        count(*) AS rows
