@@ -27,3 +27,23 @@ def test_refresh_reports_what_it_wrote_and_replaces_it(spark, smallest, tmp_path
     assert Tables(spark, smallest).ferry_boardings.select("stop").distinct().count() == first["stop_totals"][0]
     again = {r.result: (r.rows, r.control_total) for r in jobs.study_refresh_job(spark, smallest, out).collect()}
     assert {k: v[0] for k, v in again.items()} == {k: v[0] for k, v in first.items()}
+
+
+def test_street_islands_against_a_plain_search(spark, odd, tmp_path):
+    tables = Tables(spark, odd)
+    neighbours: dict[int, set[int]] = {r.node_id: set() for r in tables.walk_nodes.collect()}
+    for e in tables.walk_edges.collect():
+        for a, b in ((e.src, e.dst), (e.dst, e.src)):
+            neighbours.setdefault(a, set()).update({b} if e.walk_seconds is not None else ())
+    neighbours.pop(None, None)
+    island: dict[int, int] = {}
+    for start in sorted(neighbours):
+        open_ = [start]
+        while open_:
+            node = open_.pop()
+            if node is not None and node not in island:
+                island[node] = start
+                open_ += neighbours[node]
+    starts = [r.node_id for r in access.landing_start_nodes(spark, odd).collect()]
+    expected = {(i, list(island.values()).count(i), sum(island[n] == i for n in starts)) for i in set(island.values())}
+    assert {tuple(r) for r in jobs.street_islands_job(spark, odd, str(tmp_path)).collect()} == expected

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.geometry import SRID_NAD83, SRID_STATE_PLANE_FT, SRID_WGS84
 from ..operators import classify as C
 from ..operators import ridership as R
+from ..operators.components import connected_components
 from ..operators.overlay import ROUNDING_SQ_FT, piece_area, piece_outline
 from ..sources.sinks import write_csv, write_layer, write_table
 from ..sources.tables import Tables
@@ -162,6 +163,23 @@ def landing_ratio_layer_job(spark, base_dir, out: str) -> DataFrame:
     return _read(spark, f"{out}/landing_ratio_layer").drop("srid")
 
 
+def street_islands_job(spark, base_dir, out: str) -> DataFrame:
+    """Parts of the street network that no walk connects, with the city landings that start in each.
+
+    Every street node is written with its island, which has the name of its smallest node.
+    """
+    st = A.Study(spark, base_dir)
+    edges = st.t.walk_edges
+    linked = connected_components(edges.filter("walk_seconds is not null").select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    nodes = st.t.walk_nodes.select("node_id").union(edges.select("src")).union(edges.select("dst")).distinct()
+    write_table(nodes.filter("node_id is not null").join(linked.withColumnRenamed("vertex", "node_id"), "node_id", "left")
+                .select("node_id", F.coalesce("root", "node_id").alias("island")), f"{out}/node_islands")
+    islands = _read(spark, f"{out}/node_islands")
+    starts = islands.join(st.start_nodes(), "node_id").groupBy("island").agg(F.count("*").alias("landings"))
+    return islands.groupBy("island").agg(F.count("*").alias("nodes")).join(starts, "island", "left").select(
+        "island", "nodes", F.coalesce("landings", F.lit(0)).cast("long").alias("landings"))
+
+
 def study_refresh_job(spark, base_dir, out: str) -> DataFrame:
     """Publish every result that the study saves; return rows and a control total of each, as written.
 

@@ -86,6 +86,10 @@ def clip_tracts_to_boroughs(spark, base_dir):
     return J.clip_tracts_job(spark, base_dir, new_work_dir(spark, "clip_tracts_to_boroughs"))
 
 
+def street_islands(spark, base_dir):
+    return J.street_islands_job(spark, base_dir, new_work_dir(spark, "street_islands"))
+
+
 def study_refresh(spark, base_dir):
     return J.study_refresh_job(spark, base_dir, new_work_dir(spark, "study_refresh"))
 
