@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitreach.llm.components import connected_components
 from transitreach.llm.grouping import Forest, binary_rows, run_starts, whole_groups, written
+from transitreach.operators.components import connected_components
 
 #: Most vectors on either side of one comparison task, and queries compared at once.
 BLOCK, TOGETHER = 2_000, 64

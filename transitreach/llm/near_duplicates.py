@@ -23,9 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitreach.llm.components import connected_components
 from transitreach.llm.grouping import Forest, binary_rows, in_block_pairs, run_starts, whole_groups, written
 from transitreach.llm.word_codes import SPACED, Words, mix, word_slices
+from transitreach.operators.components import connected_components
 
 #: 25 bands of 5 values: a pair of similarity 0.8 shares no band with a chance of 5e-5.
 BANDS, BAND_VALUES = 25, 5
