@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitreach.llm.grouping import Forest, binary_rows, in_block_pairs, run_starts, whole_groups, written
+from transitreach.llm.grouping import Forest, binary_rows, in_block_pairs, limit_batches, run_starts, whole_groups, written
 from transitreach.llm.word_codes import SPACED, Words, mix, word_slices
 from transitreach.operators.components import connected_components
 
@@ -191,6 +191,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     stands for each of its texts. A row without an id is compared with exact copies only; it is
     kept if none of them has an id.
     """
+    limit_batches(documents.sparkSession)
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     described = written(texts.mapInArrow(
         _describe(shingle_words), "id long, n_shingles long, code_a long, code_b long, signature binary"), "signatures")

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from transitreach.llm.grouping import limit_batches
 from transitreach.llm.word_codes import ALPHANUMERIC, Words, word_slices
 
 #: Bytes of a word's beginning that make a feature each; None is the whole word.
@@ -237,6 +238,7 @@ def with_toxicity(documents: DataFrame, tagger: Tagger, text_column: str = "text
     Null and empty texts and texts without words score 0 and have no spans. All rows and columns
     stay; a column that has the name of the result is replaced.
     """
+    limit_batches(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(tagger)
     tag = F.arrow_udf(lambda texts: shared.value.tag(texts), RESULT)
     return documents.withColumn(result_column, tag(F.col(text_column)))
