@@ -39,6 +39,15 @@ def test_bpe_equals_the_library_and_decodes(spark):
         assert row.back == library.decode(expected, skip_special_tokens=False)
 
 
+def test_bpe_takes_any_number_of_special_tokens():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        own = bpe.WordBpe(file.read())
+    text = "lan mor<|endoftext|>\n<|startoftext|>tis" * 3000
+    assert np.frombuffer(own.encode([text])[0], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_piece_counts_equal_greedy_word_pieces(spark):
     vocabulary = ["lan", "la", "mo", "##r", "##ing", "##i", "##ng", "##a", "l", "##n", "##ed", "tis", "!", "##ish", "##o"]
     library = models.WordPiece({v: i for i, v in enumerate([*vocabulary, "[UNK]"])}, unk_token="[UNK]",

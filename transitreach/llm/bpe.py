@@ -125,8 +125,15 @@ class WordBpe:
 
     def _pieces(self, text: str) -> list[str]:
         """Runs of characters without white space, and special tokens, as they stand."""
-        if "<" in text and (found := self.special.search(text)):
-            return [*self._pieces(text[: found.start()]), found.group(), *self._pieces(text[found.end():])]
+        pieces, low = [], 0
+        for found in self.special.finditer(text):
+            pieces += [*self._plain(text[low: found.start()]), found.group()]
+            low = found.end()
+        return pieces + self._plain(text[low:])
+
+    @staticmethod
+    def _plain(text: str) -> list[str]:
+        """Runs of characters without white space in a text without special tokens."""
         return [p for p in _SPACE.split(text) if p] if any(c in text for c in _CONTROLS) else text.split()
 
     def _learn(self, pieces: list[str]) -> None:
