@@ -17,10 +17,11 @@ from transitreach.llm.grouping import written
 from transitreach.session import checkpoint_root
 
 FEMALE, MALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|г-жа", "Mr|Herr|Monsieur|Señor|Sr|Господин|г-н"
+SECRET_KEYS = "(?i:password|passwd|secret|token|api_key)"
 #: How each kind of entity is written, in the order in which a piece of text is tried.
 KINDS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
-    "secret": r"(?<=(?:password|passwd|secret|token|api_key)\s{0,2}[=:]\s{0,2}[\"']{0,1})[\w/+.-]{8,}+|(?<!\w)AKIA[0-9A-Z]{16}(?!\w)",
+    "secret": rf"(?<=[=:\s\"'])(?<={SECRET_KEYS}[\"']{{0,1}}\s{{0,2}}[=:]\s{{0,2}}[\"']{{0,1}})(?=[/+._-]*+[A-Za-z0-9])[\w/+.-]{{8,}}+|(?<!\w)AKIA[0-9A-Z]{{16}}(?!\w)",
     "address": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)",
     "card": r"(?<![\w.-])\d{4}(?:[ -]?\d{4}){3}(?![\w-])",
     "phone": r"(?<![\w.-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]\d{3}[ .-]\d{4}(?![\w-])",
@@ -29,7 +30,7 @@ KINDS = {
 }
 ENTITY = "|".join(KINDS.values())
 #: Cheap test that every text with an entity passes.
-_HINT = rf"[@0-9]|AKIA|password|passwd|secret|token|api_key|(?:{FEMALE}|{MALE})\.? "
+_HINT = rf"[@0-9]|AKIA|{SECRET_KEYS}|(?:{FEMALE}|{MALE})\.? "
 
 #: Given names by gender and script, and the syllables that surnames are built from.
 GIVEN = {
