@@ -77,8 +77,16 @@ def _check_digit(digits: Column) -> Column:
     return F.pmod(10 - F.pmod(F.aggregate(values, F.lit(0), lambda a, b: a + b), F.lit(10)), F.lit(10)).cast("string")
 
 
-def _person(name: Column, seed: Column) -> Column:
-    """Same title and number of names, the gender of the title, the script of the name."""
+def _syllables(script: str, count: Column, seed: Column) -> Column:
+    """So many syllables; none for a count of 0."""
+    return F.array_join(F.transform(F.sequence(F.lit(0), count), lambda i: F.when(i > 0, _pick(SYLLABLES[script].split(), seed, i))), "")
+
+
+def _person(name: Column, seed: Column, draw: Column) -> Column:
+    """Same title and number of names, the gender of the title, the script of the name.
+
+    Each draw has surnames of one more syllable, so free ones never run out.
+    """
     cyrillic = name.rlike(r"\p{IsCyrillic}+$")
     title = F.regexp_extract(name, r"^\S+", 0)
     female = title.rlike(rf"^(?:{FEMALE})\.?$")
@@ -86,24 +94,27 @@ def _person(name: Column, seed: Column) -> Column:
         .when(cyrillic, _pick(GIVEN["male", "cyrillic"].split(), seed, F.lit(0))) \
         .when(female, _pick(GIVEN["female", "latin"].split(), seed, F.lit(0))) \
         .otherwise(_pick(GIVEN["male", "latin"].split(), seed, F.lit(0)))
-    surnames = {script: F.initcap(F.concat(*[_pick(s.split(), seed, F.lit(i)) for i in (1, 2, 3)]))
-                for script, s in SYLLABLES.items()}
+    surnames = {script: F.initcap(_syllables(script, draw + 3, seed)) for script in SYLLABLES}
     surname = F.when(cyrillic, F.concat(surnames["cyrillic"], F.when(female, "ва").otherwise("в"))) \
         .otherwise(F.concat(surnames["latin"], F.lit("n")))
     return F.concat_ws(" ", title, F.when(F.size(F.split(name, " ")) > 2, given), surname)
 
 
-def _surrogate(kind: Column, normal: Column, seed: Column) -> Column:
-    """Another entity of the same kind, in its plain form."""
+def _surrogate(kind: Column, normal: Column, seed: Column, draw: Column) -> Column:
+    """Another entity of the same kind, in its plain form.
+
+    Short addresses and secrets have few others of their format; from the fourth draw on they get longer.
+    """
     digits = _scrambled(normal, seed)
+    longer = F.concat(F.substring(seed, F.lit(1), F.greatest(draw - 2, F.lit(0))), digits)
     card = F.concat(F.substring(normal, 1, 1), F.substring(digits, 2, 14))
     octets = F.transform(F.split(normal, r"\."), lambda o, i: (F.pmod(F.xxhash64(seed, i), F.lit(254)) + 1).cast("string"))
-    return (F.when(kind == "email", F.concat(F.regexp_replace(digits, r"\.[^.]*$", ""), F.lit(".example")))
+    return (F.when(kind == "email", F.concat(F.regexp_replace(longer, r"\.[^.]*$", ""), F.lit(".example")))
             .when(normal.startswith("AKIA"), F.concat(F.lit("AKIA"), F.substring(digits, 5, 1 << 30)))
             .when(kind == "address", F.array_join(octets, "."))
             .when(kind == "card", F.concat(card, _check_digit(card)))
             .when(kind == "phone", F.concat(F.expr("left(normal, length(normal) - 10)"), F.right(digits, F.lit(10))))
-            .when(kind == "person", _person(normal, seed)).otherwise(digits))
+            .when(kind == "person", _person(normal, seed, draw)).when(kind == "secret", longer).otherwise(digits))
 
 
 def _filled(surface: Column, digits: Column) -> Column:
@@ -127,7 +138,7 @@ def surrogate_table(surfaces: DataFrame, key: str) -> DataFrame:
     real = known.select("kind", F.col("normal").alias("surrogate")).distinct().withColumn("real", F.lit(True))
     for _ in range(MAX_DRAWS):
         seed = F.sha2(F.concat_ws("|", F.lit(key), "kind", "normal", "draw"), 256)
-        drawn = open_.withColumn("seed", seed).withColumn("surrogate", _surrogate(F.col("kind"), F.col("normal"), F.col("seed")))
+        drawn = open_.withColumn("seed", seed).withColumn("surrogate", _surrogate(F.col("kind"), F.col("normal"), F.col("seed"), F.col("draw")))
         first = drawn.groupBy("kind", "surrogate").agg(F.min("normal").alias("first"))
         drawn = (drawn.join(first, ["kind", "surrogate"]).join(real, ["kind", "surrogate"], "left")
                  .select("kind", "normal", "draw", "surrogate",
