@@ -3,6 +3,8 @@
 The distinct entities of all texts get their surrogates in one table. Two entities never share
 one, and no surrogate is itself an entity of the texts: entities that collide draw again. The same
 person, number or address gets the same surrogate wherever it occurs and however it is punctuated.
+Persons are known by a title. Their given names and surnames have surrogates of their own, which also
+replace these names where the same text repeats them without the title.
 Everything is a DataFrame expression.
 """
 
@@ -18,6 +20,7 @@ from transitreach.session import checkpoint_root
 
 FEMALE, MALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|г-жа", "Mr|Herr|Monsieur|Señor|Sr|Господин|г-н"
 SECRET_KEYS = "(?i:password|passwd|secret|token|api_key)"
+NAME = r"\p{Lu}\p{L}++(?![\w.%+-]*+@)"
 #: How each kind of entity is written, in the order in which a piece of text is tried.
 KINDS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
@@ -26,9 +29,14 @@ KINDS = {
     "card": r"(?<![\w.-])\d{4}(?:[ -]?\d{4}){3}(?![\w-])",
     "phone": r"(?<![\w.-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]\d{3}[ .-]\d{4}(?![\w-])",
     "number": r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "person": rf"(?<!\p{{L}})(?:{FEMALE}|{MALE})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
+    "person": rf"(?<!\p{{L}})(?:{FEMALE}|{MALE})\.? {NAME}(?: {NAME})?",
 }
 ENTITY = "|".join(KINDS.values())
+_UNNAMED = "|".join(pattern for kind, pattern in KINDS.items() if kind != "person")
+#: The same, and all capitalised words in a row, which may be names that the text has with a title elsewhere.
+_MENTION = rf"{_UNNAMED}|(?<!\p{{L}}){NAME}(?: (?!{_UNNAMED}){NAME})*"
+#: Cyrillic surnames that take an ending for women.
+_INFLECTED = "(?:[оеё]в|[иы]н)"
 #: Cheap test that every text with an entity passes.
 _HINT = rf"[@0-9]|AKIA|{SECRET_KEYS}|(?:{FEMALE}|{MALE})\.? "
 
@@ -82,22 +90,29 @@ def _syllables(script: str, count: Column, seed: Column) -> Column:
     return F.array_join(F.transform(F.sequence(F.lit(0), count), lambda i: F.when(i > 0, _pick(SYLLABLES[script].split(), seed, i))), "")
 
 
-def _person(name: Column, seed: Column, draw: Column) -> Column:
-    """Same title and number of names, the gender of the title, the script of the name.
+def _names(mention: Column) -> Column:
+    """The names of a person with a title, each after its role: female, male (both given names) or surname."""
+    words = F.split(F.regexp_replace(mention, r"^\S+ ", ""), " ")
+    given = F.when(mention.rlike(rf"^(?:{FEMALE})\.? "), "female ").otherwise("male ")
+    return F.transform(words, lambda word, i: F.concat(F.when(i == F.size(words) - 1, "surname ").otherwise(given), word))
 
-    Each draw has surnames of one more syllable, so free ones never run out.
+
+def _name(name: Column, seed: Column, draw: Column) -> Column:
+    """A name of the same role and script.
+
+    Each draw has names of one more syllable, so free ones never run out.
     """
     cyrillic = name.rlike(r"\p{IsCyrillic}+$")
-    title = F.regexp_extract(name, r"^\S+", 0)
-    female = title.rlike(rf"^(?:{FEMALE})\.?$")
-    given = F.when(female & cyrillic, _pick(GIVEN["female", "cyrillic"].split(), seed, F.lit(0))) \
-        .when(cyrillic, _pick(GIVEN["male", "cyrillic"].split(), seed, F.lit(0))) \
-        .when(female, _pick(GIVEN["female", "latin"].split(), seed, F.lit(0))) \
-        .otherwise(_pick(GIVEN["male", "latin"].split(), seed, F.lit(0)))
+
+    def given(gender: str, script: str) -> Column:
+        return F.initcap(F.concat(_syllables(script, draw, seed), F.lower(_pick(GIVEN[gender, script].split(), seed, F.lit(0)))))
+
     surnames = {script: F.initcap(_syllables(script, draw + 3, seed)) for script in SYLLABLES}
-    surname = F.when(cyrillic, F.concat(surnames["cyrillic"], F.when(female, "ва").otherwise("в"))) \
-        .otherwise(F.concat(surnames["latin"], F.lit("n")))
-    return F.concat_ws(" ", title, F.when(F.size(F.split(name, " ")) > 2, given), surname)
+    out = F.when(name.startswith("surname ") & cyrillic, F.concat(surnames["cyrillic"], F.when(name.rlike(_INFLECTED + "$"), "в").otherwise("ко"))) \
+        .when(name.startswith("surname "), F.concat(surnames["latin"], F.lit("n")))
+    for gender, script in GIVEN:
+        out = out.when(name.startswith(f"{gender} ") & (cyrillic == (script == "cyrillic")), given(gender, script))
+    return out
 
 
 def _surrogate(kind: Column, normal: Column, seed: Column, draw: Column) -> Column:
@@ -114,7 +129,7 @@ def _surrogate(kind: Column, normal: Column, seed: Column, draw: Column) -> Colu
             .when(kind == "address", F.array_join(octets, "."))
             .when(kind == "card", F.concat(card, _check_digit(card)))
             .when(kind == "phone", F.concat(F.expr("left(normal, length(normal) - 10)"), F.right(digits, F.lit(10))))
-            .when(kind == "person", _person(normal, seed, draw)).when(kind == "secret", longer).otherwise(digits))
+            .when(kind == "person", _name(normal, seed, draw)).when(kind == "secret", longer).otherwise(digits))
 
 
 def _filled(surface: Column, digits: Column) -> Column:
@@ -126,16 +141,22 @@ def _filled(surface: Column, digits: Column) -> Column:
 
 
 def surrogate_table(surfaces: DataFrame, key: str) -> DataFrame:
-    """(surface, kind, surrogate) for a table of distinct entities in its column ``surface``."""
+    """(surface, kind, surrogate) for a table of distinct entities in its column ``surface``.
+
+    Names of persons stand there one by one, each after its role: ``female Ann``, ``surname Lee``.
+    """
     checkpoint_root(surfaces.sparkSession)
     entity = F.col("surface")
-    kind = reduce(lambda out, k: out.when(entity.rlike(f"^(?:{KINDS[k]})$"), k), ("email", "address", "card", "phone", "number", "person"),
-                  F.when(F.lit(False), "")).otherwise("secret")
+    kind = reduce(lambda out, k: out.when(entity.rlike(f"^(?:{KINDS[k]})$"), k), ("email", "address", "card", "phone", "number"),
+                  F.when(entity.rlike("^(?:female|male|surname) "), "person")).otherwise("secret")
+    feminine = entity.rlike(f"^surname .*{_INFLECTED}а$")
     plain = F.when(F.col("kind") == "email", F.lower(entity)).when(
-        F.col("kind").isin("card", "phone", "number"), F.regexp_replace(entity, r"\D", "")).otherwise(entity)
+        F.col("kind").isin("card", "phone", "number"), F.regexp_replace(entity, r"\D", "")).when(
+        feminine, F.regexp_replace(entity, "а$", "")).otherwise(entity)
     known = surfaces.select("surface", kind.alias("kind")).withColumn("normal", plain).checkpoint()
     open_ = known.select("kind", "normal").distinct().withColumn("draw", F.lit(0))
-    real = known.select("kind", F.col("normal").alias("surrogate")).distinct().withColumn("real", F.lit(True))
+    bare = F.when(F.col("kind") == "person", F.regexp_replace("normal", r"^\S+ ", "")).otherwise(F.col("normal"))
+    real = known.select("kind", bare.alias("surrogate")).distinct().withColumn("real", F.lit(True))
     for _ in range(MAX_DRAWS):
         seed = F.sha2(F.concat_ws("|", F.lit(key), "kind", "normal", "draw"), 256)
         drawn = open_.withColumn("seed", seed).withColumn("surrogate", _surrogate(F.col("kind"), F.col("normal"), F.col("seed"), F.col("draw")))
@@ -149,6 +170,7 @@ def surrogate_table(surfaces: DataFrame, key: str) -> DataFrame:
     else:
         raise RuntimeError(f"surrogates still collide after {MAX_DRAWS} draws")
     written_as = F.when(F.col("kind").isin("card", "phone", "number"), _filled(entity, F.col("surrogate"))) \
+        .when(feminine, F.concat("surrogate", F.lit("а"))) \
         .otherwise(F.col("surrogate"))
     return known.join(drawn, ["kind", "normal"]).select("surface", "kind", written_as.alias("surrogate"))
 
@@ -161,22 +183,34 @@ def with_surrogates(documents: DataFrame, key: str, text_column: str = "text", c
     a column that has the count's name is replaced.
     """
     text = F.col(text_column)
-    found = F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))
+
+    def all_of(pattern: str, column: Column = text) -> Column:
+        return F.regexp_extract_all(column, F.lit(pattern), F.lit(0))
+
     has = F.coalesce(text.rlike(_HINT) & text.rlike(ENTITY), F.lit(False))
     concerned = documents.filter(has)
-    named = concerned.select(F.xxhash64(text).alias("text_key"), F.explode(found).alias("surface")).distinct()
+    named = concerned.select(F.xxhash64(text).alias("text_key"), F.explode(F.concat(
+        all_of(_UNNAMED), F.flatten(F.transform(all_of(KINDS["person"]), _names)))).alias("surface")).distinct()
     named = written(named, "entities")
     table = surrogate_table(named.select("surface").distinct(), key)
     per_text = named.join(table, "surface").groupBy("text_key").agg(
         F.map_from_entries(F.collect_set(F.struct("surface", "surrogate"))).alias("surrogates"))
 
-    between = F.split("text", ENTITY, -1)
-    pieces = F.transform(between, lambda part, i: F.concat(part, F.coalesce(
-        F.col("surrogates")[F.get(F.col("found"), i)], F.lit(""))))
+    surrogates, persons = F.col("surrogates"), F.col("persons")
+
+    def renamed(word: Column) -> Column:
+        return F.coalesce(*[surrogates[F.concat(F.lit(f"{role} "), word)] for role in ("female", "male", "surname")], word)
+
+    between = F.when(persons, F.split("text", _MENTION, -1)).otherwise(F.split("text", _UNNAMED, -1))
+    put = F.transform("found", lambda piece: F.coalesce(surrogates[piece], F.array_join(F.transform(F.split(piece, " "), renamed), " ")))
+    pieces = F.zip_with(between, put, lambda part, new: F.concat(part, F.coalesce(new, F.lit(""))))
+    count = F.size(F.filter(F.zip_with("found", put, lambda old, new: old != new), lambda changed: changed))
     names = [c for c in documents.columns if c != count_column]
-    changed = (concerned.select(F.struct(*names).alias("row"), text.alias("text"), F.xxhash64(text).alias("text_key"), found.alias("found"))
+    changed = (concerned.select(F.struct(*names).alias("row"), text.alias("text"), F.xxhash64(text).alias("text_key"),
+                                text.rlike(KINDS["person"]).alias("persons"))
+               .withColumn("found", F.when(persons, all_of(_MENTION, F.col("text"))).otherwise(all_of(_UNNAMED, F.col("text"))))
                .join(per_text, "text_key")
-               .select("row", F.array_join(pieces, "").alias("text"), F.size("found").alias("count")))
+               .select("row", F.array_join(pieces, "").alias("text"), count.alias("count")))
     changed = changed.select(*[F.col("text").alias(c) if c == text_column else F.col("row")[c].alias(c) for c in names],
                              F.col("count").alias(count_column))
     return documents.filter(~has).withColumn(count_column, F.lit(0)).select(*names, count_column).union(changed)
