@@ -1,8 +1,9 @@
 """Licences of files: sparse TF-IDF cosine to notice templates, then inheritance along directories.
 
 Every line of a file is a sparse vector over the words of the templates, and so is the text of all
-its notice lines together, for notices that run over several lines. Word weights come from the
-whole collection. A file without a notice of its own takes the licence of the nearest directory
+its notice lines together. Around each word such as "license", as many words as a template has are
+compared with it too, for notices inside longer lines or over several lines. Word weights come from
+the whole collection. An SPDX line states its licence exactly. A file without a notice of its own takes the licence of the nearest directory
 above it that holds a licence file. Everything is a DataFrame expression.
 """
 
@@ -14,7 +15,7 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Usual one-line notices of common licences, by SPDX identifier.
+#: Usual notices, file headers and titles of common licences, by SPDX identifier.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
@@ -28,9 +29,31 @@ TEMPLATES = (
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("LicenseRef-all-rights-reserved", "All rights reserved"),
+    ("AGPL-3.0-only", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file"),
+    ("GPL-2.0-only", "GNU General Public License Version 2, June 1991"),
+    ("GPL-2.0-only", "under the terms of the GNU General Public License version 2 as published by the Free Software Foundation"),
+    ("GPL-3.0-only", "GNU General Public License Version 3, 29 June 2007"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("LGPL-2.1-only", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL-3.0-only", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    *((f"{name}-or-later", f"under the terms of the GNU {kind}General Public License as published by the Free Software Foundation, "
+       f"either version {version} of the License, or (at your option) any later version")
+      for name, kind, version in (("AGPL-3.0", "Affero ", "3"), ("GPL-2.0", "", "2"), ("GPL-3.0", "", "3"),
+                                  ("LGPL-2.1", "Lesser ", "2.1"), ("LGPL-3.0", "Lesser ", "3"))),
 )
+#: Titles that say something only as a line of their own.
+TITLES = (("BSD-3-Clause", "BSD 3-Clause License"), ("ISC", "ISC License"), ("MIT", "MIT License"), ("MIT", "The MIT License (MIT)"),
+          ("MPL-2.0", "Mozilla Public License Version 2.0"))
+#: A line that names its licence, or an expression of several.
+SPDX = r"SPDX-License-Identifier:\s*([\w.+()-]+(?: +(?:AND|OR|WITH) +[\w.+()-]+)*)"
+#: Says least: it often stands beside the licence that a file is under.
+RESERVED = "LicenseRef-all-rights-reserved"
 #: Words that a line needs at least one of to be a notice.
 MARKERS = r"(?i)\b(licen[sc]ed?|rights reserved|permission|redistribution)\b"
+#: The words among these around which notices are looked for.
+_ANCHOR = "^(licen[sc]ed?|rights|permission|redistribution)$"
 #: Names, without an ending, of files that speak for their directory and all below it.
 LICENCE_FILES = r"(?i)^(licen[sc]e|copying|notice)([-_.][^/]*)?$"
 
@@ -44,18 +67,19 @@ def _sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
 
 
-def _doubles(values: list[float]) -> Column:
-    return F.array(*map(F.lit, values))
+def _doubles(values: list[float]) -> str:
+    return f"array({', '.join(f'{v!r}D' for v in values)})"
 
 
 def scan_notices(files: DataFrame, least: float = 0.75, templates: tuple[tuple[str, str], ...] = TEMPLATES) -> DataFrame:
     """Licence that each file states itself: path, licence, cosine; only files with one are returned.
 
     files: path and text. The word weights log(1 + files / files with the word) count all files.
-    Null and empty texts state nothing. Of several notices the closest counts, of equally close ones
-    the last by name. Files that share a path give one row.
+    Null and empty texts state nothing. An SPDX line counts before other notices, and "all rights
+    reserved" after them. Of several notices the closest counts, of equally close ones the last by
+    name. Files that share a path give one row.
     """
-    parsed = [(name, re.findall(r"\w+(?:\.\w+)*", text.lower())) for name, text in templates]
+    parsed = [(name, re.findall(r"\w+(?:\.\w+)*", text.lower())) for name, text in (*templates, *TITLES)]
     terms = sorted({w for _, words in parsed for w in words})
     vocabulary = F.array(*map(F.lit, terms))
     # One pass counts all files, and for each template word the files that hold it.
@@ -65,24 +89,60 @@ def scan_notices(files: DataFrame, least: float = 0.75, templates: tuple[tuple[s
     total = counted.get("", 0)
     weights = [log(1 + total / max(1, counted.get(t, 0))) for t in terms]
 
-    lines = F.filter(F.split("text", r"\R"), lambda line: line.rlike(MARKERS))
-    notices = (files.filter(F.col("text").rlike(MARKERS)).select("path", lines.alias("lines"))
-               .select("path", F.explode(F.array_distinct(F.concat("lines", F.array(F.array_join("lines", " "))))).alias("line"))
-               .select("path", _words(F.col("line")).alias("words"))
-               .withColumn("counts", F.transform(vocabulary, lambda t: F.size(F.filter("words", lambda w: w == t)))))
-    # A word of no template weighs as one that a single file holds.
-    strange = F.size("words") - _sum(F.transform("counts", lambda n: n.cast("double")))
-    length = F.sqrt(_sum(F.zip_with("counts", _doubles(weights), lambda n, w: F.pow(n * w, F.lit(2.0))))
-                    + strange * log(1 + total) ** 2)
-    options = []
-    for name, words in parsed:
+    # Code 0 is a word of no template; it weighs as one that a single file holds.
+    strange = log(1 + total)
+    squares = F.expr(_doubles([strange ** 2, *(w * w for w in weights)]))
+    described = []
+    for i, (name, words) in enumerate(parsed):
         own = [words.count(t) * w for t, w in zip(terms, weights)]
         size = sum(v * v for v in own) ** 0.5 or 1.0
-        product = _sum(F.zip_with("counts", _doubles([v * w / size for v, w in zip(own, weights)]), lambda n, v: n * v))
-        options.append(F.struct((product / F.col("length")).alias("cosine"), F.lit(name).alias("licence")))
-    return (notices.withColumn("length", length).filter("length > 0").select("path", F.array_max(F.array(*options)).alias("best"))
-            .filter(F.col("best.cosine") >= least).groupBy("path").agg(F.max("best").alias("best"))
-            .select("path", "best.licence", "best.cosine"))
+        anchor = next((at for at, word in enumerate(words) if re.match(_ANCHOR, word)), 0)
+        described.append(f"named_struct('licence', '{name}', 'before', {anchor}, 'words', {len(words)}, 'inside', {i < len(templates)}, "
+                         f"'values', {_doubles([0.0, *(v * w / size for v, w in zip(own, weights))])})")
+    known = F.expr(f"array({', '.join(described)})")
+
+    def codes(words: Column) -> Column:
+        return F.transform(words, lambda w: F.array_position(vocabulary, w).cast("int"))
+
+    def length(line: Column) -> Column:
+        known_words = F.filter(F.array_distinct(line), lambda c: c > 0)
+        return F.sqrt(_sum(F.transform(known_words, lambda c: F.get(squares, c) * F.pow(F.size(F.filter(line, lambda d: d == c)), F.lit(2))))
+                      + F.size(F.filter(line, lambda c: c == 0)) * strange ** 2)
+
+    def compared(line: Column, template: Column) -> Column:
+        """Cosine and licence. The costly exact length is only worked out where a lower bound of it lets the cosine reach ``least``."""
+        product = _sum(F.transform(line, lambda c: F.get(template["values"], c)))
+        shortest = F.sqrt(_sum(F.transform(line, lambda c: F.get(squares, c))))
+        near = (product > 0) & (product >= (least - 1e-9) * shortest)
+        return F.struct(F.when(near, product / length(line)).alias("cosine"), template["licence"].alias("licence"))
+
+    def inside(template: Column) -> Column:
+        """The template's cosine to as many words, laid so that the word at ``at`` is in the same place."""
+        first = F.col("at") - template["before"]
+        part = F.slice("line", F.greatest(first, F.lit(1)), F.greatest(template["words"] + F.least(first - 1, F.lit(0)), F.lit(0)))
+        return compared(part, template)
+
+    concerned = files.filter(F.col("text").rlike(MARKERS))
+    lines = F.filter(F.split("text", r"\R"), lambda line: line.rlike(MARKERS))
+    whole = (concerned.select("path", lines.alias("lines"))
+             .select("path", F.explode(F.array_distinct(F.concat("lines", F.array(F.array_join("lines", " "))))).alias("line"))
+             .select("path", codes(_words(F.col("line"))).alias("line"))
+             .select("path", F.array_max(F.transform(known, lambda t: compared(F.col("line"), t))).alias("best")))
+    # Only the words that a template can reach from an anchor are kept with it.
+    reach = max(len(words) for _, words in parsed)
+    anchors = F.filter(F.transform("words", lambda w, i: F.when(w.rlike(_ANCHOR), i + 1)), lambda i: i.isNotNull())
+    around = (concerned.select("path", _words(F.col("text")).alias("words")).select("path", "words", anchors.alias("anchors"))
+              .select("path", F.explode(F.array_distinct(F.transform("anchors", lambda i: F.struct(
+                  F.least(i, F.lit(reach + 1)).alias("at"),
+                  F.slice("words", F.greatest(i - reach, F.lit(1)), F.lit(2 * reach)).alias("words"))))).alias("near"))
+              .select("path", "near.at", codes(F.col("near.words")).alias("line"))
+              .select("path", F.array_max(F.transform(F.filter(known, lambda t: t["inside"]), inside)).alias("best")))
+    stated = F.regexp_extract("text", SPDX, 1)
+    exact = concerned.filter(stated != "").select("path", F.struct(F.lit(1.0).alias("cosine"), stated.alias("licence")).alias("best"), F.lit(2).alias("rank"))
+    rank = F.when(F.col("best.licence") == RESERVED, 0).otherwise(1)
+    return (whole.union(around).filter(F.col("best.cosine") >= least).withColumn("rank", rank).union(exact)
+            .groupBy("path").agg(F.max(F.struct("rank", "best")).alias("found"))
+            .select("path", "found.best.licence", "found.best.cosine"))
 
 
 def _directory(path: Column) -> Column:
