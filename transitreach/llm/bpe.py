@@ -21,14 +21,17 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from transitreach.llm.grouping import limit_batches
+from transitreach.llm.word_codes import SLICE_BYTES, spaced_slices
 
 #: Control characters at which str.split() cuts too, though they are not white space in Unicode.
 _CONTROLS = "".join(map(chr, range(28, 32)))
 #: Unicode's white space characters.
 _SPACES = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _SPACE = regex.compile("[" + "".join(map(chr, _SPACES)) + "]+")
-#: Encoded pieces that each Python worker remembers, and characters of text that it encodes together.
-REMEMBERED, TOGETHER = 250_000, 8_000_000
+#: Runs of characters whose ids each Python worker remembers, beyond those of the text at hand.
+REMEMBERED = 1_000_000
+#: New runs that are merged together.
+TOGETHER = 100_000
 
 
 def byte_letters() -> list[str]:
@@ -38,6 +41,12 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in plain else chr(next(spare)) for b in range(256)]
 
 
+def stretches(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Stretches of an array, given by start and length, one after another."""
+    ends = np.cumsum(lengths)
+    return values[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
+
+
 def _apart(places: np.ndarray, after: np.ndarray) -> np.ndarray:
     """Of sorted places of equal symbols, those that merge when the leftmost of a run goes first."""
     chosen, taken = [], -1
@@ -67,7 +76,7 @@ class WordBpe:
         steps = parts["pre_tokenizer"]["pretokenizers"]
         self.words = regex.compile(next(s["pattern"]["Regex"] for s in steps if s["type"] == "Split") + "|\n")
         self.special = regex.compile("|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) or r"(?!)")
-        self.known: dict[str, bytes] = {}
+        self.forget()
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Merge rank of each pair of symbols, or -1."""
@@ -75,8 +84,8 @@ class WordBpe:
         at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
         return np.where(self.pairs[at] == wanted, self.by_pair[at], -1)
 
-    def merge(self, words: list[str]) -> list[bytes]:
-        """Packed ids of each word, none of which is empty."""
+    def merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, none of which is empty, one after another, and how many each word has."""
         data = [w.encode() for w in words]
         ends = np.cumsum([len(d) for d in data])
         letters = np.frombuffer(b"".join(data), np.uint8)
@@ -119,9 +128,7 @@ class WordBpe:
             previous = before[places]
             push(np.concatenate([places, previous[previous != none]]))
         left_over = symbols[:none] >= 0
-        packed = symbols[:none][left_over].astype("<u4").tobytes()
-        cuts = [0, *(4 * np.cumsum(left_over)[ends - 1]).tolist()]
-        return [packed[a:b] for a, b in zip(cuts, cuts[1:])]
+        return symbols[:none][left_over], np.diff(np.cumsum(left_over)[ends - 1], prepend=0)
 
     def _pieces(self, text: str) -> list[str]:
         """Runs of characters without white space, and special tokens, as they stand."""
@@ -136,34 +143,91 @@ class WordBpe:
         """Runs of characters without white space in a text without special tokens."""
         return [p for p in _SPACE.split(text) if p] if any(c in text for c in _CONTROLS) else text.split()
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Remember the packed ids of new pieces."""
+    def _merged(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces, which hold no white space or special token, and how many each piece has."""
         lines = unicodedata.normalize("NFC", "\n".join(pieces)).replace("Σ", "σ").lower()
-        words = self.words.findall(lines + "\n")
-        new = list(set(words) - {"\n"})
-        ids = dict(zip(new, self.merge(new))) if new else {}
-        low = 0
-        for piece in pieces:
-            high = words.index("\n", low)
-            self.known[piece] = b"".join([ids[w] for w in words[low:high]])
-            low = high + 1
+        words = self.words.findall(lines + "\n") if pieces else []
+        new = dict.fromkeys(words)
+        new.pop("\n", None)
+        ids, counts = self.merge(list(new)) if new else (np.zeros(0, np.int64), np.zeros(0, np.int64))
+        places = dict(zip(new, range(len(new)))) | {"\n": len(new)}
+        each = np.fromiter(map(places.__getitem__, words), np.int64, len(words))
+        lengths = np.append(counts, 0)[each]
+        return (stretches(ids, np.append(0, np.cumsum(counts))[each], lengths),
+                np.diff(np.cumsum(lengths)[each == len(new)], prepend=0))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as packed little-endian unsigned 32-bit integers."""
         pieces = [self._pieces(t) for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        self.known |= {content: i.to_bytes(4, "little") for content, i in self.added.items()}
-        if new := set().union(*pieces) - self.known.keys():
-            self._learn(list(new))
-        return [b"".join([self.known[p] for p in own]) for own in pieces]
+        new = list(set().union(*pieces) - self.added.keys())
+        flat, counts = self._merged(new)
+        packed, ends = flat.astype("<u4").tobytes(), [0, *(4 * np.cumsum(counts)).tolist()]
+        ids = {content: i.to_bytes(4, "little") for content, i in self.added.items()}
+        ids |= {piece: packed[a:b] for piece, a, b in zip(new, ends, ends[1:])}
+        return [b"".join([ids[p] for p in own]) for own in pieces]
+
+    def _learn(self, codes: np.ndarray, runs: list[str]) -> None:
+        """Remember the ids of new runs of characters; codes are sorted."""
+        text = "\n".join(runs)
+        if self.special.search(text) or len(text.split()) != len(runs) or any(c in text for c in _CONTROLS):
+            packed = self.encode(runs)
+            ids, lengths = np.frombuffer(b"".join(packed), "<u4"), np.array([len(p) // 4 for p in packed])
+        else:
+            ids, lengths = self._merged(runs)
+        starts = len(self.pool) + np.cumsum(lengths) - lengths
+        between = np.searchsorted(self.codes, codes)
+        self.codes, self.starts, self.lengths = (np.insert(old, between, more) for old, more in (
+            (self.codes, codes), (self.starts, starts), (self.lengths, lengths)))
+        self.pool = np.append(self.pool, ids.astype(np.uint32))
+
+    def _remember(self, texts: pa.Array) -> None:
+        """Have the ids of every run of characters in a column at hand."""
+        if len(self.codes) > REMEMBERED or len(self.pool) > 8 * REMEMBERED:
+            self.forget()
+        waiting: dict[int, str] = {}
+        for _, words in spaced_slices(texts):
+            codes = words.codes()
+            missing = np.flatnonzero(self.codes[np.searchsorted(self.codes, codes)] != codes)
+            new, first = np.unique(codes[missing], return_index=True)
+            text, first = words.data.tobytes(), missing[first]
+            waiting |= {code: text[a:b].decode() for code, a, b in zip(
+                new.tolist(), words.starts[first].tolist(), words.ends[first].tolist())}
+            if len(waiting) > TOGETHER or len(text) > 2 * SLICE_BYTES:
+                self._learn(*self._sorted(waiting))
+                waiting = {}
+        if waiting:
+            self._learn(*self._sorted(waiting))
+
+    @staticmethod
+    def _sorted(waiting: dict[int, str]) -> tuple[np.ndarray, list[str]]:
+        codes = np.fromiter(waiting, np.uint64, len(waiting))
+        order, runs = np.argsort(codes), list(waiting.values())
+        return codes[order], [runs[i] for i in order.tolist()]
+
+    def forget(self) -> None:
+        """Start with an empty memory; its one entry, for the highest code, keeps every search inside the arrays."""
+        self.codes, self.pool = np.array([~np.uint64(0)]), np.zeros(0, np.uint32)
+        self.starts, self.lengths = np.zeros(1, np.int64), np.zeros(1, np.int64)
+
+    def encode_column(self, texts: pa.Array) -> pa.Array:
+        """As encode(), for a string column: about 1 MB of text at a time, however long each text is."""
+        self._remember(texts)
+        counts, ids = np.zeros(len(texts), np.int64), [np.zeros(0, np.uint32)]
+        for first, words in spaced_slices(texts):
+            places = np.searchsorted(self.codes, words.codes())
+            lengths = self.lengths[places]
+            ids.append(stretches(self.pool, self.starts[places], lengths))
+            counts[first: first + len(words.bounds) - 1] += np.diff(np.append(0, np.cumsum(lengths))[words.bounds])
+        offsets = pa.array(np.append(0, np.cumsum(4 * counts)), pa.int64())
+        packed = np.concatenate(ids).astype("<u4", copy=False)
+        return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, offsets.buffers()[1], pa.py_buffer(packed)])
 
     def decode(self, packed: bytes) -> str:
         """The ids' vocabulary strings, one space between them, as for files that name no decoder."""
         return " ".join([self.strings[i] for i in np.frombuffer(packed, "<u4").tolist()])
 
 
-def word_bpe(spark: SparkSession, path: str | None = None):
+def word_bpe(spark: SparkSession, path: str | None = None, kind: type[WordBpe] = WordBpe):
     """(encode, decode) as column functions for the tokenizer file at ``path``.
 
     ``path`` defaults to word_bpe_49k.json in the folder named by TOKENIZER_DIR. encode turns text
@@ -173,18 +237,10 @@ def word_bpe(spark: SparkSession, path: str | None = None):
     """
     limit_batches(spark)
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
-        shared = spark.sparkContext.broadcast(WordBpe(file.read()))
+        shared = spark.sparkContext.broadcast(kind(file.read()))
 
     def encode(texts: pa.Array) -> pa.Array:
-        out: list[bytes] = []
-        waiting, size = [], 0
-        for text in texts:
-            waiting.append(text.as_py() or "")
-            size += len(waiting[-1])
-            if size >= TOGETHER:
-                out += shared.value.encode(waiting)
-                waiting, size = [], 0
-        return pa.array(out + shared.value.encode(waiting), pa.binary())
+        return shared.value.encode_column(texts).cast(pa.binary())
 
     def decode(ids: pa.Array) -> pa.Array:
         return pa.array([shared.value.decode(i.as_py() or b"") for i in ids], pa.string())

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitreach.llm import (bpe, decontamination, embedding_duplicates, near_duplicates, quality, surrogates, token_counts,
-                             toxicity)
+from transitreach.llm import (bpe, decontamination, embedding_duplicates, lexical_search, near_duplicates, packing, quality,
+                             surrogates, token_counts, toxicity)
 from transitreach.llm.grouping import written
+from transitreach.llm.token_rounds import SteppedBpe
 from transitreach.operators.joins import small_side
 
 #: Lowest score at which a document is predicted to carry label 1.
@@ -84,6 +85,20 @@ def encoding_digests(spark: SparkSession, folder: str) -> DataFrame:
                     F.sha2(decode(ids).cast("binary"), 256).alias("decoded_sha256")))
 
 
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.ranked_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pieces of all documents, each closed by token 1, in training sequences of 2048 tokens."""
+    encode, _ = bpe.word_bpe(spark, kind=SteppedBpe)
+    ids = F.concat(encode("text"), F.lit((1).to_bytes(4, "little")))
+    pieces = packing.packed(table(spark, folder, "documents").select("doc_id", ids.alias("ids")))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), F.col("tokens").alias("doc_tokens"),
+                         "sequence_id", "offset")
+
+
 def token_length_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Word-piece length of every document, with the length band that a batch planner would use."""
     count = token_counts.token_lengths(spark, token_counts.pieces_of_model())

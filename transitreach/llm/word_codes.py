@@ -2,7 +2,7 @@
 
 A word's code is a polynomial over its bytes modulo 2**64, so every word of a
 batch comes out of one running sum, and so do the codes of word beginnings.
-A-Z count as a-z. Two different words share a code with a chance of about 2**-64.
+A-Z count as a-z unless an alphabet tells them apart. Two different words share a code with a chance of about 2**-64.
 """
 
 from __future__ import annotations
@@ -35,16 +35,19 @@ class Alphabet:
     values: np.ndarray
 
     @classmethod
-    def without(cls, separators: bytes) -> Alphabet:
+    def without(cls, separators: bytes, fold: bool = True) -> Alphabet:
         inside = np.ones(256, bool)
         inside[list(separators)] = False
         values = mix(np.arange(1, 257, dtype=np.uint64))
-        values[ord("A"):ord("Z") + 1] = values[ord("a"):ord("z") + 1]
+        if fold:
+            values[ord("A"):ord("Z") + 1] = values[ord("a"):ord("z") + 1]
         return cls(inside, values)
 
 
 #: Words end at ASCII white space only.
 SPACED = Alphabet.without(b"\t\n\v\f\r ")
+#: The same, with A-Z apart from a-z.
+SPACED_EXACT = Alphabet.without(b"\t\n\v\f\r ", fold=False)
 #: Words are runs of ASCII letters, digits and any non-ASCII characters.
 ALPHANUMERIC = Alphabet.without(bytes(b for b in range(128) if not chr(b).isalnum()))
 
@@ -95,17 +98,23 @@ def split_words(data: np.ndarray, texts: np.ndarray, alphabet: Alphabet) -> Word
     return Words(data, texts, np.searchsorted(starts, texts), starts, np.flatnonzero(closes) + 1, sums)
 
 
+def _string_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes behind a string column, and where each row starts in them, with the end last. A null is an empty text."""
+    column = column.fill_null("") if column.null_count else column
+    if not len(column):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
+    offsets = np.frombuffer(column.buffers()[1], np.int64 if pa.types.is_large_string(column.type) else np.int32)
+    return (np.frombuffer(column.buffers()[2] or b"", np.uint8),
+            offsets[column.offset: column.offset + len(column) + 1].astype(np.int64))
+
+
 def text_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a string column into runs of whole texts of about SLICE_BYTES together.
 
     Yields first row, row after the last, the bytes, and where each text starts
     in them with the total length last. A null is an empty text.
     """
-    column = column.fill_null("") if column.null_count else column
-    wide = pa.types.is_large_string(column.type)
-    offsets = np.frombuffer(column.buffers()[1], np.int64 if wide else np.int32) if len(column) else np.zeros(1)
-    offsets = offsets[column.offset: column.offset + len(column) + 1].astype(np.int64)
-    whole = np.frombuffer(column.buffers()[2] or b"", np.uint8) if len(column) else np.zeros(0, np.uint8)
+    whole, offsets = _string_buffers(column)
     low = 0
     while low < len(column):
         high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + SLICE_BYTES, "right")) - 1)
@@ -113,6 +122,37 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
         low = high
 
 
+def _next_break(whole: np.ndarray, offsets: np.ndarray, low: int, high: int) -> int:
+    """Where to cut near ``high``: at white space or between two texts, as far on as that needs."""
+    if high >= offsets[-1]:
+        return int(offsets[-1])
+    tail = max(low + 1, high - 4096)
+    spaces = np.flatnonzero(~SPACED.inside[whole[tail:high]])
+    if len(spaces):
+        return tail + int(spaces[-1])
+    until = int(offsets[np.searchsorted(offsets, high)])
+    for start in range(high, until, SLICE_BYTES):
+        spaces = np.flatnonzero(~SPACED.inside[whole[start: min(until, start + SLICE_BYTES)]])
+        if len(spaces):
+            return start + int(spaces[0])
+    return until
+
+
+def spaced_slices(column: pa.Array) -> Iterator[tuple[int, Words]]:
+    """Runs of characters between ASCII white space, from about SLICE_BYTES of a string column at a time.
+
+    Yields the row of the first text in the slice, and the runs. A text longer than a slice goes on in the next.
+    """
+    whole, offsets = _string_buffers(column)
+    low = int(offsets[0])
+    while low < offsets[-1]:
+        high = _next_break(whole, offsets, low, low + SLICE_BYTES)
+        first = int(np.searchsorted(offsets, low, "right")) - 1
+        last = int(np.searchsorted(offsets, high))
+        yield first, split_words(whole[low:high], offsets[first: last + 1].clip(low, high) - low, SPACED_EXACT)
+        low = high
+
+
 def word_slices(column: pa.Array, alphabet: Alphabet) -> Iterator[tuple[int, int, Words]]:
     """The words of a string column, slice by slice."""
     for low, high, data, texts in text_slices(column):
