@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitreach.llm.grouping import limit_batches
-from transitreach.llm.word_codes import ALPHANUMERIC, Words, word_slices
+from transitreach.llm.word_codes import ALPHANUMERIC, Words, mix, word_slices
 
 #: Bytes of a word's beginning that make a feature each; None is the whole word.
 PREFIXES = (4, 5, 6, None)
@@ -164,19 +164,47 @@ def _training_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                     ["code", "label", "key"])
 
 
-def _contexts(cues: np.ndarray, around: int):
-    """Words near a cue, and as many from the start of each text, as rows of feature codes."""
+def _holding(words: Words, codes: np.ndarray, cues: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's text, and whether it holds a cue in a toxic text."""
+    text = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
+    return text, np.isin(codes.view(np.int64), cues).any(1) & (labels[text] == 1)
+
+
+def _toxic_features(cues: np.ndarray):
+    """Every distinct feature of words that hold a cue."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            labels = batch.column("label").to_numpy()
+            for low, high, words in word_slices(batch.column("text"), ALPHANUMERIC):
+                codes = features(words)
+                toxic = _holding(words, codes, cues, labels[low:high])[1]
+                yield pa.RecordBatch.from_arrays([pa.array(np.unique(codes[toxic]).view(np.int64))], ["code"])
+    return run
+
+
+def _contexts(cues: np.ndarray, alike: np.ndarray, around: int):
+    """Words to train on, as rows of feature codes.
+
+    They are the words near a cue, some stretches from anywhere in each text, and every different clean
+    word that shares a feature with a toxic one.
+    """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels = batch.column("label").to_numpy()
-            for low, _, words in word_slices(batch.column("text"), ALPHANUMERIC):
+            for low, high, words in word_slices(batch.column("text"), ALPHANUMERIC):
                 codes = features(words)
-                toxic = np.isin(codes.view(np.int64), cues).any(1)
-                text = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
-                toxic &= labels[low + text] == 1
-                near = np.convolve(toxic, np.ones(2 * around + 1), "same")[: len(toxic)] > 0 if len(toxic) else toxic
+                text, toxic = _holding(words, codes, cues, labels[low:high])
+                if not len(text):
+                    continue
+                near = np.convolve(toxic, np.ones(2 * around + 1), "same")[: len(toxic)] > 0
                 place = np.arange(len(text)) - words.bounds[text]
-                kept = np.flatnonzero(near | (place < 4 * around))
+                stretches = -(-np.diff(words.bounds)[text] // around)
+                drawn = mix(codes[np.arange(len(text)) - place % around, -1] + (place // around).astype(np.uint64))
+                like = np.flatnonzero(np.isin(codes.view(np.int64), alike).any(1))
+                once = np.unique(np.stack([text[like], codes[like, -1].view(np.int64)]), axis=1, return_index=True)[1]
+                chosen = near | (drawn % stretches.astype(np.uint64) < 4)
+                chosen[like[once]] = True
+                kept = np.flatnonzero(chosen)
                 new = np.ones(len(kept), bool)
                 new[1:] = (np.diff(kept) > 1) | (np.diff(text[kept]) > 0)
                 yield pa.RecordBatch.from_arrays(
@@ -207,7 +235,8 @@ def learn_toxicity(labelled: DataFrame, text_column: str = "text", label_column:
 
     Words get their labels first: a feature is a cue if it is at least 50 times as frequent among
     toxic texts and explains ``least_texts`` of them that no stronger cue does. The field is then
-    trained on the words around cues and on the first words of all texts. About ``most_texts`` texts
+    trained on the words around cues, on stretches from all over the texts, and on clean words that begin
+    like toxic ones. About ``most_texts`` texts
     of each label are used, chosen by a hash of the text; rows without a label or a text teach
     nothing. Without toxic texts every score is near 0.
     """
@@ -223,7 +252,9 @@ def learn_toxicity(labelled: DataFrame, text_column: str = "text", label_column:
     pairs = found.filter("label = 1").join(cues, "code").select("code", "key").distinct().toArrow()
     known = np.stack([pairs.column(c).to_numpy() for c in ("code", "key")], 1) if len(pairs) else np.zeros((0, 2), int)
     chosen = np.array(_explaining(known, least_texts), np.int64)
-    parts = sample.mapInArrow(_contexts(chosen, around), "codes binary, first binary, toxic binary").toArrow()
+    alike = sample.filter("label = 1").mapInArrow(_toxic_features(chosen), "code long").distinct().toArrow()
+    alike = alike.column("code").to_numpy()
+    parts = sample.mapInArrow(_contexts(chosen, alike, around), "codes binary, first binary, toxic binary").toArrow()
     codes, first, toxic = (np.frombuffer(b"".join(parts.column(c).to_pylist()), kind)
                            for c, kind in (("codes", np.uint64), ("first", bool), ("toxic", bool)))
     if not len(first):
