@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -112,28 +113,29 @@ def _filed(shared):
         for whole in batches:
             for low in range(0, whole.num_rows, BLOCK):
                 batch = whole.slice(low, BLOCK)
-                vectors = _unit(_dense(batch.column("vector")))
+                raw = _dense(batch.column("vector"))
+                vectors = _unit(raw)
                 own, visits = shared.value.lists(vectors)
                 query, list_ = np.nonzero(visits)
                 rows = np.concatenate([np.arange(len(own)), query])
-                packed = [v.tobytes() for v in vectors]
+                packed = [v.tobytes() for v in raw]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(c).take(pa.array(rows)) for c in ("label", "vertex", "copies")]
+                    [batch.column(c).take(pa.array(rows)) for c in ("label", "size", "vertex", "copies")]
                     + [pa.array(np.concatenate([own, list_]), pa.int64()), pa.array(np.arange(len(rows)) >= len(own)),
                        pa.array([packed[r] for r in rows.tolist()], pa.binary())],
-                    ["label", "vertex", "copies", "list", "asks", "unit"])
+                    ["label", "size", "vertex", "copies", "list", "asks", "vector"])
     return run
 
 
-_TASK = ["label", "list", "filed_block", "asking_block"]
+_TASK = ["label", "size", "list", "filed_block", "asking_block"]
 
 
-def _compared(shared, cosine: float):
+def _compared(shared, cosine: float, kind: type):
     """Links of each asking vector within a task, counted, and a spanning forest of them."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         quantiser = shared.value
         for table in whole_groups(batches, _TASK):
-            units = binary_rows(table.column("unit"), np.float64)[0].reshape(table.num_rows, -1)
+            units = _unit(binary_rows(table.column("vector"), kind)[0].reshape(table.num_rows, -1))
             vertex, copies, asks, lists = (table.column(c).to_numpy() for c in ("vertex", "copies", "asks", "list"))
             starts = run_starts(table, _TASK)
             counts, edges = [], []
@@ -167,32 +169,15 @@ def _compared(shared, cosine: float):
     return run
 
 
-def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding",
-                           label_column: str = "label", cosine: float = 0.98, fit_on: int = 20_000) -> DataFrame:
-    """Link vectors of the same label whose cosine is ``cosine`` or more.
+def _links(classes: DataFrame, longest: int, count: int, cosine: float, fit_on: int) -> DataFrame:
+    """Links among ``count`` classes of vectors, none of which is longer than ``longest``.
 
-    Returns one row for each input row: the id, n_links (other rows linked directly), component_id
-    (smallest id reachable over links) and kept (the row's id is that smallest id). Vectors that are
-    null, zero, of another length than most, or that hold a null or a non-finite component link with
-    nothing, and so do rows without a label. A row without an id counts as a link of others and gets
-    the component of its links. The quantiser is fitted on about ``fit_on`` vectors; all are indexed.
+    Shorter ones are filled up with zeros, which changes no cosine, and only meet those of their own length.
     """
-    spark = vectors.sparkSession
-    rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(label_column).cast("long").alias("label"),
-                          F.col(vector_column).cast("array<double>").alias("vector"))
-    length = rows.filter("size(vector) > 0").groupBy(F.size("vector").alias("size")).count() \
-        .orderBy(F.desc("count"), "size").first()
-    usable = (F.col("label").isNotNull() & (F.size("vector") == (length["size"] if length else -1))
-              & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-              & F.exists("vector", lambda x: x != 0))
-    classes = written(rows.filter(usable).groupBy("label", "vector")
-                      .agg(F.count("*").alias("copies"), F.min("id").alias("first_id"))
-                      .withColumn("vertex", F.monotonically_increasing_id()), "vector-classes")
-    count = classes.count()
-    result = rows.withColumn("usable", F.coalesce(usable, F.lit(False)))
-    if not count:
-        return result.select(F.col("id").alias(id_column), F.lit(0).cast("long").alias("n_links"),
-                             F.col("id").alias("component_id"), F.lit(True).alias("kept"))
+    spark = classes.sparkSession
+    kind = classes.schema["vector"].dataType.elementType.simpleString()
+    zeros = F.array_repeat(F.lit(0).cast(kind), F.lit(longest) - F.size("vector"))
+    classes = classes.withColumn("vector", F.concat("vector", zeros))
     sample = classes.filter(F.pmod(F.xxhash64("vertex"), F.lit(1_000_003)) <= 1_000_003 * min(1.0, fit_on / count))
     fitted = sample.select("vector").toArrow().column("vector").combine_chunks()
     if not len(fitted):
@@ -200,20 +185,50 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector
     quantiser = fit_quantiser(_unit(_dense(fitted)), int(min(1_024, max(1, (count / 10) ** 0.5))), cosine)
     shared = spark.sparkContext.broadcast(quantiser)
 
-    filed = classes.select("label", "vertex", "copies", "vector").mapInArrow(
-        _filed(shared), "label long, vertex long, copies long, list long, asks boolean, unit binary")
-    sizes = filed.groupBy("label", "list").agg(
+    filed = classes.select("label", "size", "vertex", "copies", "vector").mapInArrow(
+        _filed(shared), "label long, size int, vertex long, copies long, list long, asks boolean, vector binary")
+    keys = ["label", "size", "list"]
+    sizes = filed.groupBy(*keys).agg(
         F.ceil(F.count_if(~F.col("asks")) / BLOCK).cast("int").alias("filed_blocks"),
         F.ceil(F.count_if("asks") / BLOCK).cast("int").alias("asking_blocks"))
     own = F.when(F.col("asks"), F.pmod(F.xxhash64("vertex"), "asking_blocks")) \
         .otherwise(F.pmod(F.xxhash64("vertex"), "filed_blocks")).cast("int")
     others = F.sequence(F.lit(0), F.when(F.col("asks"), F.col("filed_blocks")).otherwise(F.col("asking_blocks")) - 1)
-    tasks = (filed.join(sizes.filter("filed_blocks > 0 and asking_blocks > 0"), ["label", "list"])
+    tasks = (filed.join(sizes.filter("filed_blocks > 0 and asking_blocks > 0"), keys)
              .withColumn("own", own).withColumn("other", F.explode(others))
              .withColumn("filed_block", F.when(F.col("asks"), F.col("other")).otherwise(F.col("own")))
              .withColumn("asking_block", F.when(F.col("asks"), F.col("own")).otherwise(F.col("other")))
-             .select(*_TASK, "vertex", "copies", "asks", "unit").repartition(*_TASK).sortWithinPartitions(*_TASK))
-    found = written(tasks.mapInArrow(_compared(shared, cosine), "a long, b long, links long"), "vector-links")
+             .select(*_TASK, "vertex", "copies", "asks", "vector").repartition(*_TASK).sortWithinPartitions(*_TASK))
+    number = np.float32 if kind == "float" else np.float64
+    return written(tasks.mapInArrow(_compared(shared, cosine, number), "a long, b long, links long"), "vector-links")
+
+
+def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding",
+                           label_column: str = "label", cosine: float = 0.98, fit_on: int = 20_000) -> DataFrame:
+    """Link vectors of the same label and length whose cosine is ``cosine`` or more.
+
+    Returns one row for each input row: the id, n_links (other rows linked directly), component_id
+    (smallest id reachable over links) and kept (the row's id is that smallest id). Vectors that are
+    null, empty, zero, or that hold a null or a non-finite component link with nothing, and so do rows
+    without a label. A row without an id counts as a link of others and gets the component of its
+    links. A quantiser is fitted on about ``fit_on`` vectors for each doubling of the length; all are indexed.
+    """
+    kind = "float" if vectors.schema[vector_column].dataType.simpleString() == "array<float>" else "double"
+    rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(label_column).cast("long").alias("label"),
+                          F.col(vector_column).cast(f"array<{kind}>").alias("vector"))
+    usable = (F.col("label").isNotNull() & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+              & F.exists("vector", lambda x: x != 0))
+    classes = written(rows.filter(usable).groupBy("label", "vector")
+                      .agg(F.count("*").alias("copies"), F.min("id").alias("first_id"))
+                      .withColumn("vertex", F.monotonically_increasing_id()).withColumn("size", F.size("vector"))
+                      .withColumn("doubling", F.ceil(F.log2("size")).cast("int")), "vector-classes")
+    bands = classes.groupBy("doubling").agg(F.max("size").alias("longest"), F.count("*").alias("count")).collect()
+    result = rows.withColumn("usable", F.coalesce(usable, F.lit(False)))
+    if not bands:
+        return result.select(F.col("id").alias(id_column), F.lit(0).cast("long").alias("n_links"),
+                             F.col("id").alias("component_id"), F.lit(True).alias("kept"))
+    parts = [_links(classes.filter(F.col("doubling") == band.doubling), band.longest, band["count"], cosine, fit_on) for band in bands]
+    found = reduce(DataFrame.union, parts)
 
     linked = connected_components(found.filter("b is not null").select("a", "b")) \
         .join(classes.select("vertex", "first_id"), "vertex")
