@@ -17,6 +17,7 @@ from heapq import heappop, heappush
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +30,9 @@ _CONTROLS = "".join(map(chr, range(28, 32)))
 _SPACES = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _SPACE = regex.compile("[" + "".join(map(chr, _SPACES)) + "]+")
 #: Runs of characters whose ids each Python worker remembers, beyond those of the text at hand.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 #: New runs that are merged together.
-TOGETHER = 100_000
+TOGETHER = 50_000
 
 
 def byte_letters() -> list[str]:
@@ -227,17 +228,21 @@ class WordBpe:
         return " ".join([self.strings[i] for i in np.frombuffer(packed, "<u4").tolist()])
 
 
-def word_bpe(spark: SparkSession, path: str | None = None, kind: type[WordBpe] = WordBpe):
-    """(encode, decode) as column functions for the tokenizer file at ``path``.
-
-    ``path`` defaults to word_bpe_49k.json in the folder named by TOKENIZER_DIR. encode turns text
-    into packed little-endian unsigned 32-bit ids, as np.frombuffer(ids, "<u4") reads them; the
-    strings of special tokens in a text become those tokens, and none are added. decode turns such
-    ids into text. Null and empty texts have no ids, and no ids decode to an empty text.
-    """
+def shared_bpe(spark: SparkSession, path: str | None = None, kind: type[WordBpe] = WordBpe) -> Broadcast:
+    """The tokenizer file at ``path`` for use on executors; by default word_bpe_49k.json in the folder named by TOKENIZER_DIR."""
     limit_batches(spark)
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
-        shared = spark.sparkContext.broadcast(kind(file.read()))
+        return spark.sparkContext.broadcast(kind(file.read()))
+
+
+def word_bpe(spark: SparkSession, path: str | None = None):
+    """(encode, decode) as column functions for a tokenizer file, as shared_bpe() finds it.
+
+    encode turns text into packed little-endian unsigned 32-bit ids, as np.frombuffer(ids, "<u4") reads
+    them; the strings of special tokens in a text become those tokens, and none are added. decode turns
+    such ids into text. Null and empty texts have no ids, and no ids decode to an empty text.
+    """
+    shared = shared_bpe(spark, path)
 
     def encode(texts: pa.Array) -> pa.Array:
         return shared.value.encode_column(texts).cast(pa.binary())

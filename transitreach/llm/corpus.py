@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,9 +94,12 @@ def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pieces of all documents, each closed by token 1, in training sequences of 2048 tokens."""
-    encode, _ = bpe.word_bpe(spark, kind=SteppedBpe)
-    ids = F.concat(encode("text"), F.lit((1).to_bytes(4, "little")))
-    pieces = packing.packed(table(spark, folder, "documents").select("doc_id", ids.alias("ids")))
+    shared, closing = bpe.shared_bpe(spark, kind=SteppedBpe), (1).to_bytes(4, "little")
+
+    def encode(texts: pa.Array) -> pa.Array:
+        return pc.binary_join_element_wise(shared.value.encode_column(texts).cast(pa.binary()), closing, b"")
+
+    pieces = packing.packed(table(spark, folder, "documents"), ids_column="text", encode=encode)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), F.col("tokens").alias("doc_tokens"),
                          "sequence_id", "offset")
 

@@ -11,7 +11,7 @@ window is ever gathered anywhere.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -161,13 +161,13 @@ def plan_windows(histogram: np.ndarray) -> Plan:
                 last + np.cumsum([0, *powers]))
 
 
-def _ranked(window: int):
-    """Length of each document, and its rank among equal rests and full windows of this task."""
+def _ranked(window: int, encode: Callable[[pa.Array], pa.Array] | None):
+    """Ids and length of each document, and its rank among equal rests and full windows of this task."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, windows, part = np.zeros(window, np.int64), 0, TaskContext.get().partitionId()
         for batch in batches:
-            size = binary_rows(batch.column("ids"), np.uint32)[1]
-            size = np.diff(size)
+            ids = encode(batch.column("ids")) if encode else batch.column("ids").fill_null(b"")
+            size = np.diff(binary_rows(ids, np.uint32)[1])
             rest, full = size % window, size // window
             order = np.argsort(rest, kind="stable")
             counts = np.bincount(rest, minlength=window)
@@ -177,8 +177,8 @@ def _ranked(window: int):
                    "first_window": windows + np.cumsum(full) - full, "windows": full}
             seen += counts
             windows += int(full.sum())
-            yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array(v, pa.int64()) for v in own.values())],
-                                             [*batch.schema.names, *own])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), ids, *(pa.array(v, pa.int64()) for v in own.values())],
+                                             ["id", "ids", *own])
     return run
 
 
@@ -222,19 +222,20 @@ def _cut(shared, filled: int):
     return run
 
 
-def packed(documents: DataFrame, id_column: str = "doc_id", ids_column: str = "ids", window: int = 2048) -> DataFrame:
+def packed(documents: DataFrame, id_column: str = "doc_id", ids_column: str = "ids", window: int = 2048,
+           encode: Callable[[pa.Array], pa.Array] | None = None) -> DataFrame:
     """Pieces of documents, each with its place in a training sequence of ``window`` tokens.
 
-    ids_column holds packed little-endian unsigned 32-bit ids. Returns one row per piece: the id, start
+    ids_column holds packed little-endian unsigned 32-bit ids, or what ``encode`` turns into such. Returns one row per piece: the id, start
     (tokens of its document before it), length, ids, tokens (of the whole document), sequence_id (from 0
     without gaps) and offset in that sequence. Every token is in exactly one piece, and sequences are full
     but for a last few, whose lengths are powers of two. Documents without ids have no piece; rows that
     share an id, or have none, are packed one by one.
     """
     spark = documents.sparkSession
-    rows = documents.select(F.col(id_column).alias("id"), F.coalesce(ids_column, F.lit(b"")).alias("ids"))
+    rows = documents.select(F.col(id_column).alias("id"), F.col(ids_column).alias("ids"))
     kind = rows.schema["id"].dataType.simpleString()
-    ranked = written(rows.mapInArrow(_ranked(window), f"id {kind}, ids binary, part long, rest long, rank long, "
+    ranked = written(rows.mapInArrow(_ranked(window, encode), f"id {kind}, ids binary, part long, rest long, rank long, "
                                      "first_window long, windows long"), "token-ids")
     cells = written(ranked.groupBy("part", "rest").agg(F.count("*").alias("documents"), F.sum("windows").alias("full")), "rests")
     histogram = np.zeros(window, np.int64)
