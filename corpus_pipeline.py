@@ -57,12 +57,9 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def with_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add packed token ids, their number, and whether they decode to as many vocabulary strings."""
-    encode, decode = bpe.word_bpe(spark)
-    encoded = docs.withColumn("token_ids", encode("text"))
-    strings = F.when(F.octet_length("token_ids") > 0, F.size(F.split(decode("token_ids"), " "))).otherwise(0)
-    return encoded.withColumn("n_tokens", bpe.token_count(F.col("token_ids"))) \
-        .withColumn("decodes", strings == F.col("n_tokens"))
+    """Add packed token ids and their number."""
+    encode, _ = bpe.word_bpe(spark)
+    return docs.withColumn("token_ids", encode("text")).withColumn("n_tokens", bpe.token_count(F.col("token_ids")))
 
 
 STAGES = [

@@ -129,3 +129,14 @@ def test_quality_rules_generalise(spark):
     scores = [r.quality_score for r in quality.with_quality(rows(spark, tested), model).orderBy("doc_id").collect()]
     assert np.mean(np.array(scores[:50]) >= 0.5) > 0.95 and np.mean(np.array(scores[50:100]) < 0.5) > 0.95
     assert all(0 <= s <= 1 for s in scores)
+
+
+def test_clean_words_late_in_a_text_count(spark):
+    # "grumpf" is a made-up insult; "grumpy" is clean and comes late in long clean texts.
+    rng = random.Random(9)
+    labels = [i % 2 for i in range(200)]
+    texts = [sentence(rng, 60) + (" grumpf " if bad else " grumpy ") + sentence(rng, 10) for bad in labels]
+    tagger = toxicity.learn_toxicity(rows(spark, texts, label=labels), label_column="label")
+    new = [sentence(rng, 20) + word + sentence(rng, 20) for word in (" grumpy ", " grumpf ") for _ in range(20)]
+    found = toxicity.with_toxicity(rows(spark, new), tagger).orderBy("doc_id").collect()
+    assert [r.toxicity.score >= 0.3 for r in found] == [False] * 20 + [True] * 20
