@@ -34,9 +34,15 @@ def with_calendar(df: DataFrame, date_col: str, hour_col: str, bands=P.DEFAULT_B
 
 # ----------------------------------------------------------------------------- ferry
 
+def blanks_as_null(boardings: DataFrame) -> DataFrame:
+    """Ferry rows with null for text that is empty, only spaces or exactly 'NA'; other text stays as it is."""
+    return boardings.withColumns({c: F.when((F.trim(c) != "") & (F.col(c) != "NA"), F.col(c))
+                                  for c in ("date", "route", "direction", "stop", "type_day")})
+
+
 def ferry_ingest(boardings: DataFrame) -> DataFrame:
-    """Typed ferry rows with validity flags; nothing is dropped."""
-    return boardings.select(
+    """Typed ferry rows with validity flags; nothing is dropped. Blank text and 'NA' are null."""
+    return blanks_as_null(boardings).select(
         "date", us_date(F.col("date")).alias("parsed_date"), "hour", "route", "direction",
         "stop", "boardings", "type_day",
     ).withColumns({

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .names import most_similar
+
 CITY_OPERATOR = "City Ferry"
 
 
@@ -35,6 +37,17 @@ def landing_names_resolved(landings: DataFrame, aliases: DataFrame, boardings: D
         "landing_id", "name", "stop", F.coalesce(F.col("matched"), F.lit(False)).alias("matched"))
 
 
+def stop_name_suggestions(landings: DataFrame, aliases: DataFrame, boardings: DataFrame) -> DataFrame:
+    """For every name of :func:`unmatched_stop_names` the name on the other side that it most likely means."""
+    unmatched = unmatched_stop_names(landings, aliases, boardings).checkpoint()
+    rows = boardings.groupBy(F.col("stop").alias("candidate")).agg(F.count("*").alias("weight")).checkpoint()
+    landing_stops = resolve_names(city_landings(landings), aliases).select(F.col("stop").alias("candidate")).distinct() \
+        .join(rows, "candidate", "left")
+    parts = [most_similar(unmatched.filter(F.col("side") == side).select("name"), candidates).select(
+        F.lit(side).alias("side"), "name", "suggestion", "edits") for side, candidates in (("ridership", landing_stops), ("landing", rows))]
+    return parts[0].union(parts[1])
+
+
 def unmatched_stop_names(landings: DataFrame, aliases: DataFrame, boardings: DataFrame) -> DataFrame:
     """Ridership stops with no city landing, and city landings with no ridership stop."""
     resolved = resolve_names(city_landings(landings), aliases).select("stop").distinct()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import sum_or_zero
 from ..functions.timeparse import us_date
-from .classify import feed_ingest
+from .classify import blanks_as_null, feed_ingest
 
 
 def _distinct_with_copies(df: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def feed_quality_report(feed: DataFrame) -> DataFrame:
 
 def ferry_quality_report(boardings: DataFrame) -> DataFrame:
     """Per stop text: rows, unusable dates, bad hours, null boardings, repeats, day-type mismatches."""
-    copies = _distinct_with_copies(boardings)
+    copies = _distinct_with_copies(blanks_as_null(boardings))
     parsed = us_date(F.col("date"))
     typed = copies.withColumns({
         "parsed_date": parsed,

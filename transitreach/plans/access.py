@@ -23,6 +23,7 @@ from ..operators import ridership as R
 from ..operators import scanline as SL
 from ..operators import spatial as SP
 from ..operators.joins import small_side
+from ..operators.outlines import piece_outlines
 from ..sources.tables import Tables
 from .ridership import (FERRY_CLASSIFIED_SQL, LANDING_HOURLY_WIDE_SQL, RIDERSHIP_EXTRACT_SQL, STOP_TOTALS_SQL,
                         SUBWAY_CLASSIFIED_SQL)
@@ -122,20 +123,14 @@ class Study:
 
     def clipped_pieces(self) -> DataFrame:
         """City tracts cut to the borough polygons, exactly: trapezoids of (tract, boro_code)."""
-        return self._once("clipped_pieces", lambda: O.shared_pieces(
-            tract_edges(self.city_tracts()), "tract", borough_edges(self.t), "boro_code").checkpoint(eager=True))
+        return self._once("clipped_pieces", lambda: O.without_rounding(O.shared_pieces(
+            tract_edges(self.city_tracts()), "tract", borough_edges(self.t), "boro_code").checkpoint(eager=True),
+            ["tract", "boro_code"]).checkpoint(eager=True))
 
     def borough_spans(self) -> DataFrame:
         return self._once("borough_spans", lambda: SL.polygon_intervals(
             borough_edges(self.t), ["boro_code"], self.h).checkpoint(eager=True))
 
-    def clipped_spans(self) -> DataFrame:
-        """(tract, boro_code, k, lo, hi): city tracts cut to the borough polygons."""
-        def build():
-            tracts = SL.polygon_intervals(tract_edges(self.city_tracts()), ["tract"], self.h)
-            return SL.intersect(tracts, self.borough_spans(), ["tract"], ["boro_code"]).checkpoint(eager=True)
-        return self._once("clipped_spans", build)
-
     def walk_spans(self, keys: list[str]) -> DataFrame:
         def build():
             pts = self.reached_points()
@@ -299,7 +294,6 @@ def station_boroughs(spark, base_dir):
 def clip_tracts_to_boroughs(spark, base_dir=None, h: float = STEP_FT):
     st = _study(spark, base_dir, h)
     areas = (st.clipped_pieces().groupBy("tract", "boro_code").agg(F.sum(O.piece_area()).alias("sq_ft"))
-             .filter(F.col("sq_ft") > O.ROUNDING_SQ_FT)
              .select("tract", "boro_code", (F.col("sq_ft") / SQ_FT_PER_SQ_MI).alias("sq_mi")))
     prof = st.city_tracts().select("tract", "residents", "workers", "population_e")
     return areas.join(prof, "tract").select("tract", "boro_code", "sq_mi", "residents", "workers", "population_e")
@@ -322,13 +316,35 @@ def region_tracts(spark, base_dir=None, h: float = STEP_FT):
     nodes = st.reached_points().dropDuplicates(["node_id"])
     subway = O.touching_discs(st.clipped_pieces(), ["tract"], station_points(st.t), [], SUBWAY_REACH_FT)
     ferry = O.touching_discs(st.clipped_pieces(), ["tract"], nodes, [], WALK_DISC_FT)
-    ferry_only = SL.touching(st.regions()["ferry_only"], [], st.clipped_spans().drop("boro_code"), ["tract"])
+    ferry_only = O.touching_uncovered(st.clipped_pieces(), ["tract"], nodes.select("x", "y"), WALK_DISC_FT,
+                                      station_points(st.t).select("x", "y"), SUBWAY_REACH_FT)
     out = subway.select(F.lit("subway").alias("region"), "tract").unionByName(
         ferry.select(F.lit("ferry").alias("region"), "tract")).unionByName(
         ferry_only.select(F.lit("ferry_only").alias("region"), "tract"))
     return out.join(prof, "tract").select("region", "tract", "residents", "workers", "population_e")
 
 
+def tract_outlines(spark, base_dir=None) -> DataFrame:
+    """Outline and area of what each city tract shares with the boroughs taken together, with its full census values."""
+    st = _study(spark, base_dir)
+    land = borough_edges(st.t).withColumn("boro_code", F.lit(0))
+    pieces = O.without_rounding(O.shared_pieces(tract_edges(st.city_tracts()), "tract", land, "boro_code").checkpoint(), ["tract"])
+    prof = st.city_tracts().select("tract", "residents", "workers", "population_e")
+    return piece_outlines(pieces, "tract").join(prof, "tract").select(
+        "tract", (F.col("sq_ft") / SQ_FT_PER_SQ_MI).alias("sq_mi"), "residents", "workers", "population_e", "geom_wkt")
+
+
+def tract_transit_distance(spark, base_dir=None):
+    """Nearest station and nearest city landing of every city tract, in feet from the clipped tract's nearest point."""
+    st = _study(spark, base_dir)
+    pieces = st.clipped_pieces()
+    stations = O.nearest_points(pieces, "tract", station_points(st.t), "gtfs_stop_id").withColumnRenamed("distance_ft", "station_ft")
+    landings = O.nearest_points(pieces, "tract", landing_points(st.t), "landing_id").withColumnRenamed("distance_ft", "landing_ft")
+    return (pieces.select("tract").distinct().join(st.city_tracts().select("tract", "population_e"), "tract")
+            .join(stations, "tract", "left").join(landings, "tract", "left")
+            .select("tract", "population_e", "gtfs_stop_id", "station_ft", "landing_id", "landing_ft"))
+
+
 def region_totals(selection: DataFrame) -> DataFrame:
     """Per region sums of a region-tract selection; every region present, 0 when it touches nothing."""
     sums = selection.groupBy("region").agg(sum_or_zero(F.col("residents")).alias("residents"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from ..operators import census as K
 from ..operators import landings as L
+from ..session import checkpoint_root
 from ..sources.tables import Tables
 
 
@@ -51,6 +52,12 @@ def landing_names_resolved(spark, base_dir):
     return L.landing_names_resolved(t.ferry_landings, t.landing_aliases, t.ferry_boardings)
 
 
+def stop_name_suggestions(spark, base_dir):
+    t = Tables(spark, base_dir)
+    checkpoint_root(spark)
+    return L.stop_name_suggestions(t.ferry_landings, t.landing_aliases, t.ferry_boardings)
+
+
 def unmatched_stop_names(spark, base_dir):
     t = Tables(spark, base_dir)
     return L.unmatched_stop_names(t.ferry_landings, t.landing_aliases, t.ferry_boardings)

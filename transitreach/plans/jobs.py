@@ -17,7 +17,7 @@ from ..functions.geometry import SRID_NAD83, SRID_STATE_PLANE_FT, SRID_WGS84
 from ..operators import classify as C
 from ..operators import ridership as R
 from ..operators.components import connected_components
-from ..operators.overlay import ROUNDING_SQ_FT, piece_area, piece_outline
+from ..operators.overlay import piece_area, piece_outline
 from ..sources.sinks import write_csv, write_layer, write_table
 from ..sources.tables import Tables
 from . import access as A
@@ -210,12 +210,36 @@ def study_refresh_job(spark, base_dir, out: str) -> DataFrame:
     return reduce(DataFrame.unionByName, reports)
 
 
+def landing_commute_flows_job(spark, base_dir, out: str) -> DataFrame:
+    write_table(A.landing_commute_flows(spark, base_dir), f"{out}/landing_commute_flows")
+    return _read(spark, f"{out}/landing_commute_flows")
+
+
+def landing_subway_comparison_job(spark, base_dir, out: str) -> DataFrame:
+    write_table(A.landing_subway_comparison(spark, base_dir), f"{out}/landing_subway_comparison")
+    return _read(spark, f"{out}/landing_subway_comparison")
+
+
+def tract_layers_job(spark, base_dir, out: str) -> DataFrame:
+    """The study's four tract layers, each as a map layer of its own: all clipped tracts, and those that touch each region."""
+    st = A.Study(spark, base_dir)
+    write_layer(A.tract_outlines(st), f"{out}/clipped", SRID_STATE_PLANE_FT)
+    clipped = _read(spark, f"{out}/clipped")
+    touching = A.region_tracts(st).select("region", "tract").checkpoint()
+    for region in ("subway", "ferry", "ferry_only"):
+        write_layer(clipped.drop("srid").join(touching.filter(F.col("region") == region), "tract", "left_semi"),
+                    f"{out}/{region}", SRID_STATE_PLANE_FT)
+    return reduce(DataFrame.union, [_read(spark, f"{out}/{layer}").select(
+        F.lit(layer).alias("layer"), "tract", "sq_mi", "residents", "workers", "population_e", "geom_wkt")
+        for layer in ("clipped", "subway", "ferry", "ferry_only")])
+
+
 def clip_tracts_job(spark, base_dir, out: str, h: float = A.STEP_FT) -> DataFrame:
     """Clipped tract pieces with their areas, and the clipped geometry as a layer."""
     st = A.Study(spark, base_dir, h)
     outlines = st.clipped_pieces().groupBy("tract", "boro_code").agg(
         F.sum(piece_area()).alias("sq_ft"), F.collect_list(piece_outline()).alias("pieces"))
-    layer = outlines.filter(F.col("sq_ft") > ROUNDING_SQ_FT).select(
+    layer = outlines.select(
         "tract", "boro_code", F.concat(F.lit("MULTIPOLYGON ("), F.array_join("pieces", ", "), F.lit(")")).alias("geom_wkt"))
     write_layer(layer, f"{out}/clipped_tracts", SRID_STATE_PLANE_FT)
     write_table(A.clip_tracts_to_boroughs(st), f"{out}/clipped_tract_areas")

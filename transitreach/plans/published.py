@@ -86,6 +86,18 @@ def clip_tracts_to_boroughs(spark, base_dir):
     return J.clip_tracts_job(spark, base_dir, new_work_dir(spark, "clip_tracts_to_boroughs"))
 
 
+def tract_layers(spark, base_dir):
+    return J.tract_layers_job(spark, base_dir, new_work_dir(spark, "tract_layers"))
+
+
+def landing_commute_flows(spark, base_dir):
+    return J.landing_commute_flows_job(spark, base_dir, new_work_dir(spark, "landing_commute_flows"))
+
+
+def landing_subway_comparison(spark, base_dir):
+    return J.landing_subway_comparison_job(spark, base_dir, new_work_dir(spark, "landing_subway_comparison"))
+
+
 def street_islands(spark, base_dir):
     return J.street_islands_job(spark, base_dir, new_work_dir(spark, "street_islands"))
 

@@ -260,11 +260,16 @@ _US_DATE = """CASE WHEN regexp_matches(date, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$')
               THEN TRY_CAST(split_part(date, '/', 3) || '-' || lpad(split_part(date, '/', 1), 2, '0')
                             || '-' || lpad(split_part(date, '/', 2), 2, '0') AS DATE) END"""
 
+# Ferry rows with blank text and 'NA' as null.
+_FERRY_FILLED = "(SELECT * REPLACE (" + ", ".join(
+    f"CASE WHEN trim({c}) <> '' AND {c} <> 'NA' THEN {c} END AS {c}" for c in ("date", "route", "direction", "stop", "type_day")
+) + ") FROM ferry_boardings)"
+
 FERRY_INGEST_SQL = f"""
 SELECT date, parsed_date, hour, route, direction, stop, boardings, type_day,
        parsed_date IS NOT NULL AS date_ok, coalesce(hour BETWEEN 0 AND 23, false) AS hour_ok,
        coalesce(boardings >= 0, false) AS boardings_ok
-FROM (SELECT *, {_US_DATE} AS parsed_date FROM ferry_boardings)
+FROM (SELECT *, {_US_DATE} AS parsed_date FROM {_FERRY_FILLED})
 """
 
 FEED_INGEST_SQL = f"""
@@ -296,8 +301,8 @@ LEFT JOIN keyed k ON c.month IS NOT DISTINCT FROM k.month
 """
 
 FERRY_QUALITY_REPORT_SQL = f"""
-WITH p AS (SELECT *, {_US_DATE} AS parsed_date FROM ferry_boardings),
-uniq AS (SELECT stop, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM ferry_boardings) GROUP BY stop)
+WITH p AS (SELECT *, {_US_DATE} AS parsed_date FROM {_FERRY_FILLED}),
+uniq AS (SELECT stop, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM {_FERRY_FILLED}) GROUP BY stop)
 SELECT p.stop, count(*) AS rows,
        count(*) FILTER (WHERE parsed_date IS NULL) AS bad_date,
        count(*) FILTER (WHERE NOT coalesce(hour BETWEEN 0 AND 23, false)) AS bad_hour,
@@ -306,7 +311,7 @@ SELECT p.stop, count(*) AS rows,
        count(*) FILTER (WHERE parsed_date IS NOT NULL AND NOT coalesce(
            type_day = CASE WHEN dayofweek(parsed_date) IN (0, 6) THEN 'Weekend' ELSE 'Weekday' END, false))
          AS day_type_mismatch
-FROM p JOIN uniq u ON p.stop = u.stop GROUP BY p.stop
+FROM p JOIN uniq u ON p.stop IS NOT DISTINCT FROM u.stop GROUP BY p.stop
 """
 
 UNMATCHED_FEED_COMPLEXES_SQL = """

@@ -26,6 +26,8 @@ from ..sources.tables import SCHEMAS
 
 LOADED_COLUMNS = ["transit_time", "transit_mode", "station_complex_id", "station_complex", "payment_method",
                   "fare_class_category", "riders", "transfers"]
+LOADED_SCHEMA = ("transit_time timestamp_ntz, transit_mode string, station_complex_id string, station_complex string, "
+                 "payment_method string, fare_class_category string, riders bigint, transfers double, month date")
 UPSERT_KEY = ["transit_time", "station_complex_id", "fare_class_category"]
 
 
@@ -81,11 +83,14 @@ def incremental_load(spark: SparkSession, source: str, target: str, checkpoint:
     q = (rows.writeStream.foreachBatch(lambda df, _id: append_new_rows(df, target))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
+    # A feed without usable rows still leaves a table, with no rows in it.
+    spark.createDataFrame([], LOADED_SCHEMA).write.mode("append").partitionBy("month").parquet(target)
     return read_loaded(spark, target)
 
 
 def read_loaded(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*LOADED_COLUMNS)
+    """The loaded table, read by its declared schema."""
+    return spark.read.schema(LOADED_SCHEMA).parquet(target).select(*LOADED_COLUMNS)
 
 
 def complex_totals(rows: DataFrame) -> DataFrame:
