@@ -8,6 +8,9 @@ ever gathered in one place, and about log(n) rounds suffice.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,3 +50,28 @@ def connected_components(links: DataFrame) -> DataFrame:
                                                 F.struct(F.col("v").alias("u"), F.col("least").alias("v")))).alias("e"))
                  .select("e.*").filter("u != v").distinct().checkpoint())
     raise RuntimeError(f"components did not settle in {MAX_ROUNDS} rounds")
+
+
+def local_components(links: DataFrame, most: int = 100_000) -> DataFrame:
+    """As connected_components(), in one task when there are at most ``most`` links, which saves the rounds."""
+    kept = links.select("a", "b").checkpoint()
+    if kept.limit(most + 1).count() > most:
+        return connected_components(kept)
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        above: dict[int, int] = {}
+
+        def root(vertex: int) -> int:
+            while above.setdefault(vertex, vertex) != vertex:
+                above[vertex] = vertex = above[above[vertex]]
+            return vertex
+
+        for batch in batches:
+            for a, b in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist()):
+                if a is not None and b is not None and a != b:
+                    low, high = sorted((root(a), root(b)))
+                    above[high] = low
+        yield pa.RecordBatch.from_arrays([pa.array(list(above), pa.int64()), pa.array([root(v) for v in list(above)], pa.int64())],
+                                         ["vertex", "root"])
+
+    return kept.repartition(1).mapInArrow(label, "vertex long, root long")

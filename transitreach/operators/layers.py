@@ -1,5 +1,4 @@
-"""Geometry layers: ingest to the nested ``geom`` form and WKT output of
-discs and scanline regions."""
+"""Geometry layers: ingest to the nested ``geom`` form and WKT output of discs."""
 
 from __future__ import annotations
 
@@ -9,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.geometry import SRID_NAD83, SRID_STATE_PLANE_FT, SRID_WGS84, geom_from_wkt
-from .scanline import DEFAULT_STEP_FT
 
 # Coordinate system of each input layer's WKT.
 LAYER_SRID = {
@@ -40,18 +38,3 @@ def disc_wkt(x: str = "x", y: str = "y", radius: float = 2640.0, sides: int = 64
         f"concat_ws(', ', transform(sequence(0, {sides}), i -> format_string('%.3f %.3f', "
         f"{x} + {radius} * cos((i % {sides}) * {step}), {y} + {radius} * sin((i % {sides}) * {step}))))")
     return F.concat(F.lit("POLYGON (("), pts, F.lit("))"))
-
-
-def spans_wkt(spans: DataFrame, keys: list[str], h: float = DEFAULT_STEP_FT, strip: int = 200) -> DataFrame:
-    """Scanline spans as MULTIPOLYGON pieces: one rectangle per span, grouped in strips of scanlines.
-
-    Rows: ``keys``, strip, geom_wkt (planar feet). Each strip is one row, so
-    a region is exported as bounded pieces rather than one huge outline.
-    """
-    x0 = F.col("k").cast("double") * h
-    x1 = x0 + h
-    rect = F.format_string("((%.3f %.3f, %.3f %.3f, %.3f %.3f, %.3f %.3f, %.3f %.3f))",
-                           x0, F.col("lo"), x1, F.col("lo"), x1, F.col("hi"), x0, F.col("hi"), x0, F.col("lo"))
-    s = spans.withColumns({"strip": F.floor(F.col("k") / strip).cast("long"), "_r": rect})
-    return s.groupBy(*keys, "strip").agg(
-        F.concat(F.lit("MULTIPOLYGON ("), F.concat_ws(", ", F.collect_list("_r")), F.lit(")")).alias("geom_wkt"))

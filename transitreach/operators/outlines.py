@@ -109,7 +109,12 @@ def joined_rings(columns: list[list[float]]) -> list[list[list[Point]]]:
 
     columns: x0, x1, low0, high0, low1 and high1 of the trapezoids, which don't overlap.
     """
-    rings = [r for r in map(_without_straight_corners, _loops(_sides(columns))) if len(r) > 2]
+    return polygons_within(_sides(columns))
+
+
+def polygons_within(sides: list[tuple[Point, Point]]) -> list[list[list[Point]]]:
+    """Polygons that lie on the left of the given sides, each as its outer ring and its holes."""
+    rings = [r for r in map(_without_straight_corners, _loops(sides)) if len(r) > 2]
     outer = sorted((r for r in rings if signed_area(r) > 0), key=signed_area)
     polygons = [[r] for r in outer]
     for hole in (r for r in rings if signed_area(r) < 0):
@@ -120,7 +125,8 @@ def joined_rings(columns: list[list[float]]) -> list[list[list[Point]]]:
     return polygons
 
 
-def _as_text(polygons: list[list[list[Point]]]) -> str:
+def outline_text(polygons: list[list[list[Point]]]) -> str:
+    """WKT of one or more polygons."""
     parts = ["(" + ", ".join("(" + ", ".join(f"{x!r} {y!r}" for x, y in [*ring, ring[0]]) + ")" for ring in polygon) + ")"
              for polygon in polygons]
     return f"POLYGON {parts[0]}" if len(parts) == 1 else "MULTIPOLYGON (" + ", ".join(parts) + ")"
@@ -137,7 +143,7 @@ def piece_outlines(pieces: DataFrame, key: str) -> DataFrame:
     def outline(group: pd.DataFrame) -> pd.DataFrame:
         polygons = joined_rings([group[c].tolist() for c in ("x0", "x1", "low0", "high0", "low1", "high1")])
         area = sum(signed_area(ring) for polygon in polygons for ring in polygon)
-        return pd.DataFrame({key: [group[key].iloc[0]], "sq_ft": [area], "geom_wkt": [_as_text(polygons)]} if polygons else
+        return pd.DataFrame({key: [group[key].iloc[0]], "sq_ft": [area], "geom_wkt": [outline_text(polygons)]} if polygons else
                             {key: [], "sq_ft": [], "geom_wkt": []})
 
     return pieces.select(key, "x0", "x1", "low0", "high0", "low1", "high1").groupBy(key).applyInPandas(

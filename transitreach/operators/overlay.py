@@ -24,7 +24,7 @@ ROUNDING_SQ_FT = 1e-3
 CONTACT_FT = 1e-5
 
 
-def _banded(df: DataFrame, low: Column, high: Column, name: str = "band", size: float = BAND_FT) -> DataFrame:
+def banded(df: DataFrame, low: Column, high: Column, name: str = "band", size: float = BAND_FT) -> DataFrame:
     return df.withColumn(name, F.explode(F.sequence(F.floor(low / size).cast("long"), F.floor(high / size).cast("long"))))
 
 
@@ -35,7 +35,7 @@ def _edges(edges: DataFrame, key: str, side: str) -> DataFrame:
         F.when(turned, F.col(b)).otherwise(F.col(a)).alias(f"{side}_{a}")
         for a, b in (("x0", "x1"), ("y0", "y1"), ("x1", "x0"), ("y1", "y0"))])
     slope = (F.col(f"{side}_y1") - F.col(f"{side}_y0")) / (F.col(f"{side}_x1") - F.col(f"{side}_x0"))
-    return _banded(e.withColumn(f"{side}_slope", slope), F.col(f"{side}_x0"), F.col(f"{side}_x1"))
+    return banded(e.withColumn(f"{side}_slope", slope), F.col(f"{side}_x0"), F.col(f"{side}_x1"))
 
 
 def _spans(slabs: DataFrame, edges: DataFrame, keys: list[str], key: str, side: str) -> DataFrame:
@@ -103,16 +103,16 @@ def without_rounding(pieces: DataFrame, keys: list[str]) -> DataFrame:
     return pieces.join(real.select(*keys), keys, "left_semi")
 
 
-def _celled(df: DataFrame, x: Column, y: Column, size: float) -> DataFrame:
+def celled(df: DataFrame, x: Column, y: Column, size: float) -> DataFrame:
     return df.withColumns({"column": F.floor(x / size).cast("long"), "row": F.floor(y / size).cast("long")})
 
 
 def _near_points(pieces: DataFrame, points: DataFrame, point_keys: list[str], reach: float) -> DataFrame:
     """Pieces beside every point that may be within ``reach``, with the point's px and py and its ``squared`` distance."""
     size = max(2_000.0, 2 * reach)
-    p = _celled(points.select(*point_keys, F.col("x").alias("px"), F.col("y").alias("py")), F.col("px"), F.col("py"), size)
-    near = _banded(pieces, F.col("x0") - reach, F.col("x1") + reach, "column", size)
-    near = _banded(near, F.least("low0", "low1") - reach, F.greatest("high0", "high1") + reach, "row", size)
+    p = celled(points.select(*point_keys, F.col("x").alias("px"), F.col("y").alias("py")), F.col("px"), F.col("py"), size)
+    near = banded(pieces, F.col("x0") - reach, F.col("x1") + reach, "column", size)
+    near = banded(near, F.least("low0", "low1") - reach, F.greatest("high0", "high1") + reach, "row", size)
     x, y, x0, x1, low0, low1, high0, high1 = map(F.col, ("px", "py", "x0", "x1", "low0", "low1", "high0", "high1"))
     share = (x - x0) / (x1 - x0)
     within = x.between(x0, x1) & y.between(low0 + share * (low1 - low0), high0 + share * (high1 - high0))

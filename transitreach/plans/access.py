@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from ..functions.geometry import STATE_PLANE, parts_area, SQ_FT_PER_SQ_MI
 from ..functions.numeric import ratio, sum_or_zero
+from ..operators import arcs as D
 from ..operators import census as K
 from ..operators import classify as C
 from ..operators import landings as L
 from ..operators import network as N
 from ..operators import overlay as O
 from ..operators import ridership as R
-from ..operators import scanline as SL
 from ..operators import spatial as SP
 from ..operators.joins import small_side
 from ..operators.outlines import piece_outlines
@@ -31,7 +31,6 @@ from .ridership import (FERRY_CLASSIFIED_SQL, LANDING_HOURLY_WIDE_SQL, RIDERSHIP
 WALK_BUDGET_S = 900.0
 WALK_DISC_FT = 500.0
 SUBWAY_REACH_FT = 2640.0
-STEP_FT = SL.DEFAULT_STEP_FT
 
 
 # ----------------------------------------------------------------------------- layers
@@ -63,14 +62,14 @@ def borough_edges(t: Tables) -> DataFrame:
 class Study:
     """Shared intermediates of one run over one folder of tables.
 
-    The walking reach, the near-landing complex ids, the clipped tract spans
-    and the region spans feed many outputs; each is computed once per Study
+    The walking reach, the near-landing complex ids, the clipped tracts
+    and the regions' boundaries feed many outputs; each is computed once per Study
     and checkpointed to the shared checkpoint folder, so later steps start
     from short lineage and a lost executor does not repeat the search.
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str, h: float = STEP_FT, budget: float = WALK_BUDGET_S):
-        self.spark, self.base_dir, self.h, self.budget = spark, base_dir, h, budget
+    def __init__(self, spark: SparkSession, base_dir: str, budget: float = WALK_BUDGET_S):
+        self.spark, self.base_dir, self.budget = spark, base_dir, budget
         self.t = Tables(spark, base_dir)
         self._memo: dict[str, DataFrame] = {}
 
@@ -127,39 +126,30 @@ class Study:
             tract_edges(self.city_tracts()), "tract", borough_edges(self.t), "boro_code").checkpoint(eager=True),
             ["tract", "boro_code"]).checkpoint(eager=True))
 
-    def borough_spans(self) -> DataFrame:
-        return self._once("borough_spans", lambda: SL.polygon_intervals(
-            borough_edges(self.t), ["boro_code"], self.h).checkpoint(eager=True))
+    def walk_discs(self) -> DataFrame:
+        """Circles around all street nodes within a walk of any landing; their discs make up the ferry walk region."""
+        return self._once("walk_discs", lambda: D.circles(self.reached_points(), WALK_DISC_FT))
 
-    def walk_spans(self, keys: list[str]) -> DataFrame:
-        def build():
-            pts = self.reached_points()
-            if not keys:
-                pts = pts.dropDuplicates(["node_id"])
-            spans = SL.disc_intervals(pts, keys, WALK_DISC_FT, self.h)
-            return SL.merge_intervals(spans, keys).checkpoint(eager=True)
-        return self._once("walk_spans:" + ",".join(keys), build)
-
-    def station_spans(self, keys: list[str]) -> DataFrame:
-        def build():
-            spans = SL.disc_intervals(station_points(self.t), keys, SUBWAY_REACH_FT, self.h)
-            return SL.merge_intervals(spans, keys).checkpoint(eager=True)
-        return self._once("station_spans:" + ",".join(keys), build)
+    def station_discs(self) -> DataFrame:
+        """Circles around all stations; their discs make up the subway reach."""
+        return self._once("station_discs", lambda: D.circles(station_points(self.t), SUBWAY_REACH_FT))
 
-    def regions(self) -> dict[str, DataFrame]:
-        """Dissolved spans of the study regions (the subway reach unclipped)."""
-        subway, ferry = self.station_spans([]), self.walk_spans([])
-        return {"subway": subway, "ferry": ferry,
-                "ferry_only": self._once("ferry_only", lambda: SL.subtract(ferry, subway, []).checkpoint(eager=True))}
+    def boundary(self, region: str) -> DataFrame:
+        """Exact boundary of the subway reach on land, of the ferry walk region, or of what the subway leaves of that (ferry_only)."""
+        build = {
+            "subway": lambda: D.clipped_boundary(self.station_discs(), SUBWAY_REACH_FT, self.t.boroughs),
+            "ferry": lambda: D.union_boundary(self.walk_discs(), WALK_DISC_FT),
+            "ferry_only": lambda: D.difference_boundary(self.walk_discs(), WALK_DISC_FT, self.station_discs(), SUBWAY_REACH_FT)}
+        return self._once(f"boundary:{region}", lambda: build[region]().checkpoint())
 
 
 # ----------------------------------------------------------------------------- walking reach
 # Every function below takes (spark, base_dir) or an existing Study.
 
-def _study(spark_or_study, base_dir=None, h: float = STEP_FT) -> Study:
+def _study(spark_or_study, base_dir=None) -> Study:
     if isinstance(spark_or_study, Study):
         return spark_or_study
-    return Study(spark_or_study, base_dir, h)
+    return Study(spark_or_study, base_dir)
 
 
 def landing_start_nodes(spark, base_dir=None):
@@ -171,10 +161,11 @@ def walk_reach(spark, base_dir=None):
     return _study(spark, base_dir).reach()
 
 
-def landing_walk_areas(spark, base_dir=None, h: float = STEP_FT):
-    st = _study(spark, base_dir, h)
+def landing_walk_areas(spark, base_dir=None):
+    st = _study(spark, base_dir)
     counts = st.reached_points().groupBy("landing_id").agg(F.count(F.lit(1)).alias("reached_nodes"))
-    areas = SL.area_sq_mi(st.walk_spans(["landing_id"]), ["landing_id"], st.h)
+    boundary = D.union_boundary(D.circles(st.reached_points(), WALK_DISC_FT, "landing_id"), WALK_DISC_FT)
+    areas = boundary.groupBy(F.col("part").alias("landing_id")).agg((F.sum(D.enclosed_area()) / SQ_FT_PER_SQ_MI).alias("sq_mi"))
     return counts.join(areas, "landing_id", "left").select(
         "landing_id", "reached_nodes", F.coalesce("sq_mi", F.lit(0.0)).alias("sq_mi"))
 
@@ -291,27 +282,24 @@ def station_boroughs(spark, base_dir):
 
 # ----------------------------------------------------------------------------- tracts and regions
 
-def clip_tracts_to_boroughs(spark, base_dir=None, h: float = STEP_FT):
-    st = _study(spark, base_dir, h)
+def clip_tracts_to_boroughs(spark, base_dir=None):
+    st = _study(spark, base_dir)
     areas = (st.clipped_pieces().groupBy("tract", "boro_code").agg(F.sum(O.piece_area()).alias("sq_ft"))
              .select("tract", "boro_code", (F.col("sq_ft") / SQ_FT_PER_SQ_MI).alias("sq_mi")))
     prof = st.city_tracts().select("tract", "residents", "workers", "population_e")
     return areas.join(prof, "tract").select("tract", "boro_code", "sq_mi", "residents", "workers", "population_e")
 
 
-def coverage_areas(spark, base_dir=None, h: float = STEP_FT):
-    st = _study(spark, base_dir, h)
-    regions = st.regions()
-    boros = SL.merge_intervals(st.borough_spans().drop("boro_code"), [])
-    subway_clipped = SL.intersect(regions["subway"], boros, [], [])
-    parts = [SL.area_sq_mi(subway_clipped, [], st.h).select(F.lit("subway").alias("region"), "sq_mi"),
-             SL.area_sq_mi(regions["ferry"], [], st.h).select(F.lit("ferry").alias("region"), "sq_mi"),
-             SL.area_sq_mi(regions["ferry_only"], [], st.h).select(F.lit("ferry_only").alias("region"), "sq_mi")]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+def coverage_areas(spark, base_dir=None):
+    """Square miles of each region; overlapping reaches count once."""
+    st = _study(spark, base_dir)
+    parts = [st.boundary(region).agg((F.coalesce(F.sum(D.enclosed_area()), F.lit(0.0)) / SQ_FT_PER_SQ_MI).alias("sq_mi"))
+             .select(F.lit(region).alias("region"), "sq_mi") for region in ("subway", "ferry", "ferry_only")]
+    return parts[0].union(parts[1]).union(parts[2])
 
 
-def region_tracts(spark, base_dir=None, h: float = STEP_FT):
-    st = _study(spark, base_dir, h)
+def region_tracts(spark, base_dir=None):
+    st = _study(spark, base_dir)
     prof = st.city_tracts().select("tract", "residents", "workers", "population_e")
     nodes = st.reached_points().dropDuplicates(["node_id"])
     subway = O.touching_discs(st.clipped_pieces(), ["tract"], station_points(st.t), [], SUBWAY_REACH_FT)
@@ -355,12 +343,12 @@ def region_totals(selection: DataFrame) -> DataFrame:
         "region", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("residents", "workers", "population")])
 
 
-def coverage_demographics(spark, base_dir=None, h: float = STEP_FT):
-    return region_totals(region_tracts(spark, base_dir, h))
+def coverage_demographics(spark, base_dir=None):
+    return region_totals(region_tracts(spark, base_dir))
 
 
-def tract_landing_pairs(spark, base_dir=None, h: float = STEP_FT):
-    st = _study(spark, base_dir, h)
+def tract_landing_pairs(spark, base_dir=None):
+    st = _study(spark, base_dir)
     pairs = O.touching_discs(st.clipped_pieces(), ["tract"], st.reached_points(), ["landing_id"], WALK_DISC_FT)
     prof = st.city_tracts().select("tract", "residents", "workers", "population_e", "househ_income_e")
     return pairs.join(prof, "tract").select("tract", "landing_id", "residents", "workers", "population_e",
@@ -374,16 +362,16 @@ def _census_sums(df: DataFrame, key: str) -> DataFrame:
         sum_or_zero(F.col("househ_income_e")).alias("hh_income"))
 
 
-def landing_catchments(spark, base_dir=None, h: float = STEP_FT):
-    st = _study(spark, base_dir, h)
+def landing_catchments(spark, base_dir=None):
+    st = _study(spark, base_dir)
     sums = _census_sums(tract_landing_pairs(st), "landing_id")
     names = landing_points(st.t).select("landing_id", "stop")
     return sums.join(names, "landing_id").select("landing_id", "stop", "residents", "workers", "population",
                                                  "hh_income")
 
 
-def station_catchments(spark, base_dir=None, h: float = STEP_FT):
-    st = _study(spark, base_dir, h)
+def station_catchments(spark, base_dir=None):
+    st = _study(spark, base_dir)
     pairs = O.touching_discs(st.clipped_pieces(), ["tract"], station_points(st.t), ["complex_id"], SUBWAY_REACH_FT)
     prof = st.city_tracts().select("tract", "residents", "workers", "population_e", "househ_income_e")
     return _census_sums(pairs.join(prof, "tract"), "complex_id")
@@ -400,8 +388,8 @@ def catchment_overlap(spark, base_dir=None):
         "tract", "landings", "stations", "residents", "workers", "population_e", "househ_income_e")
 
 
-def ridership_catchment_join(spark, base_dir=None, h: float = STEP_FT):
-    st = _study(spark, base_dir, h)
+def ridership_catchment_join(spark, base_dir=None):
+    st = _study(spark, base_dir)
     totals = R.five_way_totals(C.subway_classified(st.t.subway_feed), ["complex_id", "station_complex"], "riders",
                                "ridership").withColumnRenamed("complex_id", "station_complex_id")
     catch = station_catchments(st).select(F.col("complex_id").alias("station_complex_id"), "residents", "workers")
@@ -469,8 +457,8 @@ def landing_hourly_wide(spark, base_dir=None):
     return R.hourly_wide(rates, "stop", "avg_hourly_boardings")
 
 
-def landing_summary(spark, base_dir=None, h: float = STEP_FT):
-    st = _study(spark, base_dir, h)
+def landing_summary(spark, base_dir=None):
+    st = _study(spark, base_dir)
     cells = R.ridership_cells(st.ferry_rows(), ["stop"], "boardings")
     totals = R.five_way_totals(cells, ["stop"], "boardings", "boardings")
     wide = R.hourly_wide(R.period_rates(cells, ["stop"], "boardings", "boardings", "avg_hourly_boardings"),
@@ -495,8 +483,8 @@ def ranking_order() -> list:
     return [F.desc("total_boardings"), F.asc("stop"), F.asc_nulls_last("workers_15m")]
 
 
-def landing_ranking(spark, base_dir=None, h: float = STEP_FT):
-    s = landing_summary(spark, base_dir, h)
+def landing_ranking(spark, base_dir=None):
+    s = landing_summary(spark, base_dir)
     return s.select("stop", "total_boardings", "hourly_am_peak", "hourly_pm_peak", "commute_share",
                     "workers_15m").orderBy(*ranking_order())
 

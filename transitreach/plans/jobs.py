@@ -104,18 +104,18 @@ def stations_near_landings_job(spark, base_dir, out: str) -> DataFrame:
     return attrs
 
 
-def coverage_areas_job(spark, base_dir, out: str, h: float = A.STEP_FT) -> DataFrame:
-    st = A.Study(spark, base_dir, h)
+def coverage_areas_job(spark, base_dir, out: str) -> DataFrame:
+    st = A.Study(spark, base_dir)
     write_table(M.subway_buffer_region(st), f"{out}/subway_buffer")
-    write_table(M.walk_region_polygons(st).filter(F.col("layer") == "union"), f"{out}/walk_region")
+    write_table(M.ferry_walk_region(st), f"{out}/walk_region")
     write_table(M.ferry_only_region(st), f"{out}/ferry_only")
     write_table(A.coverage_areas(st), f"{out}/coverage_areas")
     return _read(spark, f"{out}/coverage_areas")
 
 
-def region_tracts_job(spark, base_dir, out: str, h: float = A.STEP_FT) -> DataFrame:
+def region_tracts_job(spark, base_dir, out: str) -> DataFrame:
     """The selection of every region as one table, and one map layer for each region."""
-    write_table(A.region_tracts(spark, base_dir, h), f"{out}/region_tracts")
+    write_table(A.region_tracts(spark, base_dir), f"{out}/region_tracts")
     selection = _read(spark, f"{out}/region_tracts")
     shapes = Tables(spark, base_dir).tract_shapes.select(F.col("geoid").alias("tract"), "geom_wkt")
     for region in ("subway", "ferry", "ferry_only"):
@@ -124,14 +124,14 @@ def region_tracts_job(spark, base_dir, out: str, h: float = A.STEP_FT) -> DataFr
     return selection
 
 
-def coverage_demographics_job(spark, base_dir, out: str, h: float = A.STEP_FT) -> DataFrame:
-    sel = region_tracts_job(spark, base_dir, out, h)
+def coverage_demographics_job(spark, base_dir, out: str) -> DataFrame:
+    sel = region_tracts_job(spark, base_dir, out)
     write_table(A.region_totals(sel), f"{out}/coverage_demographics")
     return _read(spark, f"{out}/coverage_demographics")
 
 
-def landing_catchments_job(spark, base_dir, out: str, h: float = A.STEP_FT) -> DataFrame:
-    write_table(A.landing_catchments(spark, base_dir, h), f"{out}/landing_catchments")
+def landing_catchments_job(spark, base_dir, out: str) -> DataFrame:
+    write_table(A.landing_catchments(spark, base_dir), f"{out}/landing_catchments")
     return _read(spark, f"{out}/landing_catchments")
 
 
@@ -142,16 +142,16 @@ def period_comparison_job(spark, base_dir, out: str) -> DataFrame:
     return res
 
 
-def landing_summary_job(spark, base_dir, out: str, h: float = A.STEP_FT) -> DataFrame:
-    write_table(A.landing_summary(spark, base_dir, h), f"{out}/landing_summary")
+def landing_summary_job(spark, base_dir, out: str) -> DataFrame:
+    write_table(A.landing_summary(spark, base_dir), f"{out}/landing_summary")
     res = _read(spark, f"{out}/landing_summary")
     write_csv(res.orderBy("stop"), f"{out}/landing_summary_csv")
     return res
 
 
-def landing_ranking_job(spark, base_dir, out: str, h: float = A.STEP_FT) -> DataFrame:
+def landing_ranking_job(spark, base_dir, out: str) -> DataFrame:
     """The ranked table, written as CSV in rank order (a global sort writes ordered files)."""
-    ranked = A.landing_ranking(spark, base_dir, h)
+    ranked = A.landing_ranking(spark, base_dir)
     write_table(ranked, f"{out}/landing_ranking")
     res = _read(spark, f"{out}/landing_ranking").orderBy(*A.ranking_order())
     write_csv(res, f"{out}/landing_ranking_csv")
@@ -234,9 +234,9 @@ def tract_layers_job(spark, base_dir, out: str) -> DataFrame:
         for layer in ("clipped", "subway", "ferry", "ferry_only")])
 
 
-def clip_tracts_job(spark, base_dir, out: str, h: float = A.STEP_FT) -> DataFrame:
+def clip_tracts_job(spark, base_dir, out: str) -> DataFrame:
     """Clipped tract pieces with their areas, and the clipped geometry as a layer."""
-    st = A.Study(spark, base_dir, h)
+    st = A.Study(spark, base_dir)
     outlines = st.clipped_pieces().groupBy("tract", "boro_code").agg(
         F.sum(piece_area()).alias("sq_ft"), F.collect_list(piece_outline()).alias("pieces"))
     layer = outlines.select(

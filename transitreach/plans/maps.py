@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.geometry import SRID_STATE_PLANE_FT
+from ..functions.geometry import SQ_FT_PER_SQ_MI, SRID_STATE_PLANE_FT
+from ..operators import arcs as D
 from ..operators import layers as LY
-from ..operators import scanline as SL
 from ..sources.sinks import read_csv, write_csv, write_layer
 from ..sources.tables import Tables
 from . import access as A
@@ -20,34 +20,33 @@ def station_buffers(spark, base_dir, radius: float = A.SUBWAY_REACH_FT, sides: i
                      F.lit(SRID_STATE_PLANE_FT).alias("srid"), LY.disc_wkt("x", "y", radius, sides).alias("geom_wkt"))
 
 
-def subway_buffer_region(spark, base_dir=None, h: float = A.STEP_FT):
-    """All station half-mile discs dissolved and clipped to the boroughs, as strip pieces."""
-    st = A._study(spark, base_dir, h)
-    boros = SL.merge_intervals(st.borough_spans().drop("boro_code"), [])
-    clipped = SL.intersect(st.station_spans([]), boros, [], [])
-    return _pieces(clipped, [], st.h)
+def _outlines(boundary: DataFrame) -> DataFrame:
+    """Parts of a region as map features, each with its outline and exact area."""
+    return D.region_outlines(boundary).select("part", (F.col("sq_ft") / SQ_FT_PER_SQ_MI).alias("sq_mi"),
+                                              F.lit(SRID_STATE_PLANE_FT).alias("srid"), "geom_wkt")
 
 
-def _pieces(spans: DataFrame, keys: list[str], h: float) -> DataFrame:
-    areas = spans.withColumn("strip", F.floor(F.col("k") / 200).cast("long")).groupBy(*keys, "strip").agg(
-        (F.sum(F.col("hi") - F.col("lo")) * h / 27_878_400.0).alias("sq_mi"))
-    return LY.spans_wkt(spans, keys, h).join(areas, [*keys, "strip"]).select(
-        *keys, "strip", "sq_mi", F.lit(SRID_STATE_PLANE_FT).alias("srid"), "geom_wkt")
+def subway_buffer_region(spark, base_dir=None):
+    """All station half-mile discs dissolved and clipped to the boroughs: one row for each group of overlapping discs."""
+    return _outlines(A._study(spark, base_dir).boundary("subway"))
 
 
-def walk_region_polygons(spark, base_dir=None, h: float = A.STEP_FT):
-    """Walk region per city landing and the dissolved union of all of them, as strip pieces."""
-    st = A._study(spark, base_dir, h)
-    h = st.h
-    a = _pieces(st.walk_spans(["landing_id"]), ["landing_id"], h).withColumn("layer", F.lit("landing"))
-    b = _pieces(st.walk_spans([]), [], h).withColumn("landing_id", F.lit(None).cast("long")).withColumn("layer", F.lit("union"))
-    return a.unionByName(b).select("layer", "landing_id", "strip", "sq_mi", "srid", "geom_wkt")
+def ferry_walk_region(spark, base_dir=None):
+    """Walk regions of all city landings dissolved: one row for each group of regions that overlap."""
+    return _outlines(A._study(spark, base_dir).boundary("ferry"))
 
 
-def ferry_only_region(spark, base_dir=None, h: float = A.STEP_FT):
-    """The ferry walk region minus the unclipped subway half-mile reach, as strip pieces."""
-    st = A._study(spark, base_dir, h)
-    return _pieces(st.regions()["ferry_only"], [], st.h)
+def walk_region_polygons(spark, base_dir=None):
+    """Walk region of each city landing, and all of them dissolved."""
+    st = A._study(spark, base_dir)
+    own = D.union_boundary(D.circles(st.reached_points(), A.WALK_DISC_FT, "landing_id"), A.WALK_DISC_FT)
+    each = _outlines(own).select(F.lit("landing").alias("layer"), F.col("part").alias("landing_id"), "sq_mi", "srid", "geom_wkt")
+    return each.union(ferry_walk_region(st).select(F.lit("union"), F.lit(None).cast("long"), "sq_mi", "srid", "geom_wkt"))
+
+
+def ferry_only_region(spark, base_dir=None):
+    """The ferry walk region minus the unclipped subway half-mile reach."""
+    return _outlines(A._study(spark, base_dir).boundary("ferry_only"))
 
 
 def layer_ingest(spark, base_dir):
