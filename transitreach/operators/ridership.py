@@ -125,6 +125,28 @@ def comparison_series(comparison: DataFrame, bands=P.DEFAULT_BANDS) -> DataFrame
     ).orderBy("period_order", "mode")
 
 
+def landing_profile(ferry_rows: DataFrame, catchments: DataFrame) -> DataFrame:
+    """Ridership of every ferry stop beside the census totals of its catchment.
+
+    A stop with several catchments has a row for each, one without has nulls there. Shares and
+    ratios are null where their divisor is 0 or missing; the busier peak counts if only one is known.
+    """
+    cells = ridership_cells(ferry_rows, ["stop"], "boardings")
+    totals = five_way_totals(cells, ["stop"], "boardings", "boardings")
+    wide = hourly_wide(period_rates(cells, ["stop"], "boardings", "boardings", "avg_hourly_boardings"), "stop", "avg_hourly_boardings")
+    catch = catchments.select("stop", F.col("residents").alias("residents_15m"), F.col("workers").alias("workers_15m"),
+                              F.col("population").alias("population_15m"), "hh_income")
+    return totals.join(wide, "stop", "left").join(catch, "stop", "left").select(
+        "stop", "total_boardings", "commute_boardings", "noncommute_boardings", "weekday_boardings",
+        "weekend_boardings", "hourly_am_peak", "hourly_evening", "hourly_midday", "hourly_overnight",
+        "hourly_pm_peak", "residents_15m", "workers_15m", "population_15m", "hh_income",
+        ratio(F.col("commute_boardings"), F.col("total_boardings")).alias("commute_share"),
+        ratio(F.col("weekend_boardings"), F.col("total_boardings")).alias("weekend_share"),
+        F.greatest("hourly_am_peak", "hourly_pm_peak").alias("peak_hourly"),
+        F.col("hourly_midday").alias("midday_hourly"),
+        ratio(F.col("hourly_am_peak"), F.col("hourly_pm_peak")).alias("am_to_pm_ratio"))
+
+
 def system_by_period(df: DataFrame, value: str, mode: str) -> DataFrame:
     agg = df.groupBy("time_period", "period_hrs").agg(sum_or_zero(F.col(value)).alias("total"))
     return agg.select(F.lit(mode).alias("mode"), "time_period", "period_hrs", "total",

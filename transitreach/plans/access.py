@@ -355,7 +355,8 @@ def tract_landing_pairs(spark, base_dir=None):
                                             "househ_income_e")
 
 
-def _census_sums(df: DataFrame, key: str) -> DataFrame:
+def census_sums(df: DataFrame, key: str) -> DataFrame:
+    """Census totals of the tracts of each key, in full; nulls add nothing."""
     return df.groupBy(key).agg(
         sum_or_zero(F.col("residents")).alias("residents"), sum_or_zero(F.col("workers")).alias("workers"),
         sum_or_zero(F.col("population_e")).alias("population"),
@@ -364,7 +365,7 @@ def _census_sums(df: DataFrame, key: str) -> DataFrame:
 
 def landing_catchments(spark, base_dir=None):
     st = _study(spark, base_dir)
-    sums = _census_sums(tract_landing_pairs(st), "landing_id")
+    sums = census_sums(tract_landing_pairs(st), "landing_id")
     names = landing_points(st.t).select("landing_id", "stop")
     return sums.join(names, "landing_id").select("landing_id", "stop", "residents", "workers", "population",
                                                  "hh_income")
@@ -374,7 +375,7 @@ def station_catchments(spark, base_dir=None):
     st = _study(spark, base_dir)
     pairs = O.touching_discs(st.clipped_pieces(), ["tract"], station_points(st.t), ["complex_id"], SUBWAY_REACH_FT)
     prof = st.city_tracts().select("tract", "residents", "workers", "population_e", "househ_income_e")
-    return _census_sums(pairs.join(prof, "tract"), "complex_id")
+    return census_sums(pairs.join(prof, "tract"), "complex_id")
 
 
 def catchment_overlap(spark, base_dir=None):
@@ -459,23 +460,7 @@ def landing_hourly_wide(spark, base_dir=None):
 
 def landing_summary(spark, base_dir=None):
     st = _study(spark, base_dir)
-    cells = R.ridership_cells(st.ferry_rows(), ["stop"], "boardings")
-    totals = R.five_way_totals(cells, ["stop"], "boardings", "boardings")
-    wide = R.hourly_wide(R.period_rates(cells, ["stop"], "boardings", "boardings", "avg_hourly_boardings"),
-                         "stop", "avg_hourly_boardings")
-    catch = landing_catchments(st).select(
-        "stop", F.col("residents").alias("residents_15m"), F.col("workers").alias("workers_15m"),
-        F.col("population").alias("population_15m"), "hh_income")
-    j = totals.join(wide, "stop", "left").join(catch, "stop", "left")
-    return j.select(
-        "stop", "total_boardings", "commute_boardings", "noncommute_boardings", "weekday_boardings",
-        "weekend_boardings", "hourly_am_peak", "hourly_evening", "hourly_midday", "hourly_overnight",
-        "hourly_pm_peak", "residents_15m", "workers_15m", "population_15m", "hh_income",
-        ratio(F.col("commute_boardings"), F.col("total_boardings")).alias("commute_share"),
-        ratio(F.col("weekend_boardings"), F.col("total_boardings")).alias("weekend_share"),
-        F.greatest("hourly_am_peak", "hourly_pm_peak").alias("peak_hourly"),
-        F.col("hourly_midday").alias("midday_hourly"),
-        ratio(F.col("hourly_am_peak"), F.col("hourly_pm_peak")).alias("am_to_pm_ratio"))
+    return R.landing_profile(st.ferry_rows(), landing_catchments(st))
 
 
 def ranking_order() -> list:
@@ -483,10 +468,13 @@ def ranking_order() -> list:
     return [F.desc("total_boardings"), F.asc("stop"), F.asc_nulls_last("workers_15m")]
 
 
+def ranked_landings(profile: DataFrame) -> DataFrame:
+    return profile.select("stop", "total_boardings", "hourly_am_peak", "hourly_pm_peak", "commute_share",
+                          "workers_15m").orderBy(*ranking_order())
+
+
 def landing_ranking(spark, base_dir=None):
-    s = landing_summary(spark, base_dir)
-    return s.select("stop", "total_boardings", "hourly_am_peak", "hourly_pm_peak", "commute_share",
-                    "workers_15m").orderBy(*ranking_order())
+    return ranked_landings(landing_summary(spark, base_dir))
 
 
 def landing_ratio_layer(spark, base_dir=None):
