@@ -43,7 +43,7 @@ def test_outlines_keep_holes_and_drop_shared_sides(cut):
 
 
 def test_outline_text_and_area(cut):
-    found = {r.tract: r for r in piece_outlines(cut, "tract").collect()}
+    found = {r.tract: r for r in piece_outlines(cut, ["tract"]).collect()}
     assert {k: round(r.sq_ft, 6) for k, r in found.items()} == {"hole": 6000, "two": 2000, "across": 800, "slanted": 1000, "diamond": 4996}
     assert found["two"].geom_wkt.startswith("MULTIPOLYGON (((") and found["hole"].geom_wkt.startswith("POLYGON ((")
 

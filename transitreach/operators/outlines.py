@@ -132,19 +132,19 @@ def outline_text(polygons: list[list[list[Point]]]) -> str:
     return f"POLYGON {parts[0]}" if len(parts) == 1 else "MULTIPOLYGON (" + ", ".join(parts) + ")"
 
 
-def piece_outlines(pieces: DataFrame, key: str) -> DataFrame:
-    """(key, sq_ft, geom_wkt): the outline and area of each key's trapezoids, as shared_pieces() gives them.
+def piece_outlines(pieces: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys, sq_ft, geom_wkt): the outline and area of each group of trapezoids, as shared_pieces() gives them.
 
     Corners are those of the polygons that were cut and crossings of their edges. Parts of an outline
     neither overlap nor share an edge. A group holds one cut polygon, so its size doesn't grow with the data.
     """
-    kind = pieces.schema[key].dataType.simpleString()
+    kinds = ", ".join(f"{key} {pieces.schema[key].dataType.simpleString()}" for key in keys)
 
     def outline(group: pd.DataFrame) -> pd.DataFrame:
         polygons = joined_rings([group[c].tolist() for c in ("x0", "x1", "low0", "high0", "low1", "high1")])
         area = sum(signed_area(ring) for polygon in polygons for ring in polygon)
-        return pd.DataFrame({key: [group[key].iloc[0]], "sq_ft": [area], "geom_wkt": [outline_text(polygons)]} if polygons else
-                            {key: [], "sq_ft": [], "geom_wkt": []})
+        found = group[keys].head(len(polygons[:1])).assign(sq_ft=area)
+        return found.assign(geom_wkt=outline_text(polygons) if polygons else "")
 
-    return pieces.select(key, "x0", "x1", "low0", "high0", "low1", "high1").groupBy(key).applyInPandas(
-        outline, f"{key} {kind}, sq_ft double, geom_wkt string")
+    return pieces.select(*keys, "x0", "x1", "low0", "high0", "low1", "high1").groupBy(*keys).applyInPandas(
+        outline, f"{kinds}, sq_ft double, geom_wkt string")

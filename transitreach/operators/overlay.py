@@ -83,12 +83,6 @@ def piece_area() -> Column:
     return (F.col("high0") - F.col("low0") + F.col("high1") - F.col("low1")) / 2 * (F.col("x1") - F.col("x0"))
 
 
-def piece_outline() -> Column:
-    """A trapezoid as the text of one polygon of a MULTIPOLYGON."""
-    corners = [("x0", "low0"), ("x1", "low1"), ("x1", "high1"), ("x0", "high0"), ("x0", "low0")]
-    return F.format_string("((" + ", ".join(["%.3f %.3f"] * 5) + "))", *[F.col(c) for corner in corners for c in corner])
-
-
 def _squared_distance(x: Column, y: Column, x0: Column, y0: Column, x1: Column, y1: Column) -> Column:
     """From a point to a line segment, which may be a single point."""
     length = (x1 - x0) ** 2 + (y1 - y0) ** 2

@@ -318,7 +318,7 @@ def tract_outlines(spark, base_dir=None) -> DataFrame:
     land = borough_edges(st.t).withColumn("boro_code", F.lit(0))
     pieces = O.without_rounding(O.shared_pieces(tract_edges(st.city_tracts()), "tract", land, "boro_code").checkpoint(), ["tract"])
     prof = st.city_tracts().select("tract", "residents", "workers", "population_e")
-    return piece_outlines(pieces, "tract").join(prof, "tract").select(
+    return piece_outlines(pieces, ["tract"]).join(prof, "tract").select(
         "tract", (F.col("sq_ft") / SQ_FT_PER_SQ_MI).alias("sq_mi"), "residents", "workers", "population_e", "geom_wkt")
 
 

@@ -17,7 +17,7 @@ from ..functions.geometry import SRID_NAD83, SRID_STATE_PLANE_FT, SRID_WGS84
 from ..operators import classify as C
 from ..operators import ridership as R
 from ..operators.components import connected_components
-from ..operators.overlay import piece_area, piece_outline
+from ..operators.outlines import piece_outlines
 from ..sources.sinks import write_csv, write_layer, write_table
 from ..sources.tables import Tables
 from . import access as A
@@ -237,10 +237,6 @@ def tract_layers_job(spark, base_dir, out: str) -> DataFrame:
 def clip_tracts_job(spark, base_dir, out: str) -> DataFrame:
     """Clipped tract pieces with their areas, and the clipped geometry as a layer."""
     st = A.Study(spark, base_dir)
-    outlines = st.clipped_pieces().groupBy("tract", "boro_code").agg(
-        F.sum(piece_area()).alias("sq_ft"), F.collect_list(piece_outline()).alias("pieces"))
-    layer = outlines.select(
-        "tract", "boro_code", F.concat(F.lit("MULTIPOLYGON ("), F.array_join("pieces", ", "), F.lit(")")).alias("geom_wkt"))
-    write_layer(layer, f"{out}/clipped_tracts", SRID_STATE_PLANE_FT)
+    write_layer(piece_outlines(st.clipped_pieces(), ["tract", "boro_code"]).drop("sq_ft"), f"{out}/clipped_tracts", SRID_STATE_PLANE_FT)
     write_table(A.clip_tracts_to_boroughs(st), f"{out}/clipped_tract_areas")
     return _read(spark, f"{out}/clipped_tract_areas")
