@@ -43,11 +43,12 @@ def reach(starts: DataFrame, edges: DataFrame, budget: float = 900.0, max_rounds
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     level = StorageLevel.MEMORY_AND_DISK
-    adj = edges.filter(F.col("cost") <= budget).repartition(n, "src").checkpoint(eager=True)
+    # A checkpoint forgets how rows were dealt out, a cached table doesn't: rounds then leave the edges where they are.
+    adj = edges.filter(F.col("cost") <= budget).checkpoint(eager=True).repartition(n, "src").persist(level)
     best = starts.select("origin", "node_id", F.lit(0.0).alias("seconds")).dropDuplicates(
         ["origin", "node_id"]).checkpoint(eager=True)
     frontier = best
-    held: list[DataFrame] = []
+    held = [adj]
     for _ in range(max_rounds):
         step = (frontier.join(adj, frontier["node_id"] == adj["src"])
                 .select("origin", F.col("dst").alias("node_id"), (F.col("seconds") + F.col("cost")).alias("seconds"))
