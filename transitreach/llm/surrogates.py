@@ -4,7 +4,8 @@ The distinct entities of all texts get their surrogates in one table. Two entiti
 one, and no surrogate is itself an entity of the texts: entities that collide draw again. The same
 person, number or address gets the same surrogate wherever it occurs and however it is punctuated.
 Persons are known by a title. Their given names and surnames have surrogates of their own, which also
-replace these names where the same text repeats them without the title.
+replace these names where the same text repeats them without the title. Initials stay as they are, and
+each part of a name with hyphens is a name.
 Everything is a DataFrame expression.
 """
 
@@ -19,17 +20,25 @@ from transitreach.llm.grouping import written
 from transitreach.session import checkpoint_root
 
 FEMALE, MALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|г-жа", "Mr|Herr|Monsieur|Señor|Sr|Господин|г-н"
-SECRET_KEYS = "(?i:password|passwd|secret|token|api_key)"
-NAME = r"\p{Lu}\p{L}++(?![\w.%+-]*+@)"
+#: Titles of women and men alike.
+NEUTRAL = "Dr|Prof|Professor|Доктор|Профессор"
+TITLES = rf"(?:(?:{FEMALE}|{MALE}|{NEUTRAL})\.? )"
+SECRET_KEYS = "(?i:password|passwd|passphrase|secret|token|(?:api|secret|access|private)[_ -]?key)"
+NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{L}++(?:-\p{Lu}\p{L}++)*+(?![\w.%+-]*+@)"
+INITIALS = r"(?:\p{Lu}\. ?)"
+#: Calling codes of one and two digits; all others have three.
+CALLING_CODE = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 #: How each kind of entity is written, in the order in which a piece of text is tried.
 KINDS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
     "secret": rf"(?<=[=:\s\"'])(?<={SECRET_KEYS}[\"']{{0,1}}\s{{0,2}}[=:]\s{{0,2}}[\"']{{0,1}})(?=[/+._-]*+[A-Za-z0-9])[\w/+.-]{{8,}}+|(?<!\w)AKIA[0-9A-Z]{{16}}(?!\w)",
+    "account": r"(?<!\w)(?=[A-Z]{2}\d\d(?:[ A-Z]{0,6}\d){8})[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
     "address": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)",
-    "card": r"(?<![\w.-])\d{4}(?:[ -]?\d{4}){3}(?![\w-])",
-    "phone": r"(?<![\w.-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]\d{3}[ .-]\d{4}(?![\w-])",
+    "long address": r"(?<![\w:.])(?=[A-Fa-f:]*+\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\w:])",
+    "card": r"(?<![\w.-])(?:\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5})(?![\w-])",
+    "phone": r"(?<![\w.-])(?:(?:\(\d{3}\)|\d{3})[ .-]\d{3}[ .-]\d{4}|\+\d(?:[ ()./-]{0,2}\d){7,14})(?![\w-])",
     "number": r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "person": rf"(?<!\p{{L}})(?:{FEMALE}|{MALE})\.? {NAME}(?: {NAME})?",
+    "person": rf"(?<!\p{{L}}){TITLES}++{INITIALS}*+{NAME}(?: {INITIALS}*+{NAME})?",
 }
 ENTITY = "|".join(KINDS.values())
 _UNNAMED = "|".join(pattern for kind, pattern in KINDS.items() if kind != "person")
@@ -38,14 +47,16 @@ _MENTION = rf"{_UNNAMED}|(?<!\p{{L}}){NAME}(?: (?!{_UNNAMED}){NAME})*"
 #: Cyrillic surnames that take an ending for women.
 _INFLECTED = "(?:[оеё]в|[иы]н)"
 #: Cheap test that every text with an entity passes.
-_HINT = rf"[@0-9]|AKIA|{SECRET_KEYS}|(?:{FEMALE}|{MALE})\.? "
+_HINT = rf"[@0-9]|AKIA|{SECRET_KEYS}|{TITLES}"
 
 #: Given names by gender and script, and the syllables that surnames are built from.
 GIVEN = {
     ("female", "latin"): "Alma Berta Clara Dora Edith Flora Greta Hanna Ida Julia Klara Lena Marta Nora Olga Paula Rosa Sara Tilda Vera",
     ("male", "latin"): "Adam Bruno Carl David Emil Felix Georg Hugo Ivan Jonas Karl Leo Martin Noel Oscar Paul Ralf Simon Theo Viktor",
+    ("neutral", "latin"): "Alex Charlie Chris Jamie Kim Luca Mika Nikola Robin Sascha Toni Valery",
     ("female", "cyrillic"): "Алла Вера Дарья Елена Зоя Инна Клара Лидия Мария Нина Ольга Раиса",
     ("male", "cyrillic"): "Антон Борис Виктор Глеб Денис Егор Иван Кирилл Лев Максим Олег Павел",
+    ("neutral", "cyrillic"): "Валя Женя Паша Саша Слава Шура",
 }
 SYLLABLES = {"latin": "ba be bo da de do fa fe ga go ha he ka ke ko la le lo ma me mo na ne no pa pe ra re ro sa se ta te to va ve",
              "cyrillic": "ба бе во га да до ка ке ко ла ле ло ма ме мо на не но па ра ро са се та то"}
@@ -79,22 +90,32 @@ def _scrambled(text: Column, seed: Column) -> Column:
 
 
 def _check_digit(digits: Column) -> Column:
-    """The digit that makes a card number valid after these 15."""
-    values = F.transform(F.split(digits, ""), lambda d, i: F.when(i % 2 == 0, F.pmod(d.cast("int") * 2, F.lit(10)) + F.when(
+    """The digit that makes a card number valid after all its others."""
+    values = F.transform(F.split(digits, ""), lambda d, i: F.when((F.length(digits) - i) % 2 == 1, F.pmod(d.cast("int") * 2, F.lit(10)) + F.when(
         d.cast("int") > 4, 1).otherwise(0)).otherwise(d.cast("int")))
     return F.pmod(10 - F.pmod(F.aggregate(values, F.lit(0), lambda a, b: a + b), F.lit(10)), F.lit(10)).cast("string")
 
 
+def _account(normal: Column, scrambled: Column) -> Column:
+    """A bank account of the same country, with the two check digits that make it valid (ISO 7064, 97-10)."""
+    country, rest = F.substring(normal, 1, 2), F.substring(scrambled, 5, 1 << 30)
+    values = F.transform(F.split(F.concat(rest, country, F.lit("00")), ""), lambda c: F.conv(c, 36, 10).cast("int"))
+    remainder = F.aggregate(values, F.lit(0), lambda a, v: (a * F.when(v > 9, 100).otherwise(10) + v) % 97)
+    return F.concat(country, F.lpad((98 - remainder).cast("string"), 2, "0"), rest)
+
+
 def _syllables(script: str, count: Column, seed: Column) -> Column:
     """So many syllables; none for a count of 0."""
     return F.array_join(F.transform(F.sequence(F.lit(0), count), lambda i: F.when(i > 0, _pick(SYLLABLES[script].split(), seed, i))), "")
 
 
 def _names(mention: Column) -> Column:
-    """The names of a person with a title, each after its role: female, male (both given names) or surname."""
-    words = F.split(F.regexp_replace(mention, r"^\S+ ", ""), " ")
-    given = F.when(mention.rlike(rf"^(?:{FEMALE})\.? "), "female ").otherwise("male ")
-    return F.transform(words, lambda word, i: F.concat(F.when(i == F.size(words) - 1, "surname ").otherwise(given), word))
+    """The names of a person with a title, each after its role: female, male, neutral (all given names) or surname."""
+    words = F.split(F.regexp_replace(mention, rf"^{TITLES}+|(?<!\p{{L}}){INITIALS}+", ""), " ")
+    given = F.when(mention.rlike(rf"^{TITLES}*(?:{FEMALE})\.? "), "female ").when(mention.rlike(rf"^{TITLES}*(?:{MALE})\.? "), "male ") \
+        .otherwise("neutral ")
+    return F.flatten(F.transform(words, lambda word, i: F.transform(F.split(word, "-"), lambda part: F.concat(
+        F.when(i == F.size(words) - 1, "surname ").otherwise(given), part))))
 
 
 def _name(name: Column, seed: Column, draw: Column) -> Column:
@@ -122,21 +143,26 @@ def _surrogate(kind: Column, normal: Column, seed: Column, draw: Column) -> Colu
     """
     digits = _scrambled(normal, seed)
     longer = F.concat(F.substring(seed, F.lit(1), F.greatest(draw - 2, F.lit(0))), digits)
-    card = F.concat(F.substring(normal, 1, 1), F.substring(digits, 2, 14))
+    card = F.when(F.length(normal) == 15, F.concat(F.substring(normal, 1, 2), F.substring(digits, 3, 12))) \
+        .otherwise(F.concat(F.substring(normal, 1, 1), F.substring(digits, 2, 14)))
+    code = F.regexp_extract(normal, CALLING_CODE, 0)
+    groups = F.transform(F.split(normal, ":"), lambda g, i: F.substring(F.sha2(F.concat(seed, i.cast("string")), 256), F.lit(1), F.length(g)))
     octets = F.transform(F.split(normal, r"\."), lambda o, i: (F.pmod(F.xxhash64(seed, i), F.lit(254)) + 1).cast("string"))
     return (F.when(kind == "email", F.concat(F.regexp_replace(longer, r"\.[^.]*$", ""), F.lit(".example")))
             .when(normal.startswith("AKIA"), F.concat(F.lit("AKIA"), F.substring(digits, 5, 1 << 30)))
             .when(kind == "address", F.array_join(octets, "."))
+            .when(kind == "long address", F.array_join(groups, ":"))
+            .when(kind == "account", _account(normal, digits))
             .when(kind == "card", F.concat(card, _check_digit(card)))
-            .when(kind == "phone", F.concat(F.expr("left(normal, length(normal) - 10)"), F.right(digits, F.lit(10))))
+            .when(kind == "phone", F.concat(code, F.substring(digits, F.length(code) + 1, F.length(digits))))
             .when(kind == "person", _name(normal, seed, draw)).when(kind == "secret", longer).otherwise(digits))
 
 
 def _filled(surface: Column, digits: Column) -> Column:
-    """The digits in the places where the surface has its own."""
+    """The digits and capital letters in the places where the surface has its own."""
     def place(letter: Column, i: Column) -> Column:
-        before = F.length(F.regexp_replace(F.substring(surface, F.lit(1), i + 1), r"\D", ""))
-        return F.when(letter.rlike(r"\d"), F.substring(digits, before, F.lit(1))).otherwise(letter)
+        before = F.length(F.regexp_replace(F.substring(surface, F.lit(1), i + 1), "[^A-Z0-9]", ""))
+        return F.when(letter.rlike("[A-Z0-9]"), F.substring(digits, before, F.lit(1))).otherwise(letter)
     return F.array_join(F.transform(F.split(surface, ""), place), "")
 
 
@@ -147,11 +173,12 @@ def surrogate_table(surfaces: DataFrame, key: str) -> DataFrame:
     """
     checkpoint_root(surfaces.sparkSession)
     entity = F.col("surface")
-    kind = reduce(lambda out, k: out.when(entity.rlike(f"^(?:{KINDS[k]})$"), k), ("email", "address", "card", "phone", "number"),
-                  F.when(entity.rlike("^(?:female|male|surname) "), "person")).otherwise("secret")
+    kind = reduce(lambda out, k: out.when(entity.rlike(f"^(?:{KINDS[k]})$"), k), ("email", "account", "address", "long address", "card", "phone", "number"),
+                  F.when(entity.rlike("^(?:female|male|neutral|surname) "), "person")).otherwise("secret")
     feminine = entity.rlike(f"^surname .*{_INFLECTED}а$")
-    plain = F.when(F.col("kind") == "email", F.lower(entity)).when(
-        F.col("kind").isin("card", "phone", "number"), F.regexp_replace(entity, r"\D", "")).when(
+    spaced = F.col("kind").isin("account", "card", "phone", "number")
+    plain = F.when(F.col("kind").isin("email", "long address"), F.lower(entity)).when(
+        spaced, F.regexp_replace(entity, "[^+A-Z0-9]", "")).when(
         feminine, F.regexp_replace(entity, "а$", "")).otherwise(entity)
     known = surfaces.select("surface", kind.alias("kind")).withColumn("normal", plain).checkpoint()
     open_ = known.select("kind", "normal").distinct().withColumn("draw", F.lit(0))
@@ -169,7 +196,7 @@ def surrogate_table(surfaces: DataFrame, key: str) -> DataFrame:
         open_ = drawn.select("kind", "normal", (F.col("draw") + F.col("taken").cast("int")).alias("draw"))
     else:
         raise RuntimeError(f"surrogates still collide after {MAX_DRAWS} draws")
-    written_as = F.when(F.col("kind").isin("card", "phone", "number"), _filled(entity, F.col("surrogate"))) \
+    written_as = F.when(spaced, _filled(entity, F.ltrim(F.col("surrogate"), F.lit("+")))) \
         .when(feminine, F.concat("surrogate", F.lit("а"))) \
         .otherwise(F.col("surrogate"))
     return known.join(drawn, ["kind", "normal"]).select("surface", "kind", written_as.alias("surrogate"))
@@ -199,7 +226,8 @@ def with_surrogates(documents: DataFrame, key: str, text_column: str = "text", c
     surrogates, persons = F.col("surrogates"), F.col("persons")
 
     def renamed(word: Column) -> Column:
-        return F.coalesce(*[surrogates[F.concat(F.lit(f"{role} "), word)] for role in ("female", "male", "surname")], word)
+        return F.array_join(F.transform(F.split(word, "-"), lambda part: F.coalesce(
+            *[surrogates[F.concat(F.lit(f"{role} "), part)] for role in ("female", "male", "neutral", "surname")], part)), "-")
 
     between = F.when(persons, F.split("text", _MENTION, -1)).otherwise(F.split("text", _UNNAMED, -1))
     put = F.transform("found", lambda piece: F.coalesce(surrogates[piece], F.array_join(F.transform(F.split(piece, " "), renamed), " ")))
