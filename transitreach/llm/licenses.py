@@ -3,8 +3,8 @@
 Every line of a file is a sparse vector over the words of the templates, and so is the text of all
 its notice lines together. Around each word such as "license", as many words as a template has are
 compared with it too, for notices inside longer lines or over several lines. Word weights come from
-the whole collection. An SPDX line states its licence exactly. A file without a notice of its own takes the licence of the nearest directory
-above it that holds a licence file. Everything is a DataFrame expression.
+the whole collection. An SPDX line states its licence exactly. A file without a notice of its own takes
+the licence of the nearest directory above it that holds a licence file. Everything is a DataFrame expression.
 """
 
 from __future__ import annotations
@@ -38,22 +38,30 @@ TEMPLATES = (
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
     ("LGPL-2.1-only", "GNU Lesser General Public License Version 2.1, February 1999"),
     ("LGPL-3.0-only", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0"),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation"),
+    ("CC0-1.0", "Licensed under CC0 1.0"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
     *((f"{name}-or-later", f"under the terms of the GNU {kind}General Public License as published by the Free Software Foundation, "
        f"either version {version} of the License, or (at your option) any later version")
       for name, kind, version in (("AGPL-3.0", "Affero ", "3"), ("GPL-2.0", "", "2"), ("GPL-3.0", "", "3"),
                                   ("LGPL-2.1", "Lesser ", "2.1"), ("LGPL-3.0", "Lesser ", "3"))),
 )
 #: Titles that say something only as a line of their own.
-TITLES = (("BSD-3-Clause", "BSD 3-Clause License"), ("ISC", "ISC License"), ("MIT", "MIT License"), ("MIT", "The MIT License (MIT)"),
+TITLES = (("BSD-2-Clause", "BSD 2-Clause License"), ("BSD-3-Clause", "BSD 3-Clause License"), ("BSL-1.0", "Boost Software License - Version 1.0"),
+          ("CC0-1.0", "CC0 1.0 Universal"), ("EPL-2.0", "Eclipse Public License - v 2.0"), ("ISC", "ISC License"), ("MIT", "MIT License"), ("MIT", "The MIT License (MIT)"),
           ("MPL-2.0", "Mozilla Public License Version 2.0"))
 #: A line that names its licence, or an expression of several.
 SPDX = r"SPDX-License-Identifier:\s*([\w.+()-]+(?: +(?:AND|OR|WITH) +[\w.+()-]+)*)"
 #: Says least: it often stands beside the licence that a file is under.
 RESERVED = "LicenseRef-all-rights-reserved"
 #: Words that a line needs at least one of to be a notice.
-MARKERS = r"(?i)\b(licen[sc]ed?|rights reserved|permission|redistribution)\b"
+MARKERS = r"(?i)\b(licen[sc]ed?|rights reserved|permission|redistribution|unencumbered|cc0)\b"
 #: The words among these around which notices are looked for.
-_ANCHOR = "^(licen[sc]ed?|rights|permission|redistribution)$"
+_ANCHOR = "^(licen[sc]ed?|rights|permission|redistribution|unencumbered)$"
+#: The two BSD licences begin alike. The shorter one has conditions, or a title, but not the third condition.
+_TWO_CLAUSES = r"(?is)^(?!.*\bendorse\s+(?:\W*\s)?or\s+(?:\W*\s)?promote\b).*(?:\bredistributions\s+(?:\W*\s)?in\s+(?:\W*\s)?binary\b|\bBSD[ -]2-clause\b)"
 #: Names, without an ending, of files that speak for their directory and all below it.
 LICENCE_FILES = r"(?i)^(licen[sc]e|copying|notice)([-_.][^/]*)?$"
 
@@ -77,7 +85,7 @@ def scan_notices(files: DataFrame, least: float = 0.75, templates: tuple[tuple[s
     files: path and text. The word weights log(1 + files / files with the word) count all files.
     Null and empty texts state nothing. An SPDX line counts before other notices, and "all rights
     reserved" after them. Of several notices the closest counts, of equally close ones the last by
-    name. Files that share a path give one row.
+    name. A BSD notice that stops before its conditions counts as BSD-3-Clause. Files that share a path give one row.
     """
     parsed = [(name, re.findall(r"\w+(?:\.\w+)*", text.lower())) for name, text in (*templates, *TITLES)]
     terms = sorted({w for _, words in parsed for w in words})
@@ -122,7 +130,7 @@ def scan_notices(files: DataFrame, least: float = 0.75, templates: tuple[tuple[s
         part = F.slice("line", F.greatest(first, F.lit(1)), F.greatest(template["words"] + F.least(first - 1, F.lit(0)), F.lit(0)))
         return compared(part, template)
 
-    concerned = files.filter(F.col("text").rlike(MARKERS))
+    concerned = files.filter(F.col("text").rlike(MARKERS)).select("path", "text")
     lines = F.filter(F.split("text", r"\R"), lambda line: line.rlike(MARKERS))
     whole = (concerned.select("path", lines.alias("lines"))
              .select("path", F.explode(F.array_distinct(F.concat("lines", F.array(F.array_join("lines", " "))))).alias("line"))
@@ -139,10 +147,14 @@ def scan_notices(files: DataFrame, least: float = 0.75, templates: tuple[tuple[s
               .select("path", F.array_max(F.transform(F.filter(known, lambda t: t["inside"]), inside)).alias("best")))
     stated = F.regexp_extract("text", SPDX, 1)
     exact = concerned.filter(stated != "").select("path", F.struct(F.lit(1.0).alias("cosine"), stated.alias("licence")).alias("best"), F.lit(2).alias("rank"))
+    two_clauses = concerned.filter(F.col("text").rlike("(?i)redistribution|2-clause") & F.col("text").rlike(_TWO_CLAUSES)).select(
+        "path", F.lit(None).alias("best"), F.lit(-1).alias("rank"), F.lit(True).alias("two"))
     rank = F.when(F.col("best.licence") == RESERVED, 0).otherwise(1)
-    return (whole.union(around).filter(F.col("best.cosine") >= least).withColumn("rank", rank).union(exact)
-            .groupBy("path").agg(F.max(F.struct("rank", "best")).alias("found"))
-            .select("path", "found.best.licence", "found.best.cosine"))
+    found = (whole.union(around).filter(F.col("best.cosine") >= least).withColumn("rank", rank).union(exact)
+             .withColumn("two", F.lit(False)).union(two_clauses)
+             .groupBy("path").agg(F.max(F.struct("rank", "best")).alias("found"), F.max("two").alias("two")).filter("found.best is not null"))
+    short = F.col("two") & (F.col("found.rank") == 1) & (F.col("found.best.licence") == "BSD-3-Clause")
+    return found.select("path", F.when(short, "BSD-2-Clause").otherwise(F.col("found.best.licence")).alias("licence"), "found.best.cosine")
 
 
 def _directory(path: Column) -> Column:
