@@ -58,6 +58,7 @@ CASES = {
     "mean_stop_by_commute": (access.mean_stop_by_commute, access.MEAN_STOP_BY_COMMUTE_SQL),
     "commute_comparison": (access.commute_comparison, access.COMMUTE_COMPARISON_SQL),
     "ridership_by_year": (ridership.ridership_by_year, ridership.RIDERSHIP_BY_YEAR_SQL),
+    "daily_anomalies": (ridership.daily_anomalies, ridership.DAILY_ANOMALIES_SQL),
     "landing_subway_comparison": (access.landing_subway_comparison, access.LANDING_SUBWAY_COMPARISON_SQL),
     "tract_areas": (access.tract_areas, access.TRACT_AREAS_SQL),
     # the publishing jobs return the table they wrote, read back

@@ -9,7 +9,7 @@ in every task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import strict_sum
@@ -93,6 +93,22 @@ def five_county_tracts(acs: DataFrame, counties=CITY_COUNTIES) -> DataFrame:
         F.col("county").isNotNull())
 
 
+def in_equal_bands(df: DataFrame, value: str, tie: str, bands: int = 5) -> DataFrame:
+    """Add ``band``: 1 for the lowest of so many bands with equally many rows; the first ones take what is left over.
+
+    Rows are counted by whole values first, so each task ranks only the rows between two whole numbers.
+    """
+    step = df.withColumn("step", F.floor(value))
+    counts = step.groupBy("step").agg(F.count("*").alias("here"))
+    below = counts.withColumn("below", F.sum("here").over(Window.orderBy("step")) - F.col("here")).withColumn(
+        "rows", F.sum("here").over(Window.partitionBy()))
+    place = F.col("below") + F.row_number().over(Window.partitionBy("step").orderBy(value, tie)) - 1
+    each, more = F.floor(F.col("rows") / bands), F.col("rows") % bands
+    early = F.col("place") < more * (each + 1)
+    band = F.when(early, F.floor(F.col("place") / (each + 1))).otherwise(more + F.floor((F.col("place") - more * (each + 1)) / F.greatest(each, F.lit(1))))
+    return step.join(below, "step").withColumn("place", place).withColumn("band", (band + 1).cast("int")).select(*df.columns, "band")
+
+
 def tract_profile(od: DataFrame, acs: DataFrame, shapes: DataFrame, counties=CITY_COUNTIES) -> DataFrame:
     """Per city tract: resident workers, jobs, population, earnings and shape."""
     return tract_census_join(od, acs, shapes).filter(county_match(F.col("name"), counties).isNotNull())

@@ -209,6 +209,42 @@ def by_year(subway: DataFrame) -> DataFrame:
     return years
 
 
+def by_day(subway: DataFrame, weeks: int = 4) -> DataFrame:
+    """Riders per complex and date beside the median of the same weekday in the weeks around it.
+
+    Dates without a row count as 0 riders between a complex's first and last date. Beyond these nothing is compared.
+    """
+    known = subway.groupBy("complex_id", "date").agg(sum_or_zero(F.col("riders")).alias("riders"))
+    dates = known.groupBy("complex_id").agg(F.explode(F.sequence(F.min("date"), F.max("date"))).alias("date"))
+    by_date = Window.partitionBy("complex_id").orderBy("date")
+    around = F.array_sort(F.array_compact(F.array(*[F.lag("riders", 7 * n).over(by_date) for n in range(-weeks, weeks + 1) if n])))
+    middle = (F.get("around", F.floor((F.size("around") - 1) / 2).cast("int")) + F.get("around", F.floor(F.size("around") / 2).cast("int"))) / 2
+    return (dates.join(known, ["complex_id", "date"], "left").withColumn("riders", F.coalesce("riders", F.lit(0)).cast("long"))
+            .withColumn("around", around).withColumn("usual", F.when(F.size("around") > 0, middle))
+            .select("complex_id", "date", "riders", "usual", ratio(F.col("riders") - F.col("usual"), F.col("usual")).alias("change")))
+
+
+def monthly_forecast(subway: DataFrame, year: int) -> DataFrame:
+    """Riders of every month of a year as forecast from the years before, beside those that came.
+
+    The forecast is the complex's mean month of the year before (since its first month, if it is newer),
+    moved by half of how far this month usually is from its year's mean. Half, because few years tell
+    little about one month. A complex without riders in the year before is taken to be closed.
+    """
+    months = subway.groupBy("complex_id", F.trunc("date", "month").alias("month")).agg(sum_or_zero(F.col("riders")).alias("riders"))
+    start = F.lit(f"{year}-01-01").cast("date")
+    past = months.filter(F.col("month") < start)
+    of_year = F.avg("riders").over(Window.partitionBy("complex_id", F.year("month")))
+    season = past.withColumn("part", ratio(F.col("riders"), of_year)).groupBy("complex_id", F.month("month").alias("n")).agg(F.avg("part").alias("part"))
+    level = past.groupBy("complex_id").agg((sum_or_zero(F.when(F.year("month") == year - 1, F.col("riders")))
+                                            / F.least(F.lit(12), F.months_between(start, F.min("month")))).alias("level"))
+    came = months.select("complex_id", "month", F.col("riders").alias("actual"))
+    return (level.select("*", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("n")).join(season, ["complex_id", "n"], "left")
+            .withColumn("month", F.make_date(F.lit(year), "n", F.lit(1))).join(came, ["complex_id", "month"], "left")
+            .select("complex_id", "month", F.coalesce("actual", F.lit(0)).cast("long").alias("actual"),
+                    F.greatest(F.col("level") * (1 + F.coalesce("part", F.lit(1.0))) / 2, F.lit(0.0)).alias("forecast")))
+
+
 def with_expected(df: DataFrame, value: str, causes: list[str]) -> DataFrame:
     """Add ``expected``, the least-squares fit of ``value`` on ``causes`` with an intercept, and ``excess`` over it.
 

@@ -412,6 +412,38 @@ def expected_ridership(spark, base_dir=None):
         "station_complex_id", "station_complex", "total_ridership", "expected", "excess")
 
 
+def access_by_income(spark, base_dir=None):
+    """Share of people in tracts that the subway, the ferry or neither reaches, from the poorest fifth of city tracts to the richest."""
+    st = _study(spark, base_dir)
+    tracts = st.city_tracts().filter("geom_wkt is not null and population_e > 0 and househ_income_e is not null").select(
+        "tract", "population_e", "househ_income_e", (F.col("househ_income_e") / F.col("population_e")).alias("per_head"))
+    reached = region_tracts(st).groupBy("tract").agg(*[F.max(F.col("region") == mode).alias(mode) for mode in ("subway", "ferry")])
+    people = F.col("population_e")
+
+    def share(condition) -> F.Column:
+        return (F.sum(F.when(condition, people).otherwise(0)) / F.sum(people))
+
+    banded = K.in_equal_bands(tracts, "per_head", "tract").join(reached, "tract", "left").fillna(False, ["subway", "ferry"])
+    return banded.groupBy("band").agg(
+        F.count("*").alias("tracts"), F.sum(people).cast("long").alias("population"),
+        (F.sum("househ_income_e") / F.sum(people)).alias("income_per_head"), share(F.col("subway")).alias("subway_share"),
+        share(F.col("ferry")).alias("ferry_share"), share(~F.col("subway") & ~F.col("ferry")).alias("unserved_share"))
+
+
+def step_free_upgrades(spark, base_dir=None):
+    """People within half a mile of each complex without step-free access who have no step-free station within that distance yet."""
+    st = _study(spark, base_dir)
+    stations = station_points(st.t).withColumn("step_free", F.coalesce(F.col("ada") == 1, F.lit(False)))
+    lacking = stations.groupBy("complex_id").agg(F.max("step_free").alias("step_free")).filter("not step_free").select("complex_id")
+    served = O.touching_discs(st.clipped_pieces(), ["tract"], stations.filter("step_free"), [], SUBWAY_REACH_FT)
+    around = O.touching_discs(st.clipped_pieces(), ["tract"], stations.join(lacking, "complex_id"), ["complex_id"], SUBWAY_REACH_FT)
+    gains = around.join(served.select("tract"), "tract", "left_anti").join(st.city_tracts().select("tract", "population_e"), "tract").groupBy(
+        "complex_id").agg(F.count("*").alias("tracts"), sum_or_zero(F.col("population_e")).alias("population"))
+    riders = C.subway_classified(st.t.subway_feed).groupBy("complex_id").agg(sum_or_zero(F.col("riders")).alias("riders"))
+    return lacking.join(gains, "complex_id", "left").join(riders, "complex_id", "left").select(
+        "complex_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("tracts", "population", "riders")])
+
+
 def landing_commute_flows(spark, base_dir=None):
     """Jobs held by people who live within a walk of one landing and work within a walk of another.
 

@@ -113,6 +113,16 @@ def ridership_by_year(spark, base_dir):
     return R.by_year(subway_rows(spark, base_dir, None))
 
 
+def daily_anomalies(spark, base_dir):
+    """Daily subway ridership beside what is usual for the weekday around the date, to find closures, storms and lost data."""
+    return R.by_day(subway_rows(spark, base_dir, None))
+
+
+def ridership_forecast(spark, base_dir, year: int = 2024):
+    """Monthly subway ridership of a year as forecast from the years before, to judge whether such forecasts can carry a plan."""
+    return R.monthly_forecast(subway_rows(spark, base_dir, None), year)
+
+
 def transfer_share(spark, base_dir):
     """2022 subway transfers as a share of ridership per complex and band, to tell hubs from origin stations."""
     return R.transfer_share(C.subway_classified(Tables(spark, base_dir).subway_feed, more=("transfers",)))
@@ -236,6 +246,16 @@ SELECT y.*, (y.riders - p.riders) / nullif(p.riders, 0) AS change,
 FROM y LEFT JOIN y p ON p.complex_id = y.complex_id AND p.year = y.year - 1
 """
 
+DAILY_ANOMALIES_SQL = f"""
+WITH known AS (SELECT complex_id, date, CAST(coalesce(sum(riders), 0) AS BIGINT) AS riders
+               FROM ({SUBWAY_CLASSIFIED_SQL.replace("year(transit_time) = 2022", "transit_time IS NOT NULL")}) GROUP BY ALL),
+dates AS (SELECT complex_id, CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date FROM known GROUP BY complex_id),
+days AS (SELECT complex_id, date, coalesce(riders, 0) AS riders FROM dates LEFT JOIN known USING (complex_id, date)),
+compared AS (SELECT a.complex_id, a.date, a.riders, median(b.riders) AS usual
+             FROM days a LEFT JOIN days b ON a.complex_id = b.complex_id AND abs(a.date - b.date) IN (7, 14, 21, 28) GROUP BY ALL)
+SELECT *, (riders - usual) / nullif(usual, 0) AS change FROM compared
+"""
+
 MONTHLY_RIDERSHIP_SQL = f"""
 SELECT 'Ferry' AS mode, stop, month, CAST(coalesce(sum(boardings), 0) AS BIGINT) AS riders,
        count(*) AS rows
