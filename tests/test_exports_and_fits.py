@@ -28,6 +28,28 @@ def test_export_with_clashing_headings_and_odd_lines(spark, tmp_path):
     assert {r.stop_name for r in aside.collect()} == {"short line", "Pier B"}
 
 
+def test_large_export_is_read_in_parts(spark, tmp_path):
+    # Made-up exports: one of plain lines, one with a line break in every name.
+    source = tmp_path / "exports"
+    source.mkdir()
+    (source / "plain one.csv").write_text("Stop,Riders\r\n" + "".join(f'"Pier ""{i}"", x",{i}\r\n' for i in range(4000)), newline="")
+    (source / "broken.csv").write_text("Stop,Riders\n" + "".join(f'"Pier\n{i}",{i}\n' for i in range(4000)), newline="")
+    schema = T.StructType().add("stop", "string").add("riders", "long")
+    sizes = {"spark.sql.files.maxPartitionBytes": "20k", "spark.sql.files.openCostInBytes": "0"}
+    before = {k: spark.conf.get(k) for k in sizes}
+    try:
+        for k, v in sizes.items():
+            spark.conf.set(k, v)
+        loaded = load_export(spark, str(source), schema, str(tmp_path / "out"))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    got = sorted(tuple(r) for r in loaded.collect())
+    assert got == sorted([(f'Pier "{i}", x', i) for i in range(4000)] + [(f"Pier\n{i}", i) for i in range(4000)])
+    parts = loaded.filter("stop like '%x'").select(F.input_file_name()).distinct().count()
+    assert parts > 2 and spark.read.parquet(str(tmp_path / "out" / "set_aside")).isEmpty()
+
+
 def test_yearly_change_skips_gaps_and_empty_years(spark):
     rows = spark.createDataFrame(
         [(1, "2020-05-01", 10, "Commute"), (1, "2021-05-01", 10, "Commute"), (1, "2021-05-01", 5, "Non-commute"),

@@ -14,6 +14,9 @@ from ..functions.names import unique_names
 from .sinks import CSV_OPTIONS, write_table
 
 MALFORMED = "_malformed"
+#: A line that is a whole record: closed fields only, and no carriage return except at its end.
+WHOLE_RECORD = (r'^(?![\x00-\x20]+$)(?:"[^"\r]*+(?:""[^"\r]*+)*+"|[^",\r]*+)'
+                r'(?:,(?:"[^"\r]*+(?:""[^"\r]*+)*+"|[^",\r]*+))*+\r?$')
 
 
 def _value(name: str) -> Column:
@@ -21,22 +24,35 @@ def _value(name: str) -> Column:
     return F.when((F.trim(F.col(name)) != "") & (F.col(name) != "NA"), F.col(name))
 
 
+def _rows(spark: SparkSession, source: str, schema: T.StructType, options: dict) -> DataFrame:
+    """The rows of all files as text. Files are read in splits, except those with records over several lines."""
+    def read(multi_line: str) -> DataFrame:
+        reader = spark.read.options(**options, enforceSchema="true", columnNameOfCorruptRecord=MALFORMED)
+        return reader.option("multiLine", multi_line).schema(schema).csv(source)
+
+    file = F.col("_metadata.file_path")
+    lines = spark.read.option("lineSep", "\n").text(source)
+    broken = [r[0] for r in lines.filter(~F.col("value").rlike(WHOLE_RECORD)).select(file).distinct().collect()]
+    if not broken:
+        return read("false")
+    return read("false").filter(~file.isin(broken)).unionByName(read("true").filter(file.isin(broken)))
+
+
 def load_export(spark: SparkSession, source: str, schema: T.StructType, out: str) -> DataFrame:
     """Load the CSV files under ``source`` into ``out``/loaded and return that table.
 
     Every file starts with the same line of headings. They must tidy to the names of ``schema``, in any
     order; headings that tidy to one name get numbers, and headings outside the schema are left out.
     Lines with too few or too many fields, and rows with text in a column of numbers, go to
-    ``out``/set_aside as text.
+    ``out``/set_aside as text. Large files are split among tasks, unless they are packed or hold line breaks in fields.
     """
-    # Fields may hold line breaks, so a file is the unit of work.
-    options = {**CSV_OPTIONS, "nullValue": "", "multiLine": "true"}
-    headings = spark.read.options(**{**options, "header": "false"}).csv(source).first()
+    options = {**CSV_OPTIONS, "nullValue": ""}
+    headings = spark.read.options(**{**options, "header": "false", "multiLine": "true"}).csv(source).first()
     names = unique_names([h or "" for h in headings or ()])
     if missing := set(schema.names) - set(names):
         raise ValueError(f"no heading for {', '.join(sorted(missing))}")
     as_text = T.StructType([T.StructField(n, T.StringType()) for n in [*names, MALFORMED]])
-    raw = spark.read.options(**options, enforceSchema="true", columnNameOfCorruptRecord=MALFORMED).schema(as_text).csv(source)
+    raw = _rows(spark, source, as_text, options)
     typed = {f.name: _value(f.name).try_cast(f.dataType) for f in schema}
     unfit = F.col(MALFORMED).isNotNull()
     for name, value in typed.items():
