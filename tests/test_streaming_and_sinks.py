@@ -8,6 +8,7 @@ import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from transitreach.sources.sinks import read_csv, write_csv
 from transitreach.sources.tables import SCHEMAS
@@ -53,6 +54,18 @@ def test_incremental_load_restart_counts_once(spark, tmp_path):
     assert S.incremental_load(spark, str(src), target, ckpt).count() == 2
 
 
+def test_large_batch_is_dealt_in_bounded_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(S, "ROWS_PER_TASK", 500, raising=False)
+    src = tmp_path / "arriving"
+    src.mkdir()
+    # Made-up rows of one month, each there twice.
+    rows = [_feed_row(f"01/{i % 28 + 1:02}/2022 08:00:00 AM", str(i), "Full", float(i)) for i in range(4000)]
+    _write_feed_file(str(src), "part-1.parquet", rows + rows)
+    loaded = S.incremental_load(spark, str(src), str(tmp_path / "loaded"), str(tmp_path / "ckpt"))
+    per_file = [r["count"] for r in loaded.groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_file) == 4000 and max(per_file) <= 1000
+
+
 def test_upsert_replaces_whole_keys(spark):
     t = dt.datetime(2022, 1, 3, 8)
     cols = "transit_time timestamp_ntz, transit_mode string, station_complex_id string, station_complex string, " \

@@ -2,8 +2,8 @@
 
 * :func:`incremental_load` appends the distinct typed rows of newly arrived
   feed files to a month-partitioned table. Progress lives in the stream's
-  checkpoint, and every micro-batch is written with an anti join against the
-  months it touches, so a batch replayed after a crash adds nothing twice.
+  checkpoint, and every micro-batch is compared with the months it
+  touches, so a batch replayed after a crash adds nothing twice.
   Late rows are accepted whatever their time: no watermark drops them.
 * :func:`running_complex_totals` keeps five-way ridership totals per complex
   in the stream's state store and rewrites the (small) totals table after
@@ -29,6 +29,7 @@ LOADED_COLUMNS = ["transit_time", "transit_mode", "station_complex_id", "station
 LOADED_SCHEMA = ("transit_time timestamp_ntz, transit_mode string, station_complex_id string, station_complex string, "
                  "payment_method string, fare_class_category string, riders bigint, transfers double, month date")
 UPSERT_KEY = ["transit_time", "station_complex_id", "fare_class_category"]
+ROWS_PER_TASK = 1_000_000
 
 
 def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -39,37 +40,36 @@ def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return reader.parquet(source)
 
 
-def _null_safe_match(a: DataFrame, b: DataFrame, cols: list[str]):
-    return reduce(lambda x, y: x & y, [a[c].eqNullSafe(b[c]) for c in cols])
+def _with_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("month", F.trunc(F.to_date("transit_time"), "month"))
 
 
 def typed_rows(feed: DataFrame) -> DataFrame:
     """Typed feed rows with a usable time. Repeats go batch by batch, so the stream keeps no state."""
-    typed = feed_ingest(feed).filter(F.col("time_ok")).select(*LOADED_COLUMNS)
-    return typed.withColumn("month", F.trunc(F.to_date("transit_time"), "month"))
+    return _with_month(feed_ingest(feed).filter(F.col("time_ok")).select(*LOADED_COLUMNS))
 
 
 def append_new_rows(batch: DataFrame, target: str) -> None:
     """Append the rows of ``batch`` not yet in ``target`` (month-partitioned Parquet).
 
     Only the months present in the batch are read back, by partition
-    pruning. Re-running the same batch leaves the table unchanged.
+    pruning. Re-running the same batch leaves the table unchanged. Rows are
+    dealt by time, complex and fare class, about ``ROWS_PER_TASK`` to a task,
+    so repeats meet in one task and a task's memory doesn't grow with the batch.
     """
-    spark = batch.sparkSession
-    batch = batch.dropDuplicates(LOADED_COLUMNS + ["month"]).persist()
-    months = [r["month"] for r in batch.select("month").distinct().collect()]
+    months = {r["month"]: r["count"] for r in batch.groupBy("month").count().collect()}
     if not months:
-        batch.unpersist()
         return
-    fresh = batch
+    rows, n = batch.select(*LOADED_COLUMNS, F.lit(False).alias("_loaded")), sum(months.values())
     try:
-        existing = spark.read.parquet(target).filter(F.col("month").isin(months)).select(*LOADED_COLUMNS)
-        fresh = batch.join(existing, _null_safe_match(batch, existing, LOADED_COLUMNS), "left_anti")
+        existing = batch.sparkSession.read.schema(LOADED_SCHEMA).parquet(target).filter(F.col("month").isin(list(months)))
+        rows, n = rows.unionByName(existing.select(*LOADED_COLUMNS, F.lit(True).alias("_loaded"))), n + existing.count()
     except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+        if "PATH_NOT_FOUND" not in str(exc):
             raise
-    fresh.select(*LOADED_COLUMNS, "month").hint("rebalance", "month").write.mode("append").partitionBy("month").parquet(target)
-    batch.unpersist()
+    dealt = rows.repartitionByRange(n // ROWS_PER_TASK + 1, *UPSERT_KEY)
+    fresh = dealt.groupBy(*LOADED_COLUMNS).agg(F.bool_or("_loaded").alias("_loaded")).filter(~F.col("_loaded"))
+    _with_month(fresh.drop("_loaded")).write.mode("append").partitionBy("month").parquet(target)
 
 
 def incremental_load(spark: SparkSession, source: str, target: str, checkpoint: str,
