@@ -86,6 +86,25 @@ def test_upsert_replaces_whole_keys(spark):
     assert got == [("1", "Full", 11), ("1", "Student", 5), ("2", "", 8), ("3", "Full", 1)]
 
 
+def test_upsert_leaves_rows_dealt_by_key_in_place(spark, capsys):
+    rows = spark.range(100).selectExpr(
+        "timestamp_ntz'2022-01-03 08:00:00' AS transit_time", "'subway' AS transit_mode", "nullif(string(id % 20), '7') AS station_complex_id",
+        "'A' AS station_complex", "'card' AS payment_method", "'Full' AS fare_class_category", "id AS riders", "0D AS transfers")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        loaded = rows.repartition(F.struct(*S.UPSERT_KEY))
+        merged = S.upsert(loaded, loaded.filter("riders >= 85"))
+        merged.explain()
+        plan = capsys.readouterr().out
+        got = sorted(r.riders for r in merged.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "REPARTITION_BY_COL" in plan and "ENSURE_REQUIREMENTS" not in plan
+    # Complexes 0 to 4 keep their five rows; the others, the nameless one too, hold their correction only.
+    assert got == sorted([i for i in range(100) if i % 20 < 5] + list(range(85, 100)))
+
+
 def test_csv_round_trip(spark, tmp_path):
     rows = [('Pier "A", North', 1, None), ("  spaced  ", None, 2.5), ("Muelle Peñón", 3, 0.0), ("NA text", 4, 1.0)]
     df = spark.createDataFrame(rows, "stop string, n bigint, v double")

@@ -14,8 +14,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,9 +127,9 @@ def upsert(loaded: DataFrame, corrections: DataFrame, key: list[str] | None = No
     Keys are compared null-safely; loaded rows of other keys are untouched
     and corrections of new keys are inserted.
     """
-    key = key or UPSERT_KEY
     corr = corrections.select(*LOADED_COLUMNS)
-    keys = corr.select(*key).distinct().alias("c")
-    match = reduce(lambda x, y: x & y, [F.col(f"l.{c}").eqNullSafe(F.col(f"c.{c}")) for c in key])
-    kept = loaded.alias("l").join(keys, match, "left_anti")
+    # As one struct, keys with nulls are equal, and rows already dealt by it stay where they are.
+    whole_key = F.struct(*(key or UPSERT_KEY))
+    corrected = corr.select(whole_key.alias("_key")).distinct().withColumn("_corrected", F.lit(True))
+    kept = loaded.join(corrected, whole_key == F.col("_key"), "left").filter(F.col("_corrected").isNull())
     return kept.select(*LOADED_COLUMNS).unionByName(corr)
