@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from transitreach.operators import ridership as R
+from transitreach.sources import exports
 from transitreach.sources.exports import load_export
 
 
@@ -28,6 +29,31 @@ def test_export_with_clashing_headings_and_odd_lines(spark, tmp_path):
     assert {r.stop_name for r in aside.collect()} == {"short line", "Pier B"}
 
 
+def test_only_files_with_unfit_rows_are_read_again(spark, tmp_path, monkeypatch):
+    # Made-up exports: "b b" repeats a row and has text for a number; the last has headings only.
+    source = tmp_path / "exports"
+    source.mkdir()
+    for name, lines in {"a": "Pier A,1\n,\n", "b b": "Pier B,2\nPier B,2\nPier C,many\nNA,NA\n", "c": "Pier D,3\n", "e": ""}.items():
+        (source / f"{name}.csv").write_text(f"Stop,Riders\n{lines}", newline="")
+    schema = T.StructType().add("stop", "string").add("riders", "double")
+    plans, write_table = [], exports.write_table
+
+    def write(df, path):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return write_table(df, path)
+
+    monkeypatch.setattr(exports, "write_table", write)
+    loaded = load_export(spark, str(source), schema, str(tmp_path / "out"))
+    assert sorted(map(tuple, loaded.collect()), key=str) == sorted(
+        [("Pier A", 1.0), (None, None), ("Pier B", 2.0), ("Pier B", 2.0), (None, None), ("Pier D", 3.0)], key=str)
+    assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "out" / "set_aside")).collect()] == [("Pier C", "many", None)]
+    assert [name for name in ("a.csv", "b%20b.csv", "c.csv", "e.csv") if name in plans[-1]] == ["b%20b.csv"]
+
+    load_export(spark, str(source / "a.csv"), schema, str(tmp_path / "clean"))
+    assert plans[-1].startswith("LocalRelation <empty>")
+    assert spark.read.parquet(str(tmp_path / "clean" / "set_aside")).columns == ["stop", "riders", "_malformed"]
+
+
 def test_large_export_is_read_in_parts(spark, tmp_path):
     # Made-up exports: one of plain lines, one with a line break in every name.
     source = tmp_path / "exports"

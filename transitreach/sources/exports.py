raw_feed_load: parse each CSV export once while loading it

Symptom: Loading raw exports parsed every file twice, once for the rows that fit and once for those set aside, and the first of these took most of the CPU time.
Evidence: Over 9.09 million rows raw_feed_load read 45.5 million rows and took 4506 CPU seconds per input GB. The generated method that checked and typed the rows had 10180 bytes; the JVM doesn't compile methods over 8000 bytes.
Fix: The load notes which files hold rows that don't fit, and only those files are read again to set such rows aside. Text columns, which always fit, are no longer checked, so the generated code is compiled.
Effect: at 1 GB of input CPU 4029 -> 2302 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 3.64 GB, longest task 212 -> 87 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 23220 -> 11187 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 28.70 -> 22.43 GB, longest task 266 -> 88 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 4179 -> 2168 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 3.64 GB, longest task 224 -> 86 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -6,7 +6,7 @@ declared schema, never from a guess. Rows that don't fit are set aside, not drop
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,6 +14,7 @@ from ..functions.names import unique_names
 from .sinks import CSV_OPTIONS, write_table
 
 MALFORMED = "_malformed"
+FILE = "_file"
 #: A line that is a whole record: closed fields only, and no carriage return except at its end.
 WHOLE_RECORD = (r'^(?![\x00-\x20]+$)(?:"[^"\r]*+(?:""[^"\r]*+)*+"|[^",\r]*+)'
                 r'(?:,(?:"[^"\r]*+(?:""[^"\r]*+)*+"|[^",\r]*+))*+\r?$')
@@ -25,17 +26,18 @@ def _value(name: str) -> Column:
 
 
 def _rows(spark: SparkSession, source: str, schema: T.StructType, options: dict) -> DataFrame:
-    """The rows of all files as text. Files are read in splits, except those with records over several lines."""
+    """The rows of all files as text, with their file. Files are read in splits, except those with records over several lines."""
+    file = F.col("_metadata.file_path")
+
     def read(multi_line: str) -> DataFrame:
         reader = spark.read.options(**options, enforceSchema="true", columnNameOfCorruptRecord=MALFORMED)
-        return reader.option("multiLine", multi_line).schema(schema).csv(source)
+        return reader.option("multiLine", multi_line).schema(schema).csv(source).select("*", file.alias(FILE))
 
-    file = F.col("_metadata.file_path")
     lines = spark.read.option("lineSep", "\n").text(source)
     broken = [r[0] for r in lines.filter(~F.col("value").rlike(WHOLE_RECORD)).select(file).distinct().collect()]
     if not broken:
         return read("false")
-    return read("false").filter(~file.isin(broken)).unionByName(read("true").filter(file.isin(broken)))
+    return read("false").filter(~F.col(FILE).isin(broken)).unionByName(read("true").filter(F.col(FILE).isin(broken)))
 
 
 def load_export(spark: SparkSession, source: str, schema: T.StructType, out: str) -> DataFrame:
@@ -55,8 +57,13 @@ def load_export(spark: SparkSession, source: str, schema: T.StructType, out: str
     raw = _rows(spark, source, as_text, options)
     typed = {f.name: _value(f.name).try_cast(f.dataType) for f in schema}
     unfit = F.col(MALFORMED).isNotNull()
-    for name, value in typed.items():
-        unfit |= _value(name).isNotNull() & value.isNull()
-    write_table(raw.filter(unfit), f"{out}/set_aside")
-    write_table(raw.filter(~unfit).select(*[value.alias(name) for name, value in typed.items()]), f"{out}/loaded")
+    # Text always fits. Checks of it would make the generated code too long for the JVM to compile.
+    for name in (f.name for f in schema if f.dataType != T.StringType()):
+        unfit |= _value(name).isNotNull() & typed[name].isNull()
+    # The load itself notes which files hold unfit rows, so only these are read again.
+    seen = Observation()
+    rows = raw.select(*[value.alias(name) for name, value in typed.items()], F.when(unfit, F.col(FILE)).alias("_unfit_in"))
+    fit = rows.observe(seen, F.collect_set("_unfit_in").alias("files")).filter("_unfit_in is null")
+    write_table(fit.select(*schema.names), f"{out}/loaded")
+    write_table(raw.filter(unfit & F.col(FILE).isin(seen.get["files"])).drop(FILE), f"{out}/set_aside")
     return spark.read.schema(schema).parquet(f"{out}/loaded")
