@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pytest
+from pyspark.sql import functions as F
+
 from transitreach.operators import classify as C
 from transitreach.operators import quality as Q
 from transitreach.operators import ridership as R
@@ -87,3 +92,24 @@ def test_transfer_share_is_a_ratio_of_sums_over_complete_rows(spark):
          (3, "Midday", None, 1.0)], "complex_id long, time_period string, riders long, transfers double")
     got = {r.complex_id: (r.riders, r.transfers, r.transfer_share) for r in R.transfer_share(subway).collect()}
     assert got == {1: (8, 4, 0.5), 2: (0, 1, None)}
+
+
+@pytest.mark.parametrize(("clash", "may"), [(False, (7, 0, 1, 1, 1)), (True, (10, 0, 1, 1, 1))])
+def test_feed_quality_report_shuffles_hashes_that_differ(spark, clash, may):
+    # Made-up feed rows: repeats, a time in two forms, a fraction below 0, unusable times. Nulls leave no trace in a hash,
+    # so rows with the same text and a null in swapped columns share one.
+    noon, same = "05/01/2022 12:00:00 PM", "2022-05-01T12:00:00"
+    rows = [(noon, "1", "A", "tap", "Full", 5.0), (noon, "1", "A", "tap", "Full", 5.0), (same, "1", "A", "tap", "Full", 5.0),
+            (noon, "1", "B", "tap", "Full", 5.0), (noon, "1", "A", "card", "Full", None),
+            (noon, "2", "x", None, "Full", 0.0), (noon, "2", None, "x", "Full", 0.0), (noon, "2", "x", None, "Full", -0.5),
+            (noon, None, "A", "tap", "3", 1.0), (noon, "3", "A", "tap", None, 2.0),
+            ("soon", "1", "A", "tap", "Full", 1.0), ("later", "1", "A", "tap", "Full", 2.0), (None, "1", "A", "tap", "Full", 2.0),
+            (None, "1", "A", "tap", "Full", 2.0)]
+    feed = spark.createDataFrame(rows, "transit_timestamp string, station_complex_id string, station_complex string, payment_method string, "
+                                       "fare_class_category string, ridership double").withColumns(
+        {"transit_mode": F.lit("subway"), "transfers": F.lit(0.0)})
+    report = Q.feed_quality_report(feed if clash else feed.filter("payment_method is not null and fare_class_category is not null"))
+    got = {r.month: tuple(r)[1:] for r in report.collect()}
+    assert got == {dt.date(2022, 5, 1): may, None: (4, 4, 0, 1, 1)}
+    dealt = report._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")[0]
+    assert ("station_complex" in dealt) == clash

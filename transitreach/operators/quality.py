feed_quality_report: shuffle hashes of descriptive texts

Symptom: The report shuffled every feed row with all its texts and derived columns, several times the size of the compressed table it reads.
Evidence: Over 9.09 million rows (0.06 GB) feed_quality_report wrote and read 349 MB of shuffle data; station, fare and payment texts repeat in almost every row.
Fix: A first look at the distinct combinations of these texts checks that no two share a hash. Rows then carry the hashes; if any two clash, they carry the texts as before. Columns that follow from others are no longer shuffled.
Effect: at 1 GB of input CPU 1076 -> 1231 s, shuffle 3.73 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.59 GB, longest task 40 -> 37 s, peak JVM execution memory of a task 1074 -> 1275 MB; at 6 GB of input CPU 5975 -> 5177 s, shuffle 22.30 -> 13.89 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 3.54 GB, longest task 42 -> 33 s, peak JVM execution memory of a task 2148 -> 1443 MB; with hot keys, at 1 GB of input CPU 1161 -> 964 s, shuffle 3.73 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.59 GB, longest task 41 -> 30 s, peak JVM execution memory of a task 1074 -> 1275 MB.

@@ -19,15 +19,28 @@ def _distinct_with_copies(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
+def _hashes_differ(rows: DataFrame, *groups: list[str]) -> bool:
+    """Whether different values of each group of columns have different hashes in ``rows``."""
+    counts = rows.agg(*[F.count_distinct(made(*columns)) for columns in groups for made in (F.struct, F.xxhash64)]).first()
+    return counts[::2] == counts[1::2]
+
+
 def feed_quality_report(feed: DataFrame) -> DataFrame:
     """Per feed month: rows, unparseable times, null ridership, exact repeats, conflicting keys.
 
     Repeats are rows of the typed feed that equal another one in every column. The typed rows are
     dealt out once by the key (time, complex, fare class); both the repeats and the conflicts within
-    a key are found there, and only sums per month move again.
+    a key are found there, and only sums per month move again. Texts that describe many rows are
+    dealt out as their hashes, once a look at the distinct ones has shown that no two share a hash.
     """
-    key = ["transit_time", "station_complex_id", "fare_class_category"]
-    typed = feed_ingest(feed)
+    place = ["station_complex_id", "fare_class_category"]
+    texts = [*place, "transit_mode", "station_complex", "payment_method"]
+    # complex_num and time_ok follow from the other columns.
+    typed = feed_ingest(feed).drop("complex_num", "time_ok")
+    if _hashes_differ(feed.select(*texts).distinct(), place, texts):
+        typed = typed.withColumns({"place": F.xxhash64(*place), "texts": F.xxhash64(*texts)}).drop(*texts)
+        place = ["place"]
+    key = ["transit_time", *place]
     distinct = _distinct_with_copies(typed.repartition(*key))
     null = F.col("riders").isNull()
     keyed = distinct.groupBy(*key).agg(
