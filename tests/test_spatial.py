@@ -122,3 +122,14 @@ def test_reach_matches_dijkstra(spark):
     assert got.keys() == want.keys()
     for k, v in want.items():
         assert got[k] == pytest.approx(v)
+
+
+def test_walk_of_many_rounds_keeps_its_partitions(spark):
+    # A made-up street of 20 corners with a slow short cut, a start given twice and one without a corner.
+    edges = spark.createDataFrame([(i, i + 1, 1.0) for i in range(20)] + [(0, 10, 15.0)], "src long, dst long, cost double")
+    starts = spark.createDataFrame([(1, 0), (1, 0), (2, 18), (3, None)], "origin long, node_id long")
+    found = N.reach(starts, edges, 16.0)
+    want = {(1, i, float(i)) for i in range(17)} | {(2, 18, 0.0), (2, 19, 1.0), (2, 20, 2.0), (3, None, 0.0)}
+    got = [tuple(r) for r in found.collect()]
+    assert len(got) == len(want) and set(got) == want
+    assert found.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))

access_by_income: start each walk search round from its checkpoint

Symptom: The walk search took the largest share of the CPU time of access_by_income, and the driver ran out of memory, on a street network of a few kilobytes.
Evidence: The second run in a session, over 0.001 GB, was stopped at 1500 MB of driver memory, with 255 broadcast joins and 234 cached tables in its plans. Each round was cached on top of all earlier ones and added its partitions to the result: 97 partitions for 160 rows.
Fix: A round now reads the last checkpoint, which marks the nodes that improved, and the edges. One aggregate by landing and node replaces two joins with all known nodes.
Effect: at 1 GB of input CPU 1156 -> 517 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.10 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 446 -> 446 MB; at 6 GB of input CPU 1804 -> 999 s, shuffle 0.26 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.63 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 463 -> 463 MB; with hot keys, at 1 GB of input CPU 1156 -> 490 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 446 -> 446 MB.

@@ -4,9 +4,9 @@ The search is a frontier expansion written as DataFrame joins and
 aggregates: each round joins the nodes whose best time just improved to
 their incident edges, keeps the least time per (origin, node) within the
 budget, and continues with the rows that beat the best time known so far.
-Round results are persisted, and the least-time state is checkpointed to
-the shared checkpoint folder in every round, so lineage stays short and a
-lost executor costs at most one round of recomputation.
+The least-time state marks these rows and is checkpointed to the shared
+checkpoint folder in every round. The next round reads nothing else but the
+edges, so plans don't grow and a lost executor costs at most one round.
 """
 
 from __future__ import annotations
@@ -45,26 +45,18 @@ def reach(starts: DataFrame, edges: DataFrame, budget: float = 900.0, max_rounds
     level = StorageLevel.MEMORY_AND_DISK
     # A checkpoint forgets how rows were dealt out, a cached table doesn't: rounds then leave the edges where they are.
     adj = edges.filter(F.col("cost") <= budget).checkpoint(eager=True).repartition(n, "src").persist(level)
-    best = starts.select("origin", "node_id", F.lit(0.0).alias("seconds")).dropDuplicates(
+    best = starts.select("origin", "node_id", F.lit(0.0).alias("seconds"), F.lit(True).alias("improved")).dropDuplicates(
         ["origin", "node_id"]).checkpoint(eager=True)
-    frontier = best
-    held = [adj]
     for _ in range(max_rounds):
-        step = (frontier.join(adj, frontier["node_id"] == adj["src"])
+        step = (best.filter("improved").join(adj, F.col("node_id") == F.col("src"))
                 .select("origin", F.col("dst").alias("node_id"), (F.col("seconds") + F.col("cost")).alias("seconds"))
-                .filter(F.col("seconds") <= budget)
-                .groupBy("origin", "node_id").agg(F.min("seconds").alias("seconds")))
-        known = best.select("origin", "node_id", F.col("seconds").alias("_known"))
-        improved = (step.join(known, ["origin", "node_id"], "left")
-                    .filter(F.col("_known").isNull() | (F.col("seconds") < F.col("_known")))
-                    .select("origin", "node_id", "seconds")).persist(level)
-        held.append(improved)
-        if improved.count() == 0:
-            result = best.checkpoint(eager=True)
-            for df in held:
-                df.unpersist()
-            return result
-        best = best.join(improved.select("origin", "node_id"), ["origin", "node_id"], "left_anti") \
-            .unionByName(improved).checkpoint(eager=True)
-        frontier = improved
+                .filter(F.col("seconds") <= budget))
+        known = best.select("origin", "node_id", "seconds", F.col("seconds").alias("known"))
+        least = known.unionByName(step, allowMissingColumns=True).groupBy("origin", "node_id").agg(
+            F.min("seconds").alias("seconds"), F.min("known").alias("known"))
+        improved = F.col("known").isNull() | (F.col("seconds") < F.col("known"))
+        best = least.select("origin", "node_id", "seconds", improved.alias("improved")).checkpoint(eager=True)
+        if best.filter("improved").isEmpty():
+            adj.unpersist()
+            return best.select("origin", "node_id", "seconds")
     raise RuntimeError(f"walk search did not settle within {max_rounds} rounds")
